@@ -1,0 +1,22 @@
+"""Machine analyses against their reference SQL, on clean and dirty tables."""
+
+import pytest
+
+from tests.helpers import check_against_sql
+from tracelens.plans import jobs
+
+QUERIES = [
+    "maintenance_downtime_intervals",
+    "capacity_lost_to_maintenance",
+    "machine_cpu_capacity_histogram",
+    "cluster_capacity_timeline",
+    "machine_uptime_sessions",
+    "platform_capacity_summary",
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_matches_reference_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    check_against_sql(getattr(jobs, name)(spark, tables), name, tables)
