@@ -19,22 +19,24 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     if not keys:
         return left.crossJoin(right)
     tag = "__r_"
-    r = right.select(*[F.col(c).alias(tag + c) if c in keys else F.col(c) for c in right.columns])
+    lft = left.alias("__l")
+    r = right.select(*[F.col(c).alias(tag + c) if c in keys else F.col(c) for c in right.columns]).alias("__r")
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(r[tag + k])
+        c = F.col(f"__l.{k}").eqNullSafe(F.col(f"__r.{tag}{k}"))
         cond = c if cond is None else cond & c
-    joined = left.join(r, cond, how)
+    joined = lft.join(r, cond, how)
     if how in ("left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti"):
-        return joined
+        return joined.select(*[F.col(f"__l.{c}").alias(c) for c in left.columns])
     out = []
     for k in keys:
+        lk, rk = F.col(f"__l.{k}"), F.col(f"__r.{tag}{k}")
         if how in ("full", "outer", "full_outer", "fullouter"):
-            out.append(F.coalesce(left[k], r[tag + k]).alias(k))
+            out.append(F.coalesce(lk, rk).alias(k))
         elif how in ("right", "right_outer", "rightouter"):
-            out.append(r[tag + k].alias(k))
+            out.append(rk.alias(k))
         else:
-            out.append(left[k])
-    rest_left = [left[c] for c in left.columns if c not in keys]
-    rest_right = [r[c] for c in r.columns if not c.startswith(tag)]
+            out.append(lk.alias(k))
+    rest_left = [F.col(f"__l.{c}").alias(c) for c in left.columns if c not in keys]
+    rest_right = [F.col(f"__r.{c}").alias(c) for c in right.columns if c not in keys]
     return joined.select(*out, *rest_left, *rest_right)

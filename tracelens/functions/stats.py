@@ -143,53 +143,57 @@ def exact_percentiles(
     quantiles: Sequence[float],
     steps_per_octave: int = 64,
 ) -> DataFrame:
-    """Exact nearest-rank percentiles of a long column per group.
+    """Exact nearest-rank percentiles of a long column per group, and the exact mean.
 
     The q-percentile of a group of n values is its k-th smallest value with
     k = ceil(q * n): the smallest v such that at least q * n values are <= v.
 
-    Two levels keep the work distributed even for a group that holds a large
-    share of the rows: values are first counted per order-preserving
-    logarithmic bucket (a partial aggregate), cumulative bucket counts locate
-    the bucket that holds each wanted rank, and only the values of those few
-    buckets are then counted per distinct value and scanned in order.
+    The input is shuffled once, as partial counts per (group, value). Two
+    levels then keep the ordered scan small even for a group that holds a
+    large share of the rows: counts per order-preserving logarithmic bucket
+    locate the bucket holding each wanted rank, and only the values of those
+    few buckets are scanned in order.
 
-    Columns: the group columns, ``n`` and one column ``p{i}`` per quantile,
-    in the order given.
+    Columns: the group columns, ``n``, ``mean`` and one column ``p{i}`` per
+    quantile, in the order given.
     """
     g = list(group_cols)
-    vals = df.select(*g, F.col(value_col).cast("long").alias("v")).where(F.col("v").isNotNull())
-    vals = vals.withColumn("bucket", _log_bucket(F.col("v"), steps_per_octave))
-    per_bucket = vals.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("c"))
+    per_value = (
+        df.select(*g, F.col(value_col).cast("long").alias("v"))
+        .where(F.col("v").isNotNull())
+        .groupBy(*g, "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("bucket", _log_bucket(F.col("v"), steps_per_octave))
+    )
+    per_bucket = per_value.groupBy(*g, "bucket").agg(
+        F.sum("c").alias("c"), F.sum(F.col("v").cast("decimal(38,0)") * F.col("c")).alias("s")
+    )
     wb = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("cum", F.sum("c").over(wb)).withColumn(
-        "n", F.sum("c").over(Window.partitionBy(*g))
+    whole = Window.partitionBy(*g)
+    per_bucket = (
+        per_bucket.withColumn("cum", F.sum("c").over(wb))
+        .withColumn("n", F.sum("c").over(whole))
+        .withColumn("total", F.sum("s").over(whole))
     )
     qs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(quantiles)])
-    targets = (
-        per_bucket.select(*g, "n").distinct()
-        .select(*g, "n", F.inline(qs))
-        .withColumn("k", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1)).cast("long"))
+    wanted = per_bucket.select(*g, "bucket", "c", "cum", "n", F.inline(qs)).withColumn(
+        "k", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1)).cast("long")
     )
-    # The bucket holding rank k is the first whose cumulative count reaches k.
-    located = (
-        join_keys(targets, per_bucket.select(*g, "bucket", "c", "cum"), g)
-        .where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("c") < F.col("k")))
-        .select(*g, "qi", "k", "bucket", (F.col("k") - (F.col("cum") - F.col("c"))).alias("k_in"))
+    # The bucket holding rank k is the one whose cumulative count first reaches
+    # k; there are at most (groups x quantiles) such rows.
+    located = wanted.where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("c") < F.col("k"))).select(
+        *g, "qi", "bucket", (F.col("k") - (F.col("cum") - F.col("c"))).alias("k_in")
     )
-    # The located table has at most (groups x quantiles) rows.
-    wanted_buckets = located.select(*g, "bucket").distinct()
-    in_buckets = join_keys(vals, wanted_buckets, g + ["bucket"], "left_semi")
-    per_value = in_buckets.groupBy(*g, "bucket", "v").agg(F.count(F.lit(1)).alias("c"))
+    in_buckets = join_keys(per_value, located.select(*g, "bucket").distinct(), g + ["bucket"], "left_semi")
     wv = Window.partitionBy(*g, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_value = per_value.withColumn("cum", F.sum("c").over(wv))
+    in_buckets = in_buckets.withColumn("cum", F.sum("c").over(wv))
     picked = (
-        join_keys(located, per_value, g + ["bucket"])
+        join_keys(located, in_buckets.select(*g, "bucket", "v", "c", "cum"), g + ["bucket"])
         .where((F.col("cum") >= F.col("k_in")) & (F.col("cum") - F.col("c") < F.col("k_in")))
-        .select(*g, "qi", "v")
+        .groupBy(*g)
+        .agg(*[F.max(F.when(F.col("qi") == i, F.col("v"))).alias(f"p{i}") for i in range(len(quantiles))])
     )
-    sizes = per_bucket.select(*g, "n").distinct()
-    wide = picked.groupBy(*g).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("v"))).alias(f"p{i}") for i in range(len(quantiles))]
+    sizes = per_bucket.groupBy(*g).agg(
+        F.max("n").alias("n"), (F.max("total") / F.max("n")).cast("double").alias("mean")
     )
-    return join_keys(sizes, wide, g, "left") if g else sizes.crossJoin(wide)
+    return join_keys(sizes, picked, g, "left") if g else sizes.crossJoin(picked)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.operators import machines
+from tracelens.functions.charts import line_series, scatter_points
+from tracelens.operators import lifecycle, machines, meta, quality, scheduling, usage, windows
+from tracelens.schemas import TABLES
 from tracelens.sources.tables import read_table
 
 
@@ -54,3 +56,287 @@ def machine_uptime_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def platform_capacity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machines, CPU and memory per machine platform."""
     return machines.platform_capacity_summary(_t(spark, tables_dir, "machine_events"))
+
+
+# -------------------------------------------------------------- scheduling
+
+def job_events_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job event rows and distinct jobs per scheduling class."""
+    return scheduling.events_by_class(_t(spark, tables_dir, "job_events"), ["job_id"], "jobs")
+
+
+def task_events_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task event rows and distinct tasks per scheduling class."""
+    return scheduling.events_by_class(_t(spark, tables_dir, "task_events"), ["job_id", "task_index"], "tasks")
+
+
+def job_eviction_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of job event rows that are evictions, per scheduling class."""
+    return scheduling.eviction_rate_by_class(_t(spark, tables_dir, "job_events"))
+
+
+def task_eviction_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of task event rows that are evictions, per scheduling class."""
+    return scheduling.eviction_rate_by_class(_t(spark, tables_dir, "task_events"))
+
+
+def job_machine_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job: distinct tasks and machines its task events fall on."""
+    return scheduling.job_machine_spread(_t(spark, tables_dir, "task_events"))
+
+
+def job_spread_first_twenty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty smallest job ids with their task and machine counts."""
+    return scheduling.first_jobs(job_machine_spread(spark, tables_dir), 20)
+
+
+def multi_machine_job_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of jobs, and of multi-task jobs, spread over several machines."""
+    return scheduling.multi_machine_job_share(job_machine_spread(spark, tables_dir))
+
+
+def task_disruption_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks ever evicted, failed, killed or lost, out of all tasks."""
+    return scheduling.task_disruption_rate(_t(spark, tables_dir, "task_events"))
+
+
+def finished_task_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks that finished without ever being disrupted."""
+    return scheduling.finished_task_share(_t(spark, tables_dir, "task_events"))
+
+
+def evicted_share_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class, the share of jobs and of tasks ever evicted."""
+    return scheduling.evicted_share_by_class(_t(spark, tables_dir, "job_events"), _t(spark, tables_dir, "task_events"))
+
+
+def eviction_rate_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per priority: tasks ever evicted and evictions per event row."""
+    return scheduling.eviction_rate_by_priority(_t(spark, tables_dir, "task_events"))
+
+
+def tasks_per_job_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many jobs have each number of tasks."""
+    return scheduling.tasks_per_job_histogram(_t(spark, tables_dir, "task_events"))
+
+
+def task_resubmission_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task, how often it was submitted, scheduled, evicted, failed, killed or lost."""
+    return scheduling.task_resubmission_counts(_t(spark, tables_dir, "task_events"))
+
+
+def daily_eviction_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task evictions per day, one column per scheduling class."""
+    return scheduling.daily_eviction_pivot(_t(spark, tables_dir, "task_events"))
+
+
+# --------------------------------------------------------------- lifecycle
+
+def task_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each task's scheduling attempts and how they ended."""
+    return lifecycle.task_attempts(_t(spark, tables_dir, "task_events"))
+
+
+def task_scheduling_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wait between submission and scheduling, per attempt."""
+    return lifecycle.task_scheduling_delay(_t(spark, tables_dir, "task_events"))
+
+
+def scheduling_delay_percentiles_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and exact p50/p90/p99 scheduling delay per class."""
+    return lifecycle.scheduling_delay_percentiles(task_scheduling_delay(spark, tables_dir))
+
+
+def task_runtime_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long attempts run before each kind of ending."""
+    return lifecycle.task_runtime_by_outcome(task_attempts(spark, tables_dir))
+
+
+def job_final_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job: submission, and how and when it ended."""
+    return lifecycle.job_final_state(_t(spark, tables_dir, "job_events"))
+
+
+def job_makespan_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submit-to-finish time of finished jobs per class."""
+    return lifecycle.job_makespan_by_class(job_final_state(spark, tables_dir))
+
+
+def logical_job_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of recurring jobs that share a logical name."""
+    job_events = _t(spark, tables_dir, "job_events")
+    return lifecycle.logical_job_recurrence(job_events, lifecycle.job_final_state(job_events))
+
+
+def distinct_machine_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct-machine jobs with two tasks on one machine at once."""
+    return lifecycle.distinct_machine_violations(_t(spark, tables_dir, "task_events"))
+
+
+def hourly_allocation_vs_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU requested by running attempts against available capacity, per hour."""
+    attempts = lifecycle.attempts_detail(_t(spark, tables_dir, "task_events"))
+    timeline = cluster_capacity_timeline(spark, tables_dir)
+    return lifecycle.hourly_allocation(attempts, timeline)
+
+
+# ------------------------------------------------------------------- usage
+
+def task_request_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task, mean requested CPU and memory."""
+    return usage.task_request_profile(_t(spark, tables_dir, "task_events"))
+
+
+def task_usage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task, mean measured CPU and memory use."""
+    return usage.task_usage_profile(_t(spark, tables_dir, "task_usage"))
+
+
+def request_vs_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each task's mean request beside its mean use."""
+    return usage.request_vs_usage(_t(spark, tables_dir, "task_events"), _t(spark, tables_dir, "task_usage"))
+
+
+def cpu_memory_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson coefficients of CPU and memory use over usage rows."""
+    return usage.cpu_memory_correlation(_t(spark, tables_dir, "task_usage"))
+
+
+REQUEST_USAGE_SERIES = (
+    ("cpu_mean", "avg_cpu_request", "avg_mean_cpu"),
+    ("cpu_max", "avg_cpu_request", "avg_max_cpu"),
+    ("ram_assigned", "avg_ram_request", "avg_assigned_mem"),
+    ("ram_max", "avg_ram_request", "avg_max_mem"),
+)
+CPU_MEMORY_SERIES = (
+    ("mean", "avg_mean_cpu", "avg_assigned_mem"),
+    ("max", "avg_max_cpu", "avg_max_mem"),
+)
+
+
+def request_usage_scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable bounded point sets for the request-versus-use scatter plots."""
+    return scatter_points(request_vs_usage(spark, tables_dir), REQUEST_USAGE_SERIES)
+
+
+def cpu_memory_scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable bounded point sets for the per-task CPU-versus-memory scatter plots."""
+    return scatter_points(task_usage_profile(spark, tables_dir), CPU_MEMORY_SERIES)
+
+
+def user_cpu_usage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU core-seconds per user and share of the total."""
+    return usage.user_cpu_usage_share(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "task_events"))
+
+
+def job_resource_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job, the resources its tasks consumed."""
+    return usage.job_resource_usage(_t(spark, tables_dir, "task_usage"))
+
+
+def machine_window_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine and 5-minute slot, CPU used against capacity."""
+    return usage.machine_window_utilization(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "machine_events"))
+
+
+def overcommitted_machine_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine slots whose tasks used more CPU than the machine has."""
+    return usage.overcommitted_machine_slots(machine_window_utilization(spark, tables_dir))
+
+
+def top_machines_by_daily_cpu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten machines with the most CPU use on each day."""
+    return usage.top_machines_by_daily_cpu(_t(spark, tables_dir, "task_usage"))
+
+
+def memory_overuse_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks whose peak memory exceeded their request."""
+    return usage.memory_overuse_tasks(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "task_events"))
+
+
+def cpi_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cycles and memory accesses per instruction, per machine."""
+    return usage.cpi_by_machine(_t(spark, tables_dir, "task_usage"))
+
+
+def usage_rollup_by_class_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU core-seconds by class and priority with subtotals and total."""
+    return usage.usage_rollup_by_class_priority(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "task_events"))
+
+
+def hourly_cluster_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average CPU cores in use per hour."""
+    return usage.hourly_cluster_usage(_t(spark, tables_dir, "task_usage"))
+
+
+def usage_gaps_per_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in each task's usage record."""
+    return usage.usage_gaps_per_task(_t(spark, tables_dir, "task_usage"))
+
+
+def request_slack_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unused requested CPU and memory per class."""
+    task_events = _t(spark, tables_dir, "task_events")
+    rvu = usage.request_vs_usage(task_events, _t(spark, tables_dir, "task_usage"))
+    return usage.request_slack_by_class(rvu, task_events)
+
+
+# ----------------------------------------------------------------- windows
+
+def window_event_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine window: events inside it and its mean peaks."""
+    return windows.window_event_load(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "task_events"))
+
+
+def usage_by_event_count(spark: SparkSession, tables_dir: str, by: str = "joined_rows") -> DataFrame:
+    """Mean window peaks grouped by the number of events a window holds."""
+    return windows.usage_by_event_count(window_event_load(spark, tables_dir), by)
+
+
+def event_load_line_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordered series behind the two line plots of peaks against event count."""
+    return line_series(usage_by_event_count(spark, tables_dir), "event_count", ["avg_max_cpu", "avg_max_mem"])
+
+
+def peak_usage_eviction_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of window CPU peaks with evictions, over all windows."""
+    return windows.peak_usage_eviction_correlation(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "task_events"))
+
+
+def usage_event_interval_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usage row paired with each task event inside its period on its machine."""
+    return windows.usage_event_interval_pairs(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "task_events"))
+
+
+# -------------------------------------------------------------- machine meta
+
+def meta_cpu_count_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density histogram of core counts in the second machine table."""
+    return meta.cpu_count_density(_t(spark, tables_dir, "machine_meta"))
+
+
+def meta_memory_size_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density histogram of memory sizes in the second machine table."""
+    return meta.memory_size_density(_t(spark, tables_dir, "machine_meta"))
+
+
+def machine_mean_cores_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average cores and memory per distinct machine of the second table."""
+    return meta.machine_mean_cores_memory(_t(spark, tables_dir, "machine_meta"))
+
+
+def failure_domain_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cores and memory per failure domain of the second table."""
+    return meta.failure_domain_capacity(_t(spark, tables_dir, "machine_meta"))
+
+
+# ----------------------------------------------------------------- quality
+
+def dedupe_task_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task events with exact repeats collapsed and a copy count."""
+    return quality.collapse_repeats(_t(spark, tables_dir, "task_events"))
+
+
+def trace_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts, repeats and unusual times of every trace table."""
+    return quality.trace_quality_report({name: _t(spark, tables_dir, name) for name in TABLES})
