@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.functions.charts import line_series, scatter_points
 from tracelens.operators import lifecycle, machines, meta, quality, scheduling, usage, windows
+from tracelens.plans.state import upsert_machine_state
 from tracelens.schemas import TABLES
-from tracelens.sources.tables import read_table
+from tracelens.session import fresh_work_dir
+from tracelens.sources.compact import compact_shards
+from tracelens.sources.ingest import ingest_table
+from tracelens.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -340,3 +344,55 @@ def dedupe_task_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trace_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts, repeats and unusual times of every trace table."""
     return quality.trace_quality_report({name: _t(spark, tables_dir, name) for name in TABLES})
+
+
+# ------------------------------------------------- loading and stored state
+
+def _ingest(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    out = fresh_work_dir(spark, f"ingest/{table}")
+    return ingest_table(spark, _t(spark, tables_dir, table), table, out)
+
+
+def ingest_machine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate machine events into a typed table; rejected rows go to the quarantine."""
+    return _ingest(spark, tables_dir, "machine_events")
+
+
+def ingest_job_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate job events into a typed table; rejected rows go to the quarantine."""
+    return _ingest(spark, tables_dir, "job_events")
+
+
+def ingest_task_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate task events into a typed table; rejected rows go to the quarantine."""
+    return _ingest(spark, tables_dir, "task_events")
+
+
+def ingest_task_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate task usage into a typed table; rejected rows go to the quarantine."""
+    return _ingest(spark, tables_dir, "task_usage")
+
+
+def ingest_machine_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the second machine table, with a clean status, into a typed table."""
+    return _ingest(spark, tables_dir, "machine_meta")
+
+
+def compact_trace_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the shards of the usage table into one columnar table."""
+    out = fresh_work_dir(spark, "compact/task_usage")
+    compacted, _report = compact_shards(spark, "task_usage", table_path(tables_dir, "task_usage"), out, fmt="parquet")
+    return compacted
+
+
+def machine_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the machine events into a stored current-state table of machines."""
+    root = fresh_work_dir(spark, "machine_state")
+    return upsert_machine_state(spark, _t(spark, tables_dir, "machine_events"), root)
+
+
+def run_named_analysis(spark: SparkSession, tables_dir: str, name: str = "capacity_lost_to_maintenance") -> DataFrame:
+    """Run one named analysis and write its result under the checkpoint folder."""
+    from tracelens.plans.runner import run_named_analysis as run
+
+    return run(spark, name, tables_dir, fresh_work_dir(spark, f"results/{name}"))

@@ -21,7 +21,11 @@ CORRUPT = "_corrupt_record"
 
 
 def raw_schema(name: str) -> StructType:
-    """The declared schema plus the column that holds unparsable lines."""
+    """The declared schema plus the column that keeps unparsable lines.
+
+    A line is unparsable when a field does not convert to its type or the line
+    has more or fewer fields than the table.
+    """
     return StructType(list(schemas.TABLES[name].fields) + [StructField(CORRUPT, StringType(), True)])
 
 
