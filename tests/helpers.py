@@ -13,10 +13,15 @@ import tracelens
 
 TABLES = ("machine_events", "job_events", "task_events", "task_usage", "machine_meta")
 SQL_DIR = Path(tracelens.__file__).parent / "operators"
+STREAM_SQL_DIR = Path(tracelens.__file__).parent / "streaming"
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for folder in (SQL_DIR, STREAM_SQL_DIR):
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -157,22 +157,43 @@ def task_runtime_by_outcome(attempts: DataFrame) -> DataFrame:
     )
 
 
-def job_final_state(job_events: DataFrame) -> DataFrame:
-    """Per job: class, first SUBMIT, and the ending (time and code) if it ended.
+JOB_STATE_COLUMNS = ("job_id", "first", "submit_us", "last")
+
+
+def job_final_state_fold(job_events: DataFrame, previous_state: DataFrame | None = None) -> DataFrame:
+    """Reduce job events to a mergeable state per job, optionally merged into a previous one.
 
-    The last of the job's SUBMIT and ending rows (by time, larger code on ties)
-    decides: an ending means the job ended there, a SUBMIT means it was still
-    pending or running when the trace stopped.
+    Per job: the earliest row (time, class), the first SUBMIT time and the last
+    SUBMIT-or-ending row (time, code; larger code on equal time). Each is a
+    minimum or maximum, so repeats change nothing and states of any batch
+    split merge to the same result.
     """
-    ev = clean_events(job_events).where(F.col("job_id").isNotNull())
+    ev = job_events.where(
+        (F.col("time_us") != F.lit(TIME_AFTER_TRACE)) & F.col("event_type").between(0, 8) & F.col("job_id").isNotNull()
+    )
     decisive = F.col("event_type").isin(SUBMIT, *_ENDING)
-    agg = ev.groupBy("job_id").agg(
+    state = ev.groupBy("job_id").agg(
         F.min(F.struct("time_us", "scheduling_class")).alias("first"),
         F.min(F.when(F.col("event_type") == SUBMIT, F.col("time_us"))).alias("submit_us"),
         F.max(F.when(decisive, F.struct("time_us", "event_type"))).alias("last"),
     )
+    if previous_state is not None:
+        state = (
+            state.unionByName(previous_state.select(*JOB_STATE_COLUMNS))
+            .groupBy("job_id")
+            .agg(F.min("first").alias("first"), F.min("submit_us").alias("submit_us"), F.max("last").alias("last"))
+        )
+    return state
+
+
+def job_final_state_view(state: DataFrame) -> DataFrame:
+    """Per job: class, first SUBMIT, and the ending (time and code) if the job ended.
+
+    The last SUBMIT-or-ending row decides: an ending means the job ended
+    there, a SUBMIT means it was still pending or running when the trace stopped.
+    """
     ended = F.col("last.event_type").isin(*_ENDING)
-    return agg.select(
+    return state.select(
         "job_id",
         F.col("first.scheduling_class").alias("scheduling_class"),
         "submit_us",
@@ -181,6 +202,11 @@ def job_final_state(job_events: DataFrame) -> DataFrame:
     )
 
 
+def job_final_state(job_events: DataFrame) -> DataFrame:
+    """Per job: class of its earliest row, first SUBMIT, and how and when it ended."""
+    return job_final_state_view(job_final_state_fold(job_events))
+
+
 def job_makespan_by_class(final_state: DataFrame) -> DataFrame:
     """Per class: finished jobs and their mean and longest submit-to-finish time in seconds."""
     span_s = (F.col("final_us") - F.col("submit_us")) / F.lit(US_PER_SECOND)
