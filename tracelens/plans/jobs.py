@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.functions.charts import line_series, scatter_points
-from tracelens.operators import lifecycle, machines, meta, quality, scheduling, usage, windows
+from tracelens.operators import approx, graph, lifecycle, machines, meta, models, quality, scheduling, usage, windows
 from tracelens.plans.state import upsert_machine_state
 from tracelens.schemas import TABLES
 from tracelens.session import fresh_work_dir
@@ -396,3 +396,59 @@ def run_named_analysis(spark: SparkSession, tables_dir: str, name: str = "capaci
     from tracelens.plans.runner import run_named_analysis as run
 
     return run(spark, name, tables_dir, fresh_work_dir(spark, f"results/{name}"))
+
+
+# ------------------------------------------------------------- approximate
+
+def approx_distinct_tasks_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tasks and jobs per user (exact for small users)."""
+    return approx.approx_distinct_tasks_per_user(_t(spark, tables_dir, "task_events"))
+
+
+def approx_usage_quantiles_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of per-row CPU use per class."""
+    return approx.approx_usage_quantiles_by_class(_t(spark, tables_dir, "task_usage"), _t(spark, tables_dir, "task_events"))
+
+
+def approx_heavy_jobs_by_usage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jobs that dominate the usage log, with their row counts."""
+    return approx.heavy_jobs_by_usage_rows(_t(spark, tables_dir, "task_usage"))
+
+
+def sampled_cpu_memory_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU-memory correlations from a repeatable 1% sample of usage rows."""
+    return approx.sampled_cpu_memory_correlation(_t(spark, tables_dir, "task_usage"))
+
+
+# ------------------------------------------------------------------ graphs
+
+def colocation_job_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of jobs linked by sharing machines."""
+    return graph.colocation_components(_t(spark, tables_dir, "task_usage"))
+
+
+def machine_failure_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs touched, directly or through shared machines, by machine removals."""
+    return graph.failure_propagation(_t(spark, tables_dir, "machine_events"), _t(spark, tables_dir, "task_usage"))
+
+
+# ------------------------------------------------------------------ models
+
+def usage_from_request_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit of mean CPU use on requested CPU over tasks."""
+    return models.usage_from_request_regression(request_vs_usage(spark, tables_dir))
+
+
+def eviction_risk_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic model of attempt eviction, reported on held-out tasks."""
+    return models.eviction_risk_classifier(_t(spark, tables_dir, "task_events"), _t(spark, tables_dir, "task_usage"))
+
+
+def machine_load_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machines clustered by their daily CPU and memory profile."""
+    return models.machine_load_profile_clusters(_t(spark, tables_dir, "task_usage"))
+
+
+def task_usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-hour CPU forecast per machine from its recent hours."""
+    return models.task_usage_forecast(_t(spark, tables_dir, "task_usage"))
