@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.joins import join_keys
+from tracelens.session import settle
 
 
 def _col(c: str | Column) -> Column:
@@ -148,7 +149,9 @@ def exact_percentiles(
     The q-percentile of a group of n values is its k-th smallest value with
     k = ceil(q * n): the smallest v such that at least q * n values are <= v.
 
-    The input is shuffled once, as partial counts per (group, value). Two
+    The input is shuffled once, as partial counts per (group, value), and
+    that compact table is checkpointed (an eager step) because two branches
+    read it. Two
     levels then keep the ordered scan small even for a group that holds a
     large share of the rows: counts per order-preserving logarithmic bucket
     locate the bucket holding each wanted rank, and only the values of those
@@ -165,6 +168,8 @@ def exact_percentiles(
         .agg(F.count(F.lit(1)).alias("c"))
         .withColumn("bucket", _log_bucket(F.col("v"), steps_per_octave))
     )
+    # Read by two branches below: compute it once.
+    per_value = settle(per_value)
     per_bucket = per_value.groupBy(*g, "bucket").agg(
         F.sum("c").alias("c"), F.sum(F.col("v").cast("decimal(38,0)") * F.col("c")).alias("s")
     )

@@ -12,24 +12,31 @@ from pyspark.sql import functions as F
 from tracelens.functions.joins import join_keys
 from tracelens.functions.stats import pearson
 from tracelens.operators.usage import task_first_attributes
+from tracelens.session import settle
 
 TASK_KEY = ("job_id", "task_index")
 
 
 def approx_distinct_tasks_per_user(
-    task_events: DataFrame, rsd: float = 0.01, exact_below: int = 100, margin: float = 2.0
+    task_events: DataFrame, rsd: float = 0.015, exact_below: int = 100, margin: float = 2.0
 ) -> DataFrame:
     """Estimated distinct tasks and jobs per user (NULL user is a group).
 
     HyperLogLog++ with relative standard deviation ``rsd`` gives the
-    estimates. Users whose estimate is below ``margin * exact_below`` are
-    counted exactly in a second, small pass, so small counts are never off.
+    estimates (the default keeps a 5% error beyond four standard deviations).
+    A task is sketched by a 64-bit hash of its key, far cheaper than hashing a
+    struct. Users whose estimate is below ``margin * exact_below`` are counted
+    exactly in a second, small pass, so small counts are never off.
     """
-    task = F.when(F.col("job_id").isNotNull() & F.col("task_index").isNotNull(), F.struct(*TASK_KEY))
+    has_task = F.col("job_id").isNotNull() & F.col("task_index").isNotNull()
+    task = F.when(has_task, F.struct(*TASK_KEY))
+    task_hash = F.when(has_task, F.xxhash64(*TASK_KEY))
     est = task_events.groupBy("user_name").agg(
-        F.approx_count_distinct(task, rsd).alias("approx_tasks"),
+        F.approx_count_distinct(task_hash, rsd).alias("approx_tasks"),
         F.approx_count_distinct("job_id", rsd).alias("approx_jobs"),
     )
+    # One row per user, read twice below.
+    est = settle(est)
     limit = exact_below * margin
     small = est.where((F.col("approx_tasks") < limit) | (F.col("approx_jobs") < limit)).select("user_name")
     exact = (

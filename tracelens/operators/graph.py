@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.intervals import interval_join
 from tracelens.schemas import MACHINE_REMOVE, TIME_AFTER_TRACE
-from tracelens.session import checkpoint_root
+from tracelens.session import settle as _settle
 
 
 def job_machine_edges(task_usage: DataFrame) -> DataFrame:
@@ -24,11 +24,6 @@ def job_machine_edges(task_usage: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _settle(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def colocation_components(task_usage: DataFrame, max_steps: int = 1000) -> DataFrame:
     """Per job: its component (smallest job id in it) and the component's size.
 
