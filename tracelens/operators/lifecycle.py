@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelens.functions.joins import join_keys
 from tracelens.functions.stats import exact_percentiles
 from tracelens.schemas import (
     FAIL,
@@ -348,3 +349,53 @@ def hourly_allocation(attempts: DataFrame, timeline: DataFrame, step_us: int = U
         "allocation",
         F.when(F.col("cpu_up") != 0, F.col("cpu_requested") / F.col("cpu_up")),
     )
+
+
+def user_submit_sessions(job_events: DataFrame, gap_us: int = 1_800_000_000, bucket_us: int = US_PER_HOUR) -> DataFrame:
+    """Each user's job submissions cut into sessions by quiet spells longer than ``gap_us``.
+
+    SUBMIT rows strictly inside the trace, repeats collapsed. Users are very
+    skewed, so no user is ordered whole in one task: rows are ordered within
+    (user, hour) buckets, and what a bucket needs from earlier ones (the last
+    submission before it and the start of the session still open) comes from
+    a small per-(user, bucket) summary ordered per user.
+    """
+    s = (
+        job_events.where(
+            (F.col("event_type") == SUBMIT) & (F.col("time_us") > 0) & (F.col("time_us") < F.lit(TIME_AFTER_TRACE))
+        )
+        .distinct()
+        .select("user_name", "job_id", "time_us")
+        .withColumn("bucket", F.floor(F.col("time_us") / F.lit(bucket_us)))
+    )
+    in_bucket = Window.partitionBy("user_name", "bucket").orderBy("time_us")
+    s = s.withColumn("prev_in_bucket", F.lag("time_us").over(in_bucket))
+    summary = s.groupBy("user_name", "bucket").agg(
+        F.min("time_us").alias("first_us"), F.max("time_us").alias("last_us")
+    )
+    by_user = Window.partitionBy("user_name").orderBy("bucket")
+    summary = summary.withColumn("prev_last_us", F.lag("last_us").over(by_user))
+    # A bucket's first row starts a session when the gap to the previous
+    # bucket's last row is too long; the session open at a bucket's end is the
+    # latest such start so far.
+    s = join_keys(s, summary.select("user_name", "bucket", "prev_last_us"), ["user_name", "bucket"])
+    prev = F.coalesce(F.col("prev_in_bucket"), F.col("prev_last_us"))
+    s = s.withColumn("starts", prev.isNull() | (F.col("time_us") - prev > F.lit(gap_us)))
+    starts_per_bucket = s.groupBy("user_name", "bucket").agg(
+        F.max(F.when(F.col("starts"), F.col("time_us"))).alias("last_start_us")
+    )
+    carried = starts_per_bucket.withColumn(
+        "open_start_us",
+        F.last("last_start_us", ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("user_name", "bucket", "open_start_us")
+    s = join_keys(s, carried, ["user_name", "bucket"])
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = s.withColumn(
+        "session_start_us",
+        F.coalesce(F.max(F.when(F.col("starts"), F.col("time_us"))).over(running), F.col("open_start_us")),
+    )
+    return s.groupBy("user_name", "session_start_us").agg(
+        F.max("time_us").alias("session_end_us"),
+        F.count(F.lit(1)).alias("submits"),
+        F.count_distinct("job_id").alias("jobs"),
+    )

@@ -161,6 +161,11 @@ def job_final_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.job_final_state(_t(spark, tables_dir, "job_events"))
 
 
+def user_submit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's job submissions cut into sessions by quiet spells over 30 minutes."""
+    return lifecycle.user_submit_sessions(_t(spark, tables_dir, "job_events"))
+
+
 def job_makespan_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Submit-to-finish time of finished jobs per class."""
     return lifecycle.job_makespan_by_class(job_final_state(spark, tables_dir))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tracelens import schemas
-from tracelens.operators.lifecycle import job_final_state_fold, job_final_state_view
+from tracelens.operators.lifecycle import job_final_state_fold, job_final_state_view, user_submit_sessions
 from tracelens.operators.machines import not_sentinel
 from tracelens.schemas import EVICT, MACHINE_ADD, MACHINE_REMOVE, MACHINE_UPDATE, SUBMIT, TIME_AFTER_TRACE, US_PER_5_MIN
 from tracelens.sources.ingest import VALID, tag_rows
@@ -270,18 +270,7 @@ SESSION_GAP_US = 1_800_000_000
 
 def user_submit_sessions_batch(job_events: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Sessions of each user's submissions over a whole table: a gap over ``gap_us`` starts a new one."""
-    s = job_events.where(
-        (F.col("event_type") == SUBMIT) & (F.col("time_us") > 0) & (F.col("time_us") < F.lit(TIME_AFTER_TRACE))
-    ).distinct()
-    w = Window.partitionBy("user_name").orderBy("time_us")
-    s = s.withColumn("new", F.coalesce(F.col("time_us") - F.lag("time_us").over(w) > gap_us, F.lit(True)))
-    s = s.withColumn("session", F.sum(F.col("new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return s.groupBy("user_name", "session").agg(
-        F.min("time_us").alias("session_start_us"),
-        F.max("time_us").alias("session_end_us"),
-        F.count(F.lit(1)).alias("submits"),
-        F.count_distinct("job_id").alias("jobs"),
-    ).drop("session")
+    return user_submit_sessions(job_events, gap_us)
 
 
 def start_user_submit_sessions(
