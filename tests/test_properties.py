@@ -31,6 +31,10 @@ def test_interval_join_equals_brute_force(spark, ivs, pts, bucket, max_buckets):
     )
     expected = sorted((k, s, e, t) for k, s, e in iv_rows for k2, t in pts if k == k2 and s < t < e)
     assert got == expected
+    left = interval_join(left, right, ["k"], "s", "e", "t", bucket_us=bucket, max_buckets=max_buckets, how="left")
+    matched = sorted(tuple(r) for r in left.where("t IS NOT NULL").select("k", "s", "e", "t").collect())
+    assert matched == expected
+    assert {tuple(r) for r in left.select("k", "s", "e").collect()} == set(iv_rows)
 
 
 @SETTINGS

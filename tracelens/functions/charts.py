@@ -1,15 +1,15 @@
 """Bounded, repeatable point sets and ordered series behind charts.
 
 Charts are drawn elsewhere; these return the data, capped by a top-k that
-Spark runs as a distributed ``TakeOrderedAndProject`` (each partition keeps
-its best ``n`` rows, then the partial results are merged).
+runs distributed: each slice of the data keeps its best ``n`` rows before the
+partial results are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,7 @@ def scatter_points(
     series: Sequence[tuple[str, str, str]],
     keys: Sequence[str] = ("job_id", "task_index"),
     max_points: int = 1000,
+    salt_buckets: int = 64,
 ) -> DataFrame:
     """Up to ``max_points`` (x, y) points per series, chosen repeatably.
 
@@ -25,20 +26,32 @@ def scatter_points(
     dropped; the kept rows are those whose MD5 of ``"k1:k2"`` (decimal keys)
     is smallest, ties broken by the keys, so the same input always gives the
     same points, spread evenly over the key space.
+
+    One pass stacks all series; the top ``max_points`` per series are found in
+    two steps, first within ``salt_buckets`` hash slices of each series and
+    then over the slices' winners, so no series is ordered whole in one task.
     """
     keys = list(keys)
     digest = F.md5(F.concat_ws(":", *[F.col(k).cast("string") for k in keys]))
-    parts = []
-    for name, x, y in series:
-        pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-            F.lit(name).alias("series"), *keys, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
-            digest.alias("_d"),
-        )
-        parts.append(pts.orderBy("_d", *keys).limit(max_points))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("_d")
+    stacked = df.select(
+        *keys,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("series"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
+                    )
+                    for name, x, y in series
+                ]
+            )
+        ),
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stacked = stacked.withColumn("_d", digest).withColumn("_salt", F.pmod(F.xxhash64(*keys), F.lit(salt_buckets)))
+    order = [F.col("_d")] + [F.col(k) for k in keys]
+    first = stacked.withColumn("_r", F.row_number().over(Window.partitionBy("series", "_salt").orderBy(*order)))
+    first = first.where(F.col("_r") <= max_points)
+    final = first.withColumn("_r", F.row_number().over(Window.partitionBy("series").orderBy(*order)))
+    return final.where(F.col("_r") <= max_points).select("series", *keys, "x", "y")
 
 
 def line_series(df: DataFrame, x: str, ys: Sequence[str], max_points: int = 1000) -> DataFrame:

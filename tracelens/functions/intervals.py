@@ -5,8 +5,9 @@ event of a machine against every measurement window of that machine. Here
 each interval is cut into fixed time buckets and each point falls in exactly
 one bucket, so the equi-join runs on (key, bucket) and only nearby candidates
 meet. Intervals longer than ``max_buckets`` buckets (rare; measurement
-periods are at most a few minutes) take an exact equi-join on the key alone,
-so no match is ever dropped.
+periods are at most a few minutes) are not cut: they carry the bucket -1, and
+every point also carries a copy with bucket -1, so long intervals meet every
+point of their key. No match is ever dropped, and each side is read once.
 """
 
 from __future__ import annotations
@@ -28,23 +29,39 @@ def interval_join(
     at: str,
     bucket_us: int = DEFAULT_BUCKET_US,
     max_buckets: int = 64,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of intervals and points on equal ``keys`` and ``start < at < end``.
+    """Join of intervals and points on equal ``keys`` and ``start < at < end``.
 
     Both bounds are open; intervals with ``end <= start`` match nothing. Keys
     must be non-NULL to match. Each matching pair appears exactly once,
     carrying the columns of both sides (the keys once). Column names other
     than the keys must differ between the two sides.
+
+    With ``how="left"`` intervals without a match are kept too (inverted ones
+    included), with NULL point columns, once per bucket they span; aggregate
+    per interval to count them once.
     """
     keys = list(keys)
     b = F.lit(bucket_us)
-    iv = intervals.where(F.col(end) > F.col(start))
     first = F.floor(F.col(start) / b)
     last = F.floor((F.col(end) - 1) / b)
-    short = iv.where(last - first < max_buckets).withColumn("__bucket", F.explode(F.sequence(first, last)))
-    long_ = iv.where(last - first >= max_buckets)
-    pts = points.where(F.col(at).isNotNull()).withColumn("__bucket", F.floor(F.col(at) / b))
-    inside = (F.col(start) < F.col(at)) & (F.col(at) < F.col(end))
-    by_bucket = short.join(pts, keys + ["__bucket"], "inner").where(inside).drop("__bucket")
-    by_key = long_.join(pts.drop("__bucket"), keys, "inner").where(inside)
-    return by_bucket.unionByName(by_key)
+    long_bucket = F.lit(-1).cast("long")
+    buckets = (
+        F.when(F.col(end) <= F.col(start), F.array(long_bucket))
+        .when(last - first < max_buckets, F.sequence(first, last))
+        .otherwise(F.array(long_bucket))
+    )
+    iv = intervals if how == "left" else intervals.where(F.col(end) > F.col(start))
+    iv = iv.withColumn("__bucket", F.explode(buckets)).alias("__i")
+    pts = points.where(F.col(at).isNotNull()).withColumn(
+        "__bucket", F.explode(F.array(F.floor(F.col(at) / b), long_bucket))
+    ).alias("__p")
+    cond = F.col("__i.__bucket") == F.col("__p.__bucket")
+    for k in keys:
+        cond = cond & (F.col(f"__i.{k}") == F.col(f"__p.{k}"))
+    cond = cond & (F.col(f"__i.{start}") < F.col(f"__p.{at}")) & (F.col(f"__p.{at}") < F.col(f"__i.{end}"))
+    joined = iv.join(pts, cond, how)
+    left_cols = [F.col(f"__i.{c}").alias(c) for c in intervals.columns]
+    right_cols = [F.col(f"__p.{c}").alias(c) for c in points.columns if c not in keys]
+    return joined.select(*left_cols, *right_cols)

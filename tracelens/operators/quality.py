@@ -14,19 +14,24 @@ def collapse_repeats(df: DataFrame, count_col: str = "copies") -> DataFrame:
 
 
 def table_quality(df: DataFrame, table_name: str, time_col: str | None = None) -> DataFrame:
-    """Row count, distinct rows, and zero, sentinel and NULL times of one table, plus its time range."""
+    """Row count, distinct rows, and zero, sentinel and NULL times of one table, plus its time range.
+
+    One pass: rows are first grouped by all their columns (which collapses
+    repeats map-side), and every figure is then a sum or count over the groups.
+    """
     t = F.col(time_col or TIME_COLUMNS[table_name])
     normal = (t != TIME_BEFORE_TRACE) & (t != F.lit(TIME_AFTER_TRACE))
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(t == TIME_BEFORE_TRACE).alias("zero_time_rows"),
-        F.count_if(t == F.lit(TIME_AFTER_TRACE)).alias("sentinel_rows"),
-        F.count_if(t.isNull()).alias("null_time_rows"),
+    groups = collapse_repeats(df, "__n")
+    n = F.col("__n")
+    return groups.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(t == TIME_BEFORE_TRACE, n)), F.lit(0)).cast("long").alias("zero_time_rows"),
+        F.coalesce(F.sum(F.when(t == F.lit(TIME_AFTER_TRACE), n)), F.lit(0)).cast("long").alias("sentinel_rows"),
+        F.coalesce(F.sum(F.when(t.isNull(), n)), F.lit(0)).cast("long").alias("null_time_rows"),
         F.min(F.when(normal, t)).cast("long").alias("min_time"),
         F.max(F.when(normal, t)).cast("long").alias("max_time"),
-    )
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return counts.crossJoin(distinct).select(
+    ).select(
         F.lit(table_name).alias("table_name"),
         "rows",
         "distinct_rows",

@@ -111,7 +111,9 @@ def user_cpu_usage_share(task_usage: DataFrame, task_events: DataFrame) -> DataF
         .groupBy("user_name")
         .agg(F.count(F.lit(1)).alias("tasks"), F.sum("core_seconds").alias("core_seconds"))
     )
-    total = per_task.agg(F.sum("core_seconds").alias("total"))
+    # The total comes from the per-user table (one row per user), not from
+    # another pass over usage.
+    total = per_user.agg(F.sum("core_seconds").alias("total"))
     return per_user.crossJoin(F.broadcast(total)).select(
         "user_name",
         "tasks",

@@ -86,18 +86,21 @@ def usage_by_event_count(load: DataFrame, by: str = "joined_rows") -> DataFrame:
 
 
 def peak_usage_eviction_correlation(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
-    """Do windows with higher CPU peaks see more evictions? Over all windows, with and without events."""
-    windows = usage_windows(task_usage).where(F.col("start_us") < F.col("end_us"))
+    """Do windows with higher CPU peaks see more evictions? Over all windows, with and without events.
+
+    One left interval join keeps every window, with or without evictions, in
+    a single pass over usage.
+    """
+    windows = usage_windows(task_usage).where(F.col("start_us") < F.col("end_us")).select(*WINDOW_KEY, "peak_cpu")
     ev = (
         placed_events(task_events)
         .where(F.col("event_type") == EVICT)
         .groupBy("machine_id", F.col("time_us").alias("ev_time"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    matched = interval_join(windows.select(*WINDOW_KEY), ev, ["machine_id"], "start_us", "end_us", "ev_time")
-    per_window = matched.groupBy(*WINDOW_KEY).agg(F.sum("n").alias("evictions"))
-    allw = windows.join(per_window, list(WINDOW_KEY), "left").select(
-        "peak_cpu", F.coalesce(F.col("evictions"), F.lit(0)).cast("long").alias("evictions")
+    matched = interval_join(windows, ev, ["machine_id"], "start_us", "end_us", "ev_time", how="left")
+    allw = matched.groupBy(*WINDOW_KEY).agg(
+        F.max("peak_cpu").alias("peak_cpu"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("evictions")
     )
     with_ev = F.col("evictions") > 0
     return allw.agg(
