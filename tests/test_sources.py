@@ -115,3 +115,12 @@ def test_machine_state_view_of_one_fold(spark, odd_dir):
     events = read_table(spark, odd_dir, "machine_events")
     view = machine_state_view(machine_state_fold(events))
     assert_same_rows(view, duckdb_result(reference_sql("machine_state_upsert"), odd_dir))
+
+
+def test_plain_reader_skips_unparsable_lines(spark, odd_dir):
+    from tracelens.sources.text import read_machine_events
+
+    folder = tempfile.mkdtemp(prefix="shards-")
+    _write_shards(folder, "machine_events", odd_dir, bad_lines=BAD_MACHINE_LINES)
+    got = read_machine_events(spark, folder)
+    assert_same_rows(got, duckdb_result("SELECT * FROM machine_events", odd_dir))

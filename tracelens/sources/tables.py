@@ -21,23 +21,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The stored table ``name`` with its declared column names and types."""
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
-
-
-def read_machine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "machine_events")
-
-
-def read_job_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "job_events")
-
-
-def read_task_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "task_events")
-
-
-def read_task_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "task_usage")
-
-
-def read_machine_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "machine_meta")

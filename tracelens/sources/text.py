@@ -53,3 +53,38 @@ def read_raw_shards(
     if with_source:
         df = df.withColumn("source_file", F.input_file_name())
     return df
+
+
+def read_typed_shards(spark: SparkSession, name: str, paths: str | Sequence[str]) -> DataFrame:
+    """The declared columns of every parsable line of table ``name``.
+
+    Lines that do not parse are skipped here; ``tracelens.sources.ingest``
+    keeps them, with a reason, in its quarantine.
+    """
+    names = [f.name for f in schemas.TABLES[name].fields]
+    return read_raw_shards(spark, name, paths).where(F.col(CORRUPT).isNull()).select(*names)
+
+
+def read_machine_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Machine events from headerless text: time, machine, event type, platform, cpu, memory."""
+    return read_typed_shards(spark, "machine_events", paths)
+
+
+def read_job_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Job events from headerless text (8 fields)."""
+    return read_typed_shards(spark, "job_events", paths)
+
+
+def read_task_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Task events with their requests from headerless text (13 fields)."""
+    return read_typed_shards(spark, "task_events", paths)
+
+
+def read_task_usage(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Task usage periods from headerless text (20 fields)."""
+    return read_typed_shards(spark, "task_usage", paths)
+
+
+def read_machine_meta(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The second provider's machine records from headerless text (7 fields)."""
+    return read_typed_shards(spark, "machine_meta", paths)
