@@ -118,9 +118,23 @@ def test_job_state_upsert_equals_batch_state(spark, odd_dir):
         "stream_job_state_upsert",
         "stream_ingest_task_usage",
         "stream_user_submit_sessions",
+        "stream_machine_load_5min",
+        "stream_eviction_bursts",
     ],
 )
-def test_stream_jobs_over_stored_tables(spark, small_dir, name):
-    got = getattr(streams, name)(spark, small_dir)
-    expected = duckdb_result(reference_sql(name), small_dir)
+def test_stream_jobs_over_stored_tables(spark, mid_dir, name):
+    got = getattr(streams, name)(spark, mid_dir)
+    expected = duckdb_result(reference_sql(name), mid_dir)
     assert_same_rows(got.select(*expected.columns), expected)
+
+
+def test_machine_downtime_resumes_after_a_stop(spark, mid_dir):
+    folder, table, size = _shards(mid_dir, "machine_events", 6, first=3)
+    root, ckpt = _dirs()
+    run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
+    # The rest arrives after a stop; the query resumes from its checkpoint and state.
+    for i in range(3, 6):
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
+    run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
+    sj.drain_machine_downtime(spark, root)
+    assert_same_rows(sj.machine_downtime_result(spark, root), duckdb_result(reference_sql("stream_machine_downtime"), mid_dir))

@@ -9,13 +9,22 @@ outputs go to a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracelens.session import fresh_work_dir
 from tracelens.sources.tables import read_table
 from tracelens.streaming import jobs as sj
+from tracelens.schemas import US_PER_5_MIN
 from tracelens.streaming.common import run_to_end, table_glob
 
 
+def _tail(df: DataFrame, time_col: str, watermark_us: int | None) -> DataFrame:
+    """Rows that can still belong to a slot the watermark has not closed (all when no watermark)."""
+    if watermark_us is None:
+        return df
+    return df.where(F.col(time_col) >= F.lit(watermark_us - US_PER_5_MIN))
+
+
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     work = fresh_work_dir(spark, f"streams/{name}")
     return f"{work}/out", f"{work}/checkpoint"
@@ -39,17 +48,21 @@ def stream_machine_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_machine_load_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tumbling 5-minute CPU load per machine from the usage stream, each slot emitted once."""
     out, ckpt = _dirs(spark, "machine_load_5min")
-    run_to_end(sj.start_machine_load_5min(spark, table_glob(tables_dir, "task_usage"), out, ckpt))
-    whole = sj.machine_load_5min_batch(read_table(spark, tables_dir, "task_usage"))
-    return sj.drain_windows(spark, out, whole, ["machine_id", "slot"])
+    query = sj.start_machine_load_5min(spark, table_glob(tables_dir, "task_usage"), out, ckpt)
+    run_to_end(query)
+    # Every row that can still open or fill an unclosed slot starts at most one
+    # slot before the final watermark; the filter reaches the Parquet scan.
+    tail = _tail(read_table(spark, tables_dir, "task_usage"), "start_us", sj.final_watermark_us(query))
+    return sj.drain_windows(spark, out, sj.machine_load_5min_batch(tail), ["machine_id", "slot"])
 
 
 def stream_eviction_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machines with three or more task evictions in one 5-minute slot, from the event stream."""
     out, ckpt = _dirs(spark, "eviction_bursts")
-    run_to_end(sj.start_eviction_bursts(spark, table_glob(tables_dir, "task_events"), out, ckpt))
-    whole = sj.eviction_bursts_batch(read_table(spark, tables_dir, "task_events"))
-    return sj.drain_windows(spark, out, whole, ["machine_id", "slot"])
+    query = sj.start_eviction_bursts(spark, table_glob(tables_dir, "task_events"), out, ckpt)
+    run_to_end(query)
+    tail = _tail(read_table(spark, tables_dir, "task_events"), "time_us", sj.final_watermark_us(query))
+    return sj.drain_windows(spark, out, sj.eviction_bursts_batch(tail), ["machine_id", "slot"])
 
 
 def stream_user_submit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,11 +30,18 @@ from tracelens.streaming.common import (
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start with ``availableNow`` (process what is there, then stop) or every 30 seconds."""
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _split(kw: dict) -> tuple[dict, bool]:
+    """Reader options and the trigger choice from a start function's keywords."""
+    kw = dict(kw)
+    return kw, kw.pop("available_now", True)
+
+
 # ------------------------------------------------ eviction rate per class
 
 EVICTION_RATE_SCHEMA = StructType(
@@ -51,11 +58,12 @@ def start_task_eviction_rate(spark: SparkSession, source: str, out: str, checkpo
 
     Complete mode: each batch writes the whole current table as a new version.
     """
+    kw, available_now = _split(kw)
     ev = read_stream(spark, source, "task_events", **kw)
     counts = ev.groupBy("scheduling_class").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == EVICT).alias("evictions")
     )
-    return _start(counts, "complete", versioned_sink(out), checkpoint)
+    return _start(counts, "complete", versioned_sink(out), checkpoint, available_now)
 
 
 def task_eviction_rate_result(spark: SparkSession, out: str) -> DataFrame:
@@ -167,12 +175,13 @@ def start_machine_downtime(
     spark: SparkSession, source: str, root: str, checkpoint: str, lateness_us: int = 24 * 3_600_000_000, **kw
 ) -> StreamingQuery:
     """Maintenance downtime intervals emitted as machine events stream in."""
+    kw, available_now = _split(kw)
     ev = read_stream(spark, source, "machine_events", **kw)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _downtime_step(batch.sparkSession, batch, root, batch_id, lateness_us, drain=False)
 
-    return _start(ev, "append", sink, checkpoint)
+    return _start(ev, "append", sink, checkpoint, available_now)
 
 
 def drain_machine_downtime(spark: SparkSession, root: str) -> None:
@@ -210,6 +219,7 @@ def start_machine_load_5min(
     spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "12 hours", **kw
 ) -> StreamingQuery:
     """Tumbling 5-minute CPU load per machine, each slot emitted once when final."""
+    kw, available_now = _split(kw)
     u = read_stream(spark, source, "task_usage", **kw).withColumn("t", event_time("start_us")).withWatermark("t", lateness)
     agg = _load_5min(u, "machine_id", F.window("t", "5 minutes").alias("w"))
     slots = agg.select(
@@ -219,7 +229,7 @@ def start_machine_load_5min(
         "cpu_used",
         "max_cpu",
     )
-    return _start(slots, "append", versioned_sink(out), checkpoint)
+    return _start(slots, "append", versioned_sink(out), checkpoint, available_now)
 
 
 # --------------------------------------------------------- eviction bursts
@@ -243,6 +253,7 @@ def start_eviction_bursts(
     spark: SparkSession, source: str, out: str, checkpoint: str, threshold: int = 3, lateness: str = "3 hours", **kw
 ) -> StreamingQuery:
     """Alerts for machines with at least ``threshold`` task evictions in one 5-minute slot."""
+    kw, available_now = _split(kw)
     ev = read_stream(spark, source, "task_events", **kw).where(
         (F.col("event_type") == EVICT)
         & F.col("machine_id").isNotNull()
@@ -260,7 +271,7 @@ def start_eviction_bursts(
         "evictions",
         "tasks",
     )
-    return _start(alerts, "append", versioned_sink(out), checkpoint)
+    return _start(alerts, "append", versioned_sink(out), checkpoint, available_now)
 
 
 # ---------------------------------------------------- user submit sessions
@@ -277,6 +288,7 @@ def start_user_submit_sessions(
     spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "3 hours", **kw
 ) -> StreamingQuery:
     """Session windows over each user's submissions; a quiet spell over 30 minutes ends one."""
+    kw, available_now = _split(kw)
     s = read_stream(spark, source, "job_events", **kw).where(
         (F.col("event_type") == SUBMIT) & (F.col("time_us") > 0) & (F.col("time_us") < F.lit(TIME_AFTER_TRACE))
     )
@@ -289,11 +301,28 @@ def start_user_submit_sessions(
         F.count(F.lit(1)).alias("submits"),
         F.size(F.collect_set("job_id")).cast("long").alias("jobs"),
     )
-    return _start(agg.drop("w"), "append", versioned_sink(out), checkpoint)
+    return _start(agg.drop("w"), "append", versioned_sink(out), checkpoint, available_now)
+
+
+def final_watermark_us(query: StreamingQuery) -> int | None:
+    """The event-time watermark a finished query reached, in microseconds (None if none)."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    from datetime import datetime, timezone
+
+    t = datetime.strptime(mark.replace("Z", "+0000"), "%Y-%m-%dT%H:%M:%S.%f%z")
+    return int((t - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() * 1_000_000)
 
 
 def drain_windows(spark: SparkSession, out: str, batch_result: DataFrame, keys) -> DataFrame:
-    """Append the keys a bounded replay has not emitted (still waiting on the watermark)."""
+    """Append the keys a bounded replay has not emitted (still waiting on the watermark).
+
+    ``batch_result`` is the batch version of the job over the part of the
+    input that can still hold such keys (for fixed slots: rows from one slot
+    before the final watermark on); keys already emitted are left out.
+    """
     from tracelens.sources.versioned import latest_version
 
     emitted = read_all_versions_inferred(spark, out)
@@ -307,12 +336,13 @@ def drain_windows(spark: SparkSession, out: str, batch_result: DataFrame, keys)
 
 def start_ingest_task_usage(spark: SparkSession, source: str, out: str, checkpoint: str, fmt: str = "parquet", **kw) -> StreamingQuery:
     """Validate newly arriving usage shards and append them, exactly once, to the typed table."""
+    kw, available_now = _split(kw)
     raw = read_stream(spark, source, "task_usage", fmt=fmt, **kw)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tag_rows(batch, "task_usage").write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/version={batch_id}")
 
-    return _start(raw, "append", sink, checkpoint)
+    return _start(raw, "append", sink, checkpoint, available_now)
 
 
 def ingested_usage(spark: SparkSession, out: str) -> DataFrame:
@@ -332,6 +362,7 @@ def start_job_state_upsert(spark: SparkSession, source: str, root: str, checkpoi
     first SUBMIT, last deciding row), so late rows and any batch split give
     the same final table.
     """
+    kw, available_now = _split(kw)
     ev = read_stream(spark, source, "job_events", **kw)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -339,7 +370,7 @@ def start_job_state_upsert(spark: SparkSession, source: str, root: str, checkpoi
         previous = read_latest(s, root, job_state_schema(s), before=batch_id)
         write_version(job_final_state_fold(batch, previous), root, batch_id)
 
-    return _start(ev, "append", sink, checkpoint)
+    return _start(ev, "append", sink, checkpoint, available_now)
 
 
 def job_state_schema(spark: SparkSession) -> StructType:
