@@ -217,3 +217,55 @@ def daily_eviction_pivot(task_events: DataFrame) -> DataFrame:
         F.count_if(cls.isNull() | ~cls.isin(0, 1, 2, 3)).alias("other_class"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+EVENT_NAMES = ("submit", "schedule", "evict", "fail", "finish", "kill", "lost", "update_pending", "update_running")
+
+
+def task_event_mix_by_class(task_events: DataFrame) -> DataFrame:
+    """Task event rows per scheduling class, one column per event kind (codes 0 to 8, then others)."""
+    et = F.col("event_type")
+    return task_events.groupBy("scheduling_class").agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.count_if(et == code).alias(name) for code, name in enumerate(EVENT_NAMES)],
+        F.count_if(et.isNull() | ~et.between(0, 8)).alias("other"),
+    )
+
+
+JOB_SIZE_EDGES = (1, 2, 11, 101, 1001)
+
+
+def eviction_share_by_job_size(task_events: DataFrame) -> DataFrame:
+    """How eviction varies with job size: jobs bucketed by their number of tasks.
+
+    Buckets by distinct tasks: 1, 2-10, 11-100, 101-1000, over 1000. Per
+    bucket: jobs, tasks, tasks ever evicted and their share, and jobs with
+    any evicted task.
+    """
+    flags = (
+        task_events.where(_has_key(TASK_KEY))
+        .groupBy(*TASK_KEY)
+        .agg(F.bool_or(F.col("event_type") == EVICT).alias("evicted"))
+    )
+    per_job = flags.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("tasks"), F.count_if("evicted").alias("evicted_tasks")
+    )
+    size = F.col("tasks")
+    bucket = (
+        F.when(size < 2, "1")
+        .when(size < 11, "2-10")
+        .when(size < 101, "11-100")
+        .when(size < 1001, "101-1000")
+        .otherwise("over 1000")
+    )
+    lower = F.when(size < 2, 1).when(size < 11, 2).when(size < 101, 11).when(size < 1001, 101).otherwise(1001)
+    return (
+        per_job.groupBy(bucket.alias("job_size"), lower.alias("min_tasks"))
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            F.sum("tasks").cast("long").alias("tasks"),
+            F.sum("evicted_tasks").cast("long").alias("evicted_tasks"),
+            F.count_if(F.col("evicted_tasks") > 0).alias("jobs_with_eviction"),
+        )
+        .withColumn("evicted_task_share", F.col("evicted_tasks") / F.col("tasks"))
+    )

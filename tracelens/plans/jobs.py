@@ -57,6 +57,11 @@ def machine_uptime_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return machines.uptime_sessions(_t(spark, tables_dir, "machine_events"))
 
 
+def downtime_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintenance downtime and lost CPU capacity per machine platform."""
+    return machines.downtime_by_platform(_t(spark, tables_dir, "machine_events"))
+
+
 def platform_capacity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machines, CPU and memory per machine platform."""
     return machines.platform_capacity_summary(_t(spark, tables_dir, "machine_events"))
@@ -129,6 +134,16 @@ def task_resubmission_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scheduling.task_resubmission_counts(_t(spark, tables_dir, "task_events"))
 
 
+def task_event_mix_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task event rows per class, one column per event kind."""
+    return scheduling.task_event_mix_by_class(_t(spark, tables_dir, "task_events"))
+
+
+def eviction_share_by_job_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of tasks ever evicted, by job size bucket."""
+    return scheduling.eviction_share_by_job_size(_t(spark, tables_dir, "task_events"))
+
+
 def daily_eviction_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Task evictions per day, one column per scheduling class."""
     return scheduling.daily_eviction_pivot(_t(spark, tables_dir, "task_events"))
