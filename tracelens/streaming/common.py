@@ -67,14 +67,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_all_versions(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The union of every version written under ``root`` (empty when none)."""
-    try:
-        return spark.read.schema(schema).parquet(root).drop(VERSION)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def read_all_versions_inferred(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(root).drop(VERSION)

@@ -1,9 +1,10 @@
 """The streaming jobs.
 
 Each ``start_*`` function builds and starts one streaming query over a
-source path and returns it; each ``*_result`` reads what the query wrote.
-``replay_*`` runs a bounded replay to the end (including the drain where
-windows are emitted only once final) and returns the result table.
+source path and returns it (``available_now=False`` keeps it running on a
+30-second trigger); each ``*_result`` reads what the query wrote, and the
+``drain_*`` functions close a bounded replay. ``tracelens.plans.streams``
+runs whole replays over stored tables.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from tracelens.streaming.common import (
     missing_keys,
     read_all_versions_inferred,
     read_stream,
-    run_to_end,
     versioned_sink,
 )
 
