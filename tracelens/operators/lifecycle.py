@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.joins import join_keys
 from tracelens.functions.stats import exact_percentiles
+from tracelens.operators.quality import collapse_repeats_by
 from tracelens.schemas import (
     FAIL,
     FINISH,
@@ -30,11 +31,14 @@ _ENDING = (2, 3, 4, 5, 6)
 _EXACT = "decimal(38,18)"
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Exact repeats collapsed, sentinel times and unknown event codes left out."""
-    return events.where(
-        (F.col("time_us") != F.lit(TIME_AFTER_TRACE)) & F.col("event_type").between(0, 8)
-    ).distinct()
+def clean_events(events: DataFrame, *keys: str) -> DataFrame:
+    """Exact repeats collapsed, sentinel times and unknown event codes left out.
+
+    With ``keys`` the rows come out partitioned by them (see
+    ``collapse_repeats_by``), ready for a per-key window.
+    """
+    ev = events.where((F.col("time_us") != F.lit(TIME_AFTER_TRACE)) & F.col("event_type").between(0, 8))
+    return collapse_repeats_by(ev, *keys) if keys else ev.distinct()
 
 
 def attempt_segments(task_events: DataFrame) -> DataFrame:
@@ -46,7 +50,9 @@ def attempt_segments(task_events: DataFrame) -> DataFrame:
     Per segment: the SCHEDULE row's fields, the first ending row (EVICT, FAIL,
     FINISH, KILL or LOST) and the latest SUBMIT time.
     """
-    ev = clean_events(task_events).where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
+    ev = clean_events(
+        task_events.where(F.col("job_id").isNotNull() & F.col("task_index").isNotNull()), *TASK_KEY
+    )
     order = [
         "time_us", "event_type", "machine_id", "scheduling_class", "priority",
         "cpu_request", "ram_request", "disk_request", "missing_info", "user_name", "different_machine",

@@ -50,3 +50,15 @@ def trace_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def collapse_repeats_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Exact repeats collapsed, with rows left hash-partitioned by ``keys``.
+
+    Copies of a row agree on every column, so partitioning by a few of them
+    already brings all copies together: the distinct needs no shuffle of its
+    own, and a following aggregate or window on ``keys`` reuses the same
+    partitioning. Pick keys that spread well (a task, a machine slot), not a
+    hot job alone.
+    """
+    return df.repartition(*keys).distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.joins import join_keys
+from tracelens.operators.quality import collapse_repeats_by
 from tracelens.schemas import DISRUPTING_EVENTS, EVICT, FINISH, TIME_AFTER_TRACE, US_PER_DAY
 
 TASK_KEY = ("job_id", "task_index")
@@ -194,8 +195,7 @@ def task_resubmission_counts(task_events: DataFrame) -> DataFrame:
     """Per task, rows of each kind (repeats collapsed) and whether it was resubmitted."""
     counts = {"submits": 0, "schedules": 1, "evictions": 2, "failures": 3, "kills": 5, "losses": 6}
     return (
-        task_events.where(_has_key(TASK_KEY))
-        .distinct()
+        collapse_repeats_by(task_events.where(_has_key(TASK_KEY)), *TASK_KEY)
         .groupBy(*TASK_KEY)
         .agg(*[F.count_if(F.col("event_type") == code).alias(name) for name, code in counts.items()])
         .withColumn("resubmitted", F.col("submits") > 1)

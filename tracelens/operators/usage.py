@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.stats import pearson, pearson_zero_filled
+from tracelens.operators.quality import collapse_repeats_by
 from tracelens.schemas import TIME_AFTER_TRACE, US_PER_5_MIN, US_PER_DAY, US_PER_HOUR, US_PER_SECOND
 
 TASK_KEY = ("job_id", "task_index")
 
 
-def valid_periods(task_usage: DataFrame) -> DataFrame:
-    """Usage with exact repeats collapsed and only periods that end after they start."""
-    return task_usage.distinct().where(F.col("start_us") < F.col("end_us"))
+def valid_periods(task_usage: DataFrame, *keys: str) -> DataFrame:
+    """Usage with exact repeats collapsed and only periods that end after they start.
+
+    With ``keys`` the rows come out partitioned by them, so a following
+    per-key aggregate or window needs no second shuffle.
+    """
+    ok = task_usage.where(F.col("start_us") < F.col("end_us"))
+    return collapse_repeats_by(ok, *keys) if keys else ok.distinct()
 
 
 def seconds() -> F.Column:
@@ -101,8 +107,7 @@ def user_cpu_usage_share(task_usage: DataFrame, task_events: DataFrame) -> DataF
     tasks without events form the NULL user.
     """
     per_task = (
-        valid_periods(task_usage)
-        .where(F.col("mean_cpu").isNotNull())
+        valid_periods(task_usage.where(F.col("mean_cpu").isNotNull()), *TASK_KEY)
         .groupBy(*TASK_KEY)
         .agg(F.sum(core_seconds()).alias("core_seconds"))
     )
@@ -165,8 +170,11 @@ def machine_window_utilization(task_usage: DataFrame, machine_events: DataFrame)
     condition checks a handful of candidates per slot.
     """
     slots = (
-        valid_periods(task_usage)
-        .withColumn("slot", F.floor(F.col("start_us") / F.lit(US_PER_5_MIN)).cast("long"))
+        valid_periods(
+            task_usage.withColumn("slot", F.floor(F.col("start_us") / F.lit(US_PER_5_MIN)).cast("long")),
+            "machine_id",
+            "slot",
+        )
         .groupBy("machine_id", "slot")
         .agg(
             F.count_distinct(*[F.col(c) for c in TASK_KEY]).alias("tasks"),
@@ -203,9 +211,13 @@ def overcommitted_machine_slots(utilization: DataFrame) -> DataFrame:
 def top_machines_by_daily_cpu(task_usage: DataFrame, k: int = 10) -> DataFrame:
     """For each day, the ``k`` machines whose tasks used the most CPU core-seconds."""
     per_day = (
-        valid_periods(task_usage)
-        .where(F.col("mean_cpu").isNotNull())
-        .withColumn("day", F.floor(F.col("start_us") / F.lit(US_PER_DAY)).cast("long"))
+        valid_periods(
+            task_usage.where(F.col("mean_cpu").isNotNull()).withColumn(
+                "day", F.floor(F.col("start_us") / F.lit(US_PER_DAY)).cast("long")
+            ),
+            "day",
+            "machine_id",
+        )
         .groupBy("day", "machine_id")
         .agg(F.sum(core_seconds()).alias("core_seconds"))
     )
@@ -250,7 +262,7 @@ def usage_rollup_by_class_priority(task_usage: DataFrame, task_events: DataFrame
     Usage is summed per task, each task takes the class and priority of its
     earliest event row, and one ROLLUP produces the three levels.
     """
-    per_task = valid_periods(task_usage).groupBy(*TASK_KEY).agg(F.sum(core_seconds()).alias("core_seconds"))
+    per_task = valid_periods(task_usage, *TASK_KEY).groupBy(*TASK_KEY).agg(F.sum(core_seconds()).alias("core_seconds"))
     tagged = per_task.join(task_first_attributes(task_events), list(TASK_KEY), "left")
     rolled = tagged.rollup("scheduling_class", "priority").agg(
         F.grouping_id().alias("gid"),
@@ -285,7 +297,7 @@ def usage_gaps_per_task(task_usage: DataFrame) -> DataFrame:
     after the latest end seen so far. A task's periods are bounded by the trace
     length over the period size, so one window per task stays small.
     """
-    u = valid_periods(task_usage).select(*TASK_KEY, "start_us", "end_us")
+    u = valid_periods(task_usage, *TASK_KEY).select(*TASK_KEY, "start_us", "end_us")
     w = Window.partitionBy(*TASK_KEY).orderBy("start_us", "end_us")
     seen = F.max("end_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
     u = u.withColumn("seen_end", seen)
