@@ -185,3 +185,11 @@ def test_forecast_one_row_per_machine_with_held_out_error(spark, mid_dir):
     assert (got["forecast_cpu"] >= 0).all()
     assert np.isfinite(got["holdout_rmse"].iloc[0])
     assert got["holdout_rmse"].iloc[0] <= 1.5 * got["naive_rmse"].iloc[0]
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up links: job i shares machine i with job i + 1, a chain of 60 jobs.
+    rows = [(j, m) for m in range(60) for j in (m, m + 1)]
+    usage = spark.createDataFrame(rows, "job_id long, machine_id long")
+    got = {r["job_id"]: (r["component"], r["component_jobs"]) for r in graph.colocation_components(usage).collect()}
+    assert got == {j: (0, 61) for j in range(61)}

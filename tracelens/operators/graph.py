@@ -27,23 +27,31 @@ def job_machine_edges(task_usage: DataFrame) -> DataFrame:
 def colocation_components(task_usage: DataFrame, max_steps: int = 1000) -> DataFrame:
     """Per job: its component (smallest job id in it) and the component's size.
 
-    Labels start as the job's own id; each step a machine takes the smallest
-    label of its jobs and a job the smallest label of its machines, until no
-    label changes. Machines shared by many jobs are aggregated map-side, so a
-    hot machine costs one partial minimum per partition.
+    Labels start as the job's own id. Each step a machine takes the smallest
+    label of its jobs, a job the smallest label of its machines, and then the
+    label of its label (pointer jumping, which shortens long chains
+    geometrically), until no label changes. Machines shared by many jobs are
+    aggregated map-side, so a hot machine costs one partial minimum per
+    partition.
     """
     edges = _settle(job_machine_edges(task_usage))
     labels = _settle(edges.select("job_id").distinct().withColumn("label", F.col("job_id")))
     for _ in range(max_steps):
         machine = edges.join(labels, "job_id").groupBy("machine_id").agg(F.min("label").alias("label"))
         via = edges.join(machine, "machine_id").groupBy("job_id").agg(F.min("label").alias("via"))
-        new = labels.join(via, "job_id", "left").select(
-            "job_id", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-            (F.col("via") < F.col("label")).alias("changed"),
+        step = labels.join(via, "job_id", "left").select(
+            "job_id",
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("new"),
         )
-        new = _settle(new)
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("job_id", "label")
+        # Every label is a job id of the same component, so its own label is too.
+        hop = labels.select(F.col("job_id").alias("new"), F.col("label").alias("jumped"))
+        step = step.join(hop, "new", "left").select(
+            "job_id", "label", F.least(F.col("new"), F.coalesce(F.col("jumped"), F.col("new"))).alias("new")
+        )
+        step = _settle(step)
+        changed = step.where(F.col("new") < F.col("label")).limit(1).count()
+        labels = step.select("job_id", F.col("new").alias("label"))
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_jobs"))
