@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.schemas import TIME_AFTER_TRACE, TIME_BEFORE_TRACE, TIME_COLUMNS
@@ -62,3 +62,58 @@ def collapse_repeats_by(df: DataFrame, *keys: str) -> DataFrame:
     hot job alone.
     """
     return df.repartition(*keys).distinct()
+
+
+def machine_up_intervals(machine_events: DataFrame) -> DataFrame:
+    """Per machine, the periods over which it was up or down, from its ADD and REMOVE rows.
+
+    At one time REMOVE applies before ADD, so the state after that instant is
+    up when any ADD is among its rows. Sentinel rows are ignored.
+    """
+    changes = (
+        machine_events.where(F.col("event_type").isin(0, 1) & (F.col("time_us") != F.lit(TIME_AFTER_TRACE)))
+        .groupBy("machine_id", "time_us")
+        .agg(F.bool_or(F.col("event_type") == 0).alias("up"))
+    )
+    w = Window.partitionBy("machine_id").orderBy("time_us")
+    return changes.select(
+        "machine_id", F.col("time_us").alias("valid_from"), F.lead("time_us").over(w).alias("valid_to"), "up"
+    )
+
+
+def schedules_on_absent_machines(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
+    """Task placements onto machines that were not in the cluster at that moment.
+
+    Each distinct SCHEDULE (job, task, time, machine) is looked up in its
+    machine's up/down periods (an as-of join on the machine: a machine has
+    only a few such periods). ``reason`` is 'unknown' for a machine the
+    machine log never mentions, else 'down'.
+    """
+    sched = (
+        task_events.where(
+            (F.col("event_type") == 1) & F.col("machine_id").isNotNull() & (F.col("time_us") < F.lit(TIME_AFTER_TRACE))
+        )
+        .select("job_id", "task_index", "time_us", "machine_id")
+        .distinct()
+        .alias("s")
+    )
+    iv = machine_up_intervals(machine_events).alias("i")
+    at = sched.join(
+        iv,
+        (F.col("s.machine_id") == F.col("i.machine_id"))
+        & (F.col("i.valid_from") <= F.col("s.time_us"))
+        & (F.col("i.valid_to").isNull() | (F.col("s.time_us") < F.col("i.valid_to"))),
+        "left",
+    ).select("s.job_id", "s.task_index", "s.time_us", "s.machine_id", F.coalesce(F.col("i.up"), F.lit(False)).alias("up"))
+    known = machine_events.select("machine_id").distinct().withColumn("known", F.lit(True))
+    return (
+        at.where(~F.col("up"))
+        .join(known, "machine_id", "left")
+        .select(
+            "job_id",
+            "task_index",
+            "time_us",
+            "machine_id",
+            F.when(F.col("known"), F.lit("down")).otherwise(F.lit("unknown")).alias("reason"),
+        )
+    )

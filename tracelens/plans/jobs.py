@@ -472,3 +472,8 @@ def machine_load_profile_clusters(spark: SparkSession, tables_dir: str) -> DataF
 def task_usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-hour CPU forecast per machine from its recent hours."""
     return models.task_usage_forecast(_t(spark, tables_dir, "task_usage"))
+
+
+def schedules_on_absent_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task placements onto machines that were not up at that moment."""
+    return quality.schedules_on_absent_machines(_t(spark, tables_dir, "task_events"), _t(spark, tables_dir, "machine_events"))
