@@ -138,3 +138,19 @@ def test_machine_downtime_resumes_after_a_stop(spark, mid_dir):
     run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
     sj.drain_machine_downtime(spark, root)
     assert_same_rows(sj.machine_downtime_result(spark, root), duckdb_result(reference_sql("stream_machine_downtime"), mid_dir))
+
+
+def test_ingest_stream_of_raw_text_shards(spark, odd_dir):
+    from tests.test_sources import _write_shards
+    from tracelens.sources.ingest import QUARANTINED
+
+    folder = tempfile.mkdtemp(prefix="raw-usage-")
+    # Made-up broken lines: a non-numeric start and a line with too few fields.
+    n = _write_shards(folder, "task_usage", odd_dir, parts=3, bad_lines=("x,1,2,3,4", "5,6"))
+    out, ckpt = _dirs()
+    run_to_end(sj.start_ingest_task_usage(spark, folder, out, ckpt, fmt="csv", max_files_per_trigger=1))
+    got = sj.ingested_usage(spark, out)
+    assert_same_rows(got, duckdb_result(reference_sql("stream_ingest_task_usage"), odd_dir))
+    tagged = sj.read_all_versions_inferred(spark, out)
+    assert tagged.count() == n + 2
+    assert tagged.where(f"outcome = '{QUARANTINED}'").count() == n + 2 - got.count()
