@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tracelens.session import fresh_work_dir
 from tracelens.sources.tables import read_table
 from tracelens.streaming import jobs as sj
-from tracelens.schemas import US_PER_5_MIN
+from tracelens.functions.joins import join_keys
+from tracelens.schemas import SUBMIT, US_PER_5_MIN
 from tracelens.streaming.common import run_to_end, table_glob
 
 
@@ -68,8 +69,18 @@ def stream_eviction_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_user_submit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of each user's job submissions separated by quiet spells, from the event stream."""
     out, ckpt = _dirs(spark, "user_submit_sessions")
-    run_to_end(sj.start_user_submit_sessions(spark, table_glob(tables_dir, "job_events"), out, ckpt))
-    whole = sj.user_submit_sessions_batch(read_table(spark, tables_dir, "job_events"))
+    query = sj.start_user_submit_sessions(spark, table_glob(tables_dir, "job_events"), out, ckpt)
+    run_to_end(query)
+    events = read_table(spark, tables_dir, "job_events")
+    mark = sj.final_watermark_us(query)
+    if mark is not None:
+        # A session still open at the end holds a submission within one gap of
+        # the watermark; only its user's submissions need the batch pass.
+        recent = events.where(
+            (F.col("event_type") == SUBMIT) & (F.col("time_us") >= F.lit(mark - sj.SESSION_GAP_US - 1))
+        ).select("user_name").distinct()
+        events = join_keys(events, recent, ["user_name"], "left_semi")
+    whole = sj.user_submit_sessions_batch(events)
     return sj.drain_windows(spark, out, whole, ["user_name", "session_start_us"])
 
 
