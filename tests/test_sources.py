@@ -86,13 +86,13 @@ def test_compaction_keeps_every_row_once(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="shards-")
     n = _write_shards(folder, "task_events", odd_dir, parts=5)
     out = tempfile.mkdtemp(prefix="compact-")
-    compacted, report = compact_shards(spark, "task_events", folder, out)
+    compacted, report = compact_shards(spark, "task_events", folder, out + "/table", report_out=out + "/report")
     assert compacted.count() == n
     assert report.agg(F.sum("rows")).first()[0] == n
     assert report.count() == 5
     assert_same_rows(compacted, duckdb_result("SELECT * FROM task_events", odd_dir))
     # A rerun over the same output neither loses nor doubles rows.
-    again, _ = compact_shards(spark, "task_events", folder, out)
+    again, _ = compact_shards(spark, "task_events", folder, out + "/table")
     assert again.count() == n
 
 

@@ -400,8 +400,11 @@ def ingest_machine_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_trace_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the shards of the usage table into one columnar table."""
-    out = fresh_work_dir(spark, "compact/task_usage")
-    compacted, _report = compact_shards(spark, "task_usage", table_path(tables_dir, "task_usage"), out, fmt="parquet")
+    work = fresh_work_dir(spark, "compact/task_usage")
+    compacted, _report = compact_shards(
+        spark, "task_usage", table_path(tables_dir, "task_usage"), f"{work}/table", fmt="parquet",
+        report_out=f"{work}/rows_per_shard",
+    )
     return compacted
 
 

@@ -36,15 +36,20 @@ def compact_shards(
     out: str,
     fmt: str = "csv",
     max_records_per_file: int = 20_000_000,
+    report_out: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write every shard row once into one Parquet table at ``out``.
 
-    Returns the compacted table and the per-shard row report. The output is
-    replaced as a whole, so a rerun after a stop neither loses nor doubles
-    rows. No shuffle is needed: each input split becomes output files of at
-    most ``max_records_per_file`` rows.
+    Returns the compacted table and the per-shard row report (also written to
+    ``report_out`` when given). The output is replaced as a whole, so a rerun
+    after a stop neither loses nor doubles rows. No shuffle is needed: each
+    input split becomes output files of at most ``max_records_per_file`` rows.
     """
     shards = read_shards(spark, table, paths, fmt)
     shards.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(out)
     compacted = spark.read.schema(schemas.TABLES[table]).parquet(out)
-    return compacted, shard_row_counts(read_shards(spark, table, paths, fmt))
+    report = shard_row_counts(read_shards(spark, table, paths, fmt))
+    if report_out is not None:
+        report.write.mode("overwrite").parquet(report_out)
+        report = spark.read.parquet(report_out)
+    return compacted, report
