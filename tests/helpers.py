@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference SQL over the same tables."""
+"""Compare Spark results with DuckDB result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ SQL_DIR = Path(tracelens.__file__).parent / "operators"
 STREAM_SQL_DIR = Path(tracelens.__file__).parent / "streaming"
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     for folder in (SQL_DIR, STREAM_SQL_DIR):
         path = folder / f"{name}.sql"
         if path.exists():
@@ -73,4 +73,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-7):
 
 
 def check_against_sql(spark_df, name: str, tables_dir: str, rel=1e-7):
-    assert_same_rows(spark_df, duckdb_result(reference_sql(name), tables_dir), rel)
+    assert_same_rows(spark_df, duckdb_result(result_sql(name), tables_dir), rel)

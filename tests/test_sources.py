@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, duckdb_result, reference_sql
+from tests.helpers import assert_same_rows, duckdb_result, result_sql
 from tracelens import schemas
 from tracelens.operators.machines import machine_state_view
 from tracelens.plans.state import upsert_machine_state
@@ -50,7 +50,7 @@ def test_ingest_raw_machine_events_matches_rules(spark, odd_dir):
     n = _write_shards(folder, "machine_events", odd_dir, bad_lines=BAD_MACHINE_LINES)
     out = tempfile.mkdtemp(prefix="ingest-")
     valid = ingest_raw(spark, "machine_events", folder, out)
-    expected = duckdb_result(reference_sql("ingest_machine_events"), odd_dir)
+    expected = duckdb_result(result_sql("ingest_machine_events"), odd_dir)
     assert_same_rows(valid, expected)
     quarantined = read_quarantine(spark, out)
     n_valid = valid.count()
@@ -69,7 +69,7 @@ def test_ingest_raw_task_usage_all_columns(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="ingest-")
     valid = ingest_raw(spark, "task_usage", folder, out)
     assert valid.columns == [f.name for f in schemas.TASK_USAGE.fields]
-    assert_same_rows(valid, duckdb_result(reference_sql("ingest_task_usage"), odd_dir))
+    assert_same_rows(valid, duckdb_result(result_sql("ingest_task_usage"), odd_dir))
     assert valid.count() + read_quarantine(spark, out).count() == n
 
 
@@ -98,7 +98,7 @@ def test_compaction_keeps_every_row_once(spark, odd_dir):
 
 def test_machine_state_is_independent_of_batches(spark, odd_dir):
     events = read_table(spark, odd_dir, "machine_events")
-    expected = duckdb_result(reference_sql("machine_state_upsert"), odd_dir)
+    expected = duckdb_result(result_sql("machine_state_upsert"), odd_dir)
     root = tempfile.mkdtemp(prefix="state-")
     late_first = events.where(F.col("time_us") > 1_000_000_000_000)
     early_second = events.where(~(F.col("time_us") > 1_000_000_000_000))
@@ -114,7 +114,7 @@ def test_machine_state_view_of_one_fold(spark, odd_dir):
 
     events = read_table(spark, odd_dir, "machine_events")
     view = machine_state_view(machine_state_fold(events))
-    assert_same_rows(view, duckdb_result(reference_sql("machine_state_upsert"), odd_dir))
+    assert_same_rows(view, duckdb_result(result_sql("machine_state_upsert"), odd_dir))
 
 
 def test_plain_reader_skips_unparsable_lines(spark, odd_dir):

@@ -10,7 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, duckdb_result, reference_sql
+from tests.helpers import assert_same_rows, duckdb_result, result_sql
 from tracelens.plans import streams
 from tracelens.streaming import jobs as sj
 from tracelens.streaming.common import run_to_end
@@ -41,7 +41,7 @@ def test_eviction_rate_survives_a_restart(spark, odd_dir):
         pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
     run_to_end(sj.start_task_eviction_rate(spark, folder, out, ckpt, max_files_per_trigger=1))
     result = sj.task_eviction_rate_result(spark, out)
-    assert_same_rows(result, duckdb_result(reference_sql("stream_task_eviction_rate_by_class"), odd_dir))
+    assert_same_rows(result, duckdb_result(result_sql("stream_task_eviction_rate_by_class"), odd_dir))
     final = result.toPandas().set_index("scheduling_class", drop=False)
     for _, row in partial.iterrows():
         match = final[final["scheduling_class"].isna()] if row["scheduling_class"] != row["scheduling_class"] else final.loc[[row["scheduling_class"]]]
@@ -55,7 +55,7 @@ def test_machine_downtime_stream_equals_batch(spark, mid_dir, parts):
     run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
     sj.drain_machine_downtime(spark, root)
     got = sj.machine_downtime_result(spark, root)
-    assert_same_rows(got, duckdb_result(reference_sql("stream_machine_downtime"), mid_dir))
+    assert_same_rows(got, duckdb_result(result_sql("stream_machine_downtime"), mid_dir))
     assert sj.machine_downtime_too_late(spark, root).first()["too_late"] == 0
 
 
@@ -68,7 +68,7 @@ def test_machine_downtime_counts_rows_beyond_the_allowance(spark, odd_dir):
     too_late = sj.machine_downtime_too_late(spark, root).first()["too_late"]
     assert too_late > 0
     emitted = sj.machine_downtime_result(spark, root)
-    assert emitted.count() <= duckdb_result(reference_sql("stream_machine_downtime"), odd_dir).shape[0] + too_late
+    assert emitted.count() <= duckdb_result(result_sql("stream_machine_downtime"), odd_dir).shape[0] + too_late
 
 
 @pytest.mark.parametrize(
@@ -87,7 +87,7 @@ def test_windowed_streams_equal_batch(spark, mid_dir, start, batch, table, keys,
     run_to_end(start(spark, folder, out, ckpt, max_files_per_trigger=1))
     emitted = sj.read_all_versions_inferred(spark, out)
     got = sj.drain_windows(spark, out, batch(read_table(spark, mid_dir, table)), keys)
-    expected = duckdb_result(reference_sql(sql), mid_dir)
+    expected = duckdb_result(result_sql(sql), mid_dir)
     assert_same_rows(got.select(*expected.columns), expected)
     if emitted is not None and table == "task_usage":
         # Most slots are final, and emitted, before the replay ends.
@@ -100,14 +100,14 @@ def test_ingest_stream_equals_batch_ingest(spark, odd_dir):
     run_to_end(sj.start_ingest_task_usage(spark, folder, out, ckpt, max_files_per_trigger=1))
     # A second run finds no new shards and writes nothing twice.
     run_to_end(sj.start_ingest_task_usage(spark, folder, out, ckpt, max_files_per_trigger=1))
-    assert_same_rows(sj.ingested_usage(spark, out), duckdb_result(reference_sql("stream_ingest_task_usage"), odd_dir))
+    assert_same_rows(sj.ingested_usage(spark, out), duckdb_result(result_sql("stream_ingest_task_usage"), odd_dir))
 
 
 def test_job_state_upsert_equals_batch_state(spark, odd_dir):
     folder, _, _ = _shards(odd_dir, "job_events", 4)
     root, ckpt = _dirs()
     run_to_end(sj.start_job_state_upsert(spark, folder, root, ckpt, max_files_per_trigger=1))
-    assert_same_rows(sj.job_state_result(spark, root), duckdb_result(reference_sql("stream_job_state_upsert"), odd_dir))
+    assert_same_rows(sj.job_state_result(spark, root), duckdb_result(result_sql("stream_job_state_upsert"), odd_dir))
 
 
 @pytest.mark.parametrize(
@@ -124,7 +124,7 @@ def test_job_state_upsert_equals_batch_state(spark, odd_dir):
 )
 def test_stream_jobs_over_stored_tables(spark, mid_dir, name):
     got = getattr(streams, name)(spark, mid_dir)
-    expected = duckdb_result(reference_sql(name), mid_dir)
+    expected = duckdb_result(result_sql(name), mid_dir)
     assert_same_rows(got.select(*expected.columns), expected)
 
 
@@ -137,7 +137,7 @@ def test_machine_downtime_resumes_after_a_stop(spark, mid_dir):
         pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
     run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
     sj.drain_machine_downtime(spark, root)
-    assert_same_rows(sj.machine_downtime_result(spark, root), duckdb_result(reference_sql("stream_machine_downtime"), mid_dir))
+    assert_same_rows(sj.machine_downtime_result(spark, root), duckdb_result(result_sql("stream_machine_downtime"), mid_dir))
 
 
 def test_ingest_stream_of_raw_text_shards(spark, odd_dir):
@@ -150,7 +150,7 @@ def test_ingest_stream_of_raw_text_shards(spark, odd_dir):
     out, ckpt = _dirs()
     run_to_end(sj.start_ingest_task_usage(spark, folder, out, ckpt, fmt="csv", max_files_per_trigger=1))
     got = sj.ingested_usage(spark, out)
-    assert_same_rows(got, duckdb_result(reference_sql("stream_ingest_task_usage"), odd_dir))
+    assert_same_rows(got, duckdb_result(result_sql("stream_ingest_task_usage"), odd_dir))
     tagged = sj.read_all_versions_inferred(spark, out)
     assert tagged.count() == n + 2
     assert tagged.where(f"outcome = '{QUARANTINED}'").count() == n + 2 - got.count()
