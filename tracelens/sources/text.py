@@ -48,6 +48,8 @@ def read_raw_shards(
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("enforceSchema", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     if with_source:
