@@ -45,11 +45,10 @@ def approx_distinct_tasks_per_user(
         .agg(F.count_distinct(task).alias("exact_tasks"), F.count_distinct("job_id").alias("exact_jobs"))
     )
     both = join_keys(est, exact, ["user_name"], "left")
-    return both.select(
-        "user_name",
-        F.when(F.col("exact_tasks") < limit, F.col("exact_tasks")).otherwise(F.col("approx_tasks")).cast("double").alias("approx_tasks"),
-        F.when(F.col("exact_jobs") < limit, F.col("exact_jobs")).otherwise(F.col("approx_jobs")).cast("double").alias("approx_jobs"),
-    )
+    def pick(exact: str, estimate: str) -> F.Column:
+        return F.when(F.col(exact) < limit, F.col(exact)).otherwise(F.col(estimate)).cast("double").alias(estimate)
+
+    return both.select("user_name", pick("exact_tasks", "approx_tasks"), pick("exact_jobs", "approx_jobs"))
 
 
 def approx_usage_quantiles_by_class(

@@ -335,7 +335,9 @@ def hourly_allocation(attempts: DataFrame, timeline: DataFrame, step_us: int = U
         F.col("h1").isNull() | (F.col("h1") > F.col("h0"))
     )
     starts = a.select(F.col("h0").alias("hour"), F.lit(1).alias("dn"), F.col("req").alias("dr"))
-    stops = a.where(F.col("h1").isNotNull()).select(F.col("h1").alias("hour"), F.lit(-1).alias("dn"), (-F.col("req")).alias("dr"))
+    stops = a.where(F.col("h1").isNotNull()).select(
+        F.col("h1").alias("hour"), F.lit(-1).alias("dn"), (-F.col("req")).alias("dr")
+    )
     per_hour = starts.unionByName(stops).groupBy("hour").agg(F.sum("dn").alias("dn"), F.sum("dr").alias("dr"))
     # Starts before hour 0 cannot happen (times are >= 0); fold any earlier
     # change into hour 0 to be safe.

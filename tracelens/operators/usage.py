@@ -79,8 +79,14 @@ def cpu_memory_correlation(task_usage: DataFrame) -> DataFrame:
         pearson_zero_filled(F.col("max_cpu"), F.col("max_mem")).alias("max_zero"),
     )
     rows = F.array(
-        F.struct(F.lit("mean").alias("pair"), F.col("mean_corr").alias("corr"), F.col("mean_zero").alias("corr_zero_filled")),
-        F.struct(F.lit("max").alias("pair"), F.col("max_corr").alias("corr"), F.col("max_zero").alias("corr_zero_filled")),
+        *[
+            F.struct(
+                F.lit(pair).alias("pair"),
+                F.col(f"{pair}_corr").alias("corr"),
+                F.col(f"{pair}_zero").alias("corr_zero_filled"),
+            )
+            for pair in ("mean", "max")
+        ]
     )
     return agg.select(F.inline(rows))
 

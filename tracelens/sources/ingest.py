@@ -34,7 +34,10 @@ def tag_rows(df: DataFrame, table: str) -> DataFrame:
     reason = rejection_reason(df, table)
     cols = [F.col(f.name) for f in schemas.TABLES[table].fields]
     if table == "machine_meta":
-        cols = [F.upper(F.trim(F.col("status"))).alias("status") if f.name == "status" else F.col(f.name) for f in schemas.TABLES[table].fields]
+        cols = [
+            F.upper(F.trim(F.col("status"))).alias("status") if f.name == "status" else F.col(f.name)
+            for f in schemas.TABLES[table].fields
+        ]
     raw = [F.col(CORRUPT)] if CORRUPT in df.columns else [F.lit(None).cast("string").alias(CORRUPT)]
     tagged = df.select(*cols, reason.alias("reason"), *raw)
     return tagged.withColumn("outcome", F.when(F.col("reason").isNull(), VALID).otherwise(QUARANTINED))

@@ -85,7 +85,9 @@ _DOWN_STATE = StructType(
     ]
 )
 _DOWN_META = StructType([StructField("max_time_us", LongType()), StructField("final_until_us", LongType())])
-def _downtime_step(spark: SparkSession, batch: DataFrame | None, root: str, version: int, lateness_us: int, drain: bool) -> None:
+def _downtime_step(
+    spark: SparkSession, batch: DataFrame | None, root: str, version: int, lateness_us: int, drain: bool
+) -> None:
     """Advance the per-machine downtime state by one batch (or drain it at the end).
 
     State per machine: the rows not yet final (later than the finality
@@ -334,7 +336,9 @@ def drain_windows(spark: SparkSession, out: str, batch_result: DataFrame, keys)
 
 # ----------------------------------------------------- streaming ingestion
 
-def start_ingest_task_usage(spark: SparkSession, source: str, out: str, checkpoint: str, fmt: str = "parquet", **kw) -> StreamingQuery:
+def start_ingest_task_usage(
+    spark: SparkSession, source: str, out: str, checkpoint: str, fmt: str = "parquet", **kw
+) -> StreamingQuery:
     """Validate newly arriving usage shards and append them, exactly once, to the typed table."""
     kw, available_now = _split(kw)
     raw = read_stream(spark, source, "task_usage", fmt=fmt, **kw)
