@@ -24,3 +24,4 @@ def test_runner_lists_every_analysis():
     listed = buf.getvalue().split()
     assert listed == sorted(named_analyses())
     assert "capacity_lost_to_maintenance" in listed and "schedules_on_absent_machines" in listed
+    assert "stream_machine_downtime" in listed

@@ -5,7 +5,8 @@ Usage as a program::
     spark-submit -m tracelens.plans.runner NAME TABLES_DIR OUT [--format parquet|csv|json]
 
 ``TABLES_DIR`` holds the stored tables (``machine_events.parquet`` and so on),
-``OUT`` receives the result, replaced as a whole. ``--list`` prints the names.
+``OUT`` receives the result, replaced as a whole. ``--list`` prints the names;
+``stream_*`` names replay a stored table through the streaming job.
 """
 
 from __future__ import annotations
@@ -16,15 +17,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.plans import jobs
+from tracelens.plans import jobs, streams
 
 
 def named_analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every batch analysis of ``tracelens.plans.jobs`` by name."""
+    """Every job of ``tracelens.plans.jobs`` and every stream replay of ``tracelens.plans.streams``."""
     return {
         name: fn
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        for module in (jobs, streams)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
