@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tracelens import schemas
 from tracelens.sources.text import CORRUPT, read_raw_shards
@@ -47,15 +48,26 @@ def write_tagged(tagged: DataFrame, out: str) -> None:
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
 
 
+def tagged_schema(table: str) -> StructType:
+    """Columns an ingest writes: the declared ones, the reason, the raw line and the outcome."""
+    extra = [
+        StructField("reason", StringType(), True),
+        StructField(CORRUPT, StringType(), True),
+        StructField("outcome", StringType(), True),
+    ]
+    return StructType(list(schemas.TABLES[table].fields) + extra)
+
+
 def read_valid(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The typed table of valid rows written by an ingest to ``out``."""
+    """The typed table of valid rows written by an ingest to ``out`` (empty input reads as empty)."""
     names = [f.name for f in schemas.TABLES[table].fields]
-    return spark.read.parquet(out).where(F.col("outcome") == VALID).select(*names)
+    return spark.read.schema(tagged_schema(table)).parquet(out).where(F.col("outcome") == VALID).select(*names)
 
 
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, out: str, table: str | None = None) -> DataFrame:
     """Rejected rows with their reason (and raw line when it did not parse)."""
-    return spark.read.parquet(out).where(F.col("outcome") == QUARANTINED).drop("outcome")
+    reader = spark.read.schema(tagged_schema(table)) if table else spark.read
+    return reader.parquet(out).where(F.col("outcome") == QUARANTINED).drop("outcome")
 
 
 def ingest_raw(spark: SparkSession, table: str, paths: str | Sequence[str], out: str) -> DataFrame:

@@ -10,24 +10,30 @@ overwrite exactly what its first attempt wrote.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION = "version"
+_VERSION_IN_PATH = re.compile(r"/version=(\d+)/")
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The largest version number at ``root`` (below ``before`` if given), or None."""
+    """The largest version number at ``root`` (below ``before`` if given), or None.
+
+    Taken from the version folders of the table's files, so a version that
+    holds no rows still counts.
+    """
     try:
-        versions = spark.read.parquet(root).select(VERSION).distinct()
+        files = spark.read.parquet(root).inputFiles()
     except AnalysisException:
         return None
+    versions = {int(m.group(1)) for f in files for m in [_VERSION_IN_PATH.search(f)] if m}
     if before is not None:
-        versions = versions.where(F.col(VERSION) < before)
-    row = versions.agg(F.max(VERSION).alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+        versions = {v for v in versions if v < before}
+    return max(versions) if versions else None
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
