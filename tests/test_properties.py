@@ -76,3 +76,54 @@ def test_density_histogram_integrates_to_one(spark, values):
     edges = np.linspace(lo, hi, 11)
     counts, _ = np.histogram(present, bins=edges)
     assert [r["n"] for r in rows] == list(counts)
+
+
+machine_rows = st.lists(
+    st.tuples(
+        st.integers(1, 4),
+        st.integers(0, 6).map(lambda h: h * 1000),
+        st.sampled_from([0, 0, 1, 2]),
+        st.one_of(st.none(), st.sampled_from([0.25, 0.5, 1.0])),
+    ),
+    min_size=0,
+    max_size=25,
+)
+
+
+def _timeline_brute_force(rows, step):
+    last = max((t for _, t, _, _ in rows), default=None)
+    if last is None:
+        return []
+    out = []
+    for h in range(last // step + 1):
+        t = h * step
+        n = cpu = 0
+        for m in {r[0] for r in rows}:
+            mine = [r for r in rows if r[0] == m and r[1] <= t]
+            ups = [r for r in mine if r[2] in (0, 1)]
+            if not ups:
+                continue
+            # REMOVE applies before ADD at equal time.
+            up = max(ups, key=lambda r: (r[1], r[2] == 0))[2] == 0
+            caps = [r for r in mine if r[3] is not None]
+            if up:
+                n += 1
+                if caps:
+                    cpu += max(caps, key=lambda r: (r[1], r[3]))[3]
+        out.append((h, n, cpu))
+    return out
+
+
+@SETTINGS
+@given(machine_rows)
+def test_capacity_timeline_equals_replay(spark, rows):
+    from tracelens.operators.machines import capacity_timeline
+
+    df = spark.createDataFrame(
+        [(t, m, e, "p", c, c) for m, t, e, c in rows],
+        "time_us long, machine_id long, event_type int, platform_id string, cpu double, memory double",
+    )
+    got = sorted((r["hour"], r["machines_up"], r["cpu_up"]) for r in capacity_timeline(df, step_us=1000).collect())
+    expected = _timeline_brute_force(rows, 1000)
+    assert [(h, n) for h, n, _ in got] == [(h, n) for h, n, _ in expected]
+    assert all(math.isclose(a, b, abs_tol=1e-12) for (_, _, a), (_, _, b) in zip(got, expected))
