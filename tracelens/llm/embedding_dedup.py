@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.components import connected_components
 from tracelens.llm.forest import Forest
+from tracelens.llm.sampling import bounded_sample
 from tracelens.session import settle
 
 
@@ -99,8 +100,8 @@ def _place(distinct: DataFrame, threshold: float, border: float, cells: int, sam
     length share one cell per length.
     """
     common = distinct.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    n = common["n"] if common else 1
-    sample = distinct.where(F.size("embedding") == n).orderBy(F.xxhash64("node"), "node").limit(cells * sample_per_cell)
+    n, total = (common["n"], common["count"]) if common else (1, 0)
+    sample = bounded_sample(distinct.where(F.size("embedding") == n), ["node"], cells * sample_per_cell, total)
     vectors = [row["embedding"] for row in sample.select("embedding").collect()]
     centres = fit_centres(_unit(np.array(vectors)), cells) if vectors else np.ones((1, n))
     between = np.sqrt(np.maximum(0.0, 2 - 2 * centres @ centres.T))

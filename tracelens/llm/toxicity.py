@@ -180,7 +180,7 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 12, least: int = 8
     for rows, label in examples:
         own = rows[:, :CHANNELS]
         counts = np.stack([(toxic[c, own[:, c]] - label, seen[c, own[:, c]] - 1) for c in range(CHANNELS)], axis=-1)
-        texts.append(np.where(own > 0, _evidence(counts[0], counts[1], rate), 0.0))
+        texts.append(np.where(own > 0, _evidence(counts[0], counts[1], rate), 0.0).astype(np.float32))
     filters, output, intercept = _fit_filters(texts, labels, epochs)
     table = _evidence(toxic, seen, rate).astype(np.float32)
     scores = np.array([np.maximum(_pooled(t, filters)[0], 0) @ output + intercept for t in texts])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.llm.sampling import bounded_sample
+
 FOLDS = 5
 
 
@@ -28,13 +30,12 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, target: str, max_row
         .agg(F.min("target").alias("target"), F.max("target").alias("most"))
         .where(F.col("target") == F.col("most"))
         .select("doc_id", "target")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    sample = bounded_sample(usable, ["doc_id"], max_rows, usable.count())
     # The sample has at most max_rows rows of two numbers, whatever the size of the tables.
     return (
         documents.select("doc_id", "text")
         .where(F.octet_length("text") <= max_bytes)
-        .join(F.broadcast(usable), "doc_id")
+        .join(F.broadcast(sample), "doc_id")
         .dropDuplicates(["doc_id"])
     )

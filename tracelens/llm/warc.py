@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.llm.sampling import bounded_sample
 from tracelens.session import settle
 
 SEPARATOR = "\r\n\r\n"
@@ -217,7 +218,7 @@ def capture_history(records: DataFrame, ranges: int | None = None, sample_rows:
     captures = settle(records.withColumn("url_key", url_key(F.col("url"))))
     count = captures.count()
     ranges = ranges or max(1, -(-count // 50_000), min(captures.sparkSession.sparkContext.defaultParallelism, count // 1000))
-    sample = captures.select(key).orderBy(F.xxhash64(*key), *key).limit(sample_rows).collect()
+    sample = bounded_sample(captures.select(key), key, sample_rows, count).collect()
     ordered = sorted(tuple(row) for row in sample)
     cuts = [ordered[len(ordered) * i // ranges] for i in range(1, ranges)] if ordered else []
     columns = captures.columns
