@@ -67,8 +67,11 @@ def test_heavy_jobs_rules(spark, mid_dir):
 def test_sampled_correlation_is_repeatable_and_exact_at_full_fraction(spark, mid_dir):
     usage = read_table(spark, mid_dir, "task_usage")
     a = approx.sampled_cpu_memory_correlation(usage, 0.3, seed=5).orderBy("pair").collect()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     b = approx.sampled_cpu_memory_correlation(usage, 0.3, seed=5).orderBy("pair").collect()
-    assert a == b
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert [(r["pair"], r["sampled_rows"]) for r in a] == [(r["pair"], r["sampled_rows"]) for r in b]
     full = {r["pair"]: r["corr"] for r in approx.sampled_cpu_memory_correlation(usage, 1.0).collect()}
     exact = duckdb_result(
         "SELECT corr(mean_cpu, assigned_mem) AS m, corr(max_cpu, max_mem) AS x FROM task_usage", mid_dir
@@ -184,7 +187,7 @@ def test_forecast_one_row_per_machine_with_held_out_error(spark, mid_dir):
     assert len(got) == usage.select("machine_id").distinct().count()
     assert (got["forecast_cpu"] >= 0).all()
     assert np.isfinite(got["holdout_rmse"].iloc[0])
-    assert got["holdout_rmse"].iloc[0] <= 1.5 * got["naive_rmse"].iloc[0]
+    assert got["holdout_rmse"].iloc[0] < got["naive_rmse"].iloc[0]
 
 
 def test_components_of_a_long_chain(spark):

@@ -17,7 +17,7 @@ EAGER = {
     "machine_load_profile_clusters", "task_usage_forecast",
 }
 # Jobs that read a checkpointed intermediate, which shows as an RDD scan.
-CHECKPOINTED = {"approx_distinct_tasks_per_user", "scheduling_delay_percentiles_by_class"}
+CHECKPOINTED = {"approx_distinct_tasks_per_user", "user_cpu_usage_share"}
 LAZY = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
     if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in EAGER
@@ -55,6 +55,20 @@ def test_columns_are_pruned_at_the_scan(spark, small_dir):
     assert usage and all("cpi" not in s and "sampled_cpu" not in s for s in usage), schemas
 
 
+def test_repeats_and_task_sums_share_one_shuffle(spark, small_dir):
+    plan = plan_text(jobs.job_resource_usage(spark, small_dir))
+    assert len(re.findall(r"hashpartitioning\(job_id#\d+L?, task_index#\d+, \d+\)", plan)) == 1
+    # Distinct counts expand sums per task and machine: in the tree they stand above the first shuffle and aggregate.
+    tree = plan.split("\n(1) ")[0]
+    assert tree.index("Expand") < tree.rindex("HashAggregate") < tree.rindex("Exchange")
+
+
+def test_only_constrained_jobs_are_cut_into_attempts(spark, small_dir):
+    plan = plan_text(jobs.distinct_machine_constraint_violations(spark, small_dir)).split("\n(1) ")[0]
+    # Read from the top of the tree, windows (attempts) stand above the semi-join.
+    assert 0 < plan.index("Window") < plan.index("LeftSemi")
+
+
 def test_interval_join_is_an_equi_join_on_machine_and_bucket(spark, small_dir):
     plan = plan_text(jobs.usage_event_interval_pairs(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in plan

@@ -20,18 +20,18 @@ points = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5000)), min_size=0
 
 
 @SETTINGS
-@given(intervals, points, st.integers(1, 400), st.integers(1, 5))
-def test_interval_join_equals_brute_force(spark, ivs, pts, bucket, max_buckets):
+@given(intervals, points, st.integers(1, 400))
+def test_interval_join_equals_brute_force(spark, ivs, pts, bucket):
     iv_rows = [(k, s, s + d) for k, s, d in ivs]
     left = spark.createDataFrame(iv_rows, "k long, s long, e long")
     right = spark.createDataFrame(pts, "k long, t long")
     got = sorted(
-        tuple(r) for r in interval_join(left, right, ["k"], "s", "e", "t", bucket_us=bucket, max_buckets=max_buckets)
+        tuple(r) for r in interval_join(left, right, ["k"], "s", "e", "t", bucket_us=bucket)
         .select("k", "s", "e", "t").collect()
     )
     expected = sorted((k, s, e, t) for k, s, e in iv_rows for k2, t in pts if k == k2 and s < t < e)
     assert got == expected
-    left = interval_join(left, right, ["k"], "s", "e", "t", bucket_us=bucket, max_buckets=max_buckets, how="left")
+    left = interval_join(left, right, ["k"], "s", "e", "t", bucket_us=bucket, how="left")
     matched = sorted(tuple(r) for r in left.where("t IS NOT NULL").select("k", "s", "e", "t").collect())
     assert matched == expected
     assert {tuple(r) for r in left.select("k", "s", "e").collect()} == set(iv_rows)

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duckdb_result, result_sql
@@ -117,10 +118,38 @@ def test_machine_state_view_of_one_fold(spark, odd_dir):
     assert_same_rows(view, duckdb_result(result_sql("machine_state_upsert"), odd_dir))
 
 
-def test_plain_reader_skips_unparsable_lines(spark, odd_dir):
+def test_plain_reader_and_compaction_stop_at_an_unparsable_line(spark, odd_dir):
     from tracelens.sources.text import read_machine_events
 
     folder = tempfile.mkdtemp(prefix="shards-")
-    _write_shards(folder, "machine_events", odd_dir, bad_lines=BAD_MACHINE_LINES)
-    got = read_machine_events(spark, folder)
-    assert_same_rows(got, duckdb_result("SELECT * FROM machine_events", odd_dir))
+    _write_shards(folder, "machine_events", odd_dir)
+    assert_same_rows(read_machine_events(spark, folder), duckdb_result("SELECT * FROM machine_events", odd_dir))
+    for bad in BAD_MACHINE_LINES:
+        folder = tempfile.mkdtemp(prefix="shards-")
+        _write_shards(folder, "machine_events", odd_dir, bad_lines=[bad])
+        with pytest.raises(Exception, match="unparsable line in machine_events"):
+            read_machine_events(spark, folder).collect()
+        with pytest.raises(Exception, match="unparsable line in machine_events"):
+            compact_shards(spark, "machine_events", folder, tempfile.mkdtemp(prefix="compact-") + "/table")
+
+
+def test_white_space_of_any_kind_is_stripped(spark):
+    from tracelens.functions.text import strip
+
+    df = spark.createDataFrame([("\t IDLE\r\n",), ("a\tb\u00a0",), (None,), (" \t",)], "s string").select(strip(F.col("s")).alias("s"))
+    assert [r["s"] for r in df.collect()] == ["IDLE", "a\tb", None, ""]
+
+
+def test_half_written_version_is_ignored(spark, odd_dir):
+    from tracelens.sources.versioned import latest_version
+
+    root = tempfile.mkdtemp(prefix="state-")
+    events = read_table(spark, odd_dir, "machine_events")
+    upsert_machine_state(spark, events, root)
+    # A write that stopped before its commit leaves files but no marker.
+    events.limit(2).write.parquet(f"{root}/version=1")
+    os.remove(f"{root}/version=1/_SUCCESS")
+    assert latest_version(spark, root) == 0
+    assert latest_version(spark, root, before=2) == 0
+    state = upsert_machine_state(spark, events.limit(0), root)
+    assert_same_rows(state, duckdb_result(result_sql("machine_state_upsert"), odd_dir))

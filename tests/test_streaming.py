@@ -7,6 +7,8 @@ the table's own (roughly time) order, so late rows stay as late as they are.
 import os
 import tempfile
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,10 +24,17 @@ def _shards(table_dir, name, parts, first=None):
     folder = tempfile.mkdtemp(prefix=f"{name}-shards-")
     size = -(-table.num_rows // parts)
     for i in range(parts if first is None else first):
-        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
+        _add_shard(folder, table, size, i)
     return folder, table, size
 
 
+def _add_shard(folder, table, size, i):
+    """Write shard ``i``; shards arrive in the order of their modification times, a second apart."""
+    path = os.path.join(folder, f"part-{i:05d}.parquet")
+    pq.write_table(table.slice(i * size, size), path)
+    os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+
+
 def _dirs():
     work = tempfile.mkdtemp(prefix="stream-")
     return f"{work}/out", f"{work}/checkpoint"
@@ -38,7 +47,7 @@ def test_eviction_rate_survives_a_restart(spark, odd_dir):
     partial = sj.task_eviction_rate_result(spark, out).toPandas()
     # The rest of the shards arrive after a stop; the query resumes from its checkpoint.
     for i in (2, 3):
-        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
+        _add_shard(folder, table, size, i)
     run_to_end(sj.start_task_eviction_rate(spark, folder, out, ckpt, max_files_per_trigger=1))
     result = sj.task_eviction_rate_result(spark, out)
     assert_same_rows(result, duckdb_result(result_sql("stream_task_eviction_rate_by_class"), odd_dir))
@@ -71,27 +80,61 @@ def test_machine_downtime_counts_rows_beyond_the_allowance(spark, odd_dir):
     assert emitted.count() <= duckdb_result(result_sql("stream_machine_downtime"), odd_dir).shape[0] + too_late
 
 
-@pytest.mark.parametrize(
-    "start,batch,table,keys,sql",
-    [
-        (sj.start_machine_load_5min, sj.machine_load_5min_batch, "task_usage", ["machine_id", "slot"], "stream_machine_load_5min"),
-        (sj.start_eviction_bursts, sj.eviction_bursts_batch, "task_events", ["machine_id", "slot"], "stream_eviction_bursts"),
-        (sj.start_user_submit_sessions, sj.user_submit_sessions_batch, "job_events", ["user_name", "session_start_us"], "stream_user_submit_sessions"),
-    ],
-)
-def test_windowed_streams_equal_batch(spark, mid_dir, start, batch, table, keys, sql):
-    from tracelens.sources.tables import read_table
-
+def test_a_row_exactly_24_hours_late_is_used(spark):
+    day = 24 * 3_600_000_000
+    schema = "time_us long, machine_id long, event_type int, platform_id string, cpu double, memory double"
+    add, remove = 0, 1
+    for late, intervals, dropped in ((day, 1, 0), (day + 1, 0, 1)):
+        folder = tempfile.mkdtemp(prefix="late-")
+        # Made-up events: machine 1 comes back at 2 days; its removal arrives after a much later row.
+        shards = [[(2 * day, 1, add), (2 * day + day, 2, add)], [(3 * day - late, 1, remove)] if late > day else [(2 * day, 3, remove), (2 * day + 5, 3, add)]]
+        for i, rows in enumerate(shards):
+            part = spark.createDataFrame([(*r, "p", 0.5, 0.5) for r in rows], schema).toPandas()
+            path = os.path.join(folder, f"part-{i}.parquet")
+            part.astype({"event_type": "int32"}).to_parquet(path)
+            os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+        root, ckpt = _dirs()
+        run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
+        sj.drain_machine_downtime(spark, root)
+        assert sj.machine_downtime_result(spark, root).count() == intervals
+        assert sj.machine_downtime_too_late(spark, root).first()["too_late"] == dropped
+
+
+WINDOWED = [
+    (sj.start_machine_load_5min, "task_usage", ["machine_id", "slot"], "stream_machine_load_5min", lambda r: (r["slot"] + 1) * 300_000_000),
+    (sj.start_user_submit_sessions, "job_events", ["user_name", "session_start_us"], "stream_user_submit_sessions", lambda r: r["session_end_us"] + sj.SESSION_GAP_US + 1),
+]
+
+
+@pytest.mark.parametrize("start,table,keys,sql,end", WINDOWED)
+def test_streams_emit_every_window_that_has_ended(spark, mid_dir, start, table, keys, sql, end):
     folder, _, _ = _shards(mid_dir, table, 3)
     out, ckpt = _dirs()
-    run_to_end(start(spark, folder, out, ckpt, max_files_per_trigger=1))
-    emitted = sj.read_all_versions_inferred(spark, out)
-    got = sj.drain_windows(spark, out, batch(read_table(spark, mid_dir, table)), keys)
+    query = start(spark, folder, out, ckpt, max_files_per_trigger=1)
+    run_to_end(query)
+    mark = sj.final_watermark_us(query)
     expected = duckdb_result(result_sql(sql), mid_dir)
-    assert_same_rows(got.select(*expected.columns), expected)
-    if emitted is not None and table == "task_usage":
-        # Most slots are final, and emitted, before the replay ends.
-        assert emitted.count() > 0
+    ended = expected[end(expected) <= mark]
+    assert len(ended) > 0.5 * len(expected)
+    assert_same_rows(sj.read_all_versions_inferred(spark, out).select(*expected.columns), ended)
+
+
+def test_eviction_bursts(spark, mid_dir):
+    """Made-up evictions on top of a real task event's columns: one burst of three tasks, one pair, one repeat."""
+    row = pq.read_table(os.path.join(mid_dir, "task_events.parquet")).slice(0, 1).to_pandas()
+    minute = 60_000_000
+    events = [(1, 10 * minute, 0), (1, 11 * minute, 1), (1, 12 * minute, 2), (2, 10 * minute, 0), (2, 11 * minute, 1), (2, 11 * minute, 1), (1, 16 * minute, 0)]
+    rows = [row.assign(machine_id=m, time_us=t, task_index=i, event_type=2, job_id=7) for m, t, i in events]
+    last = row.assign(machine_id=3, time_us=24 * 60 * minute, event_type=2)
+    schema = pq.read_schema(os.path.join(mid_dir, "task_events.parquet"))
+    table = pa.Table.from_pandas(pd.concat([*rows, last, last.assign(task_index=9)]), schema=schema, preserve_index=False)
+    folder = tempfile.mkdtemp(prefix="bursts-")
+    _add_shard(folder, table, len(rows) + 1, 0)
+    _add_shard(folder, table, len(rows) + 1, 1)
+    out, ckpt = _dirs()
+    run_to_end(sj.start_eviction_bursts(spark, folder, out, ckpt, max_files_per_trigger=1))
+    got = sj.read_all_versions_inferred(spark, out).collect()
+    assert [(r["machine_id"], r["slot"], r["evictions"], r["tasks"]) for r in got] == [(1, 2, 3, 3)]
 
 
 def test_ingest_stream_equals_batch_ingest(spark, odd_dir):
@@ -106,7 +149,7 @@ def test_ingest_stream_equals_batch_ingest(spark, odd_dir):
 def test_job_state_upsert_equals_batch_state(spark, odd_dir):
     folder, _, _ = _shards(odd_dir, "job_events", 4)
     root, ckpt = _dirs()
-    run_to_end(sj.start_job_state_upsert(spark, folder, root, ckpt, max_files_per_trigger=1))
+    run_to_end(sj.start_job_state_upsert(spark, folder, root, ckpt, merge_every=2, max_files_per_trigger=1))
     assert_same_rows(sj.job_state_result(spark, root), duckdb_result(result_sql("stream_job_state_upsert"), odd_dir))
 
 
@@ -134,7 +177,7 @@ def test_machine_downtime_resumes_after_a_stop(spark, mid_dir):
     run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
     # The rest arrives after a stop; the query resumes from its checkpoint and state.
     for i in range(3, 6):
-        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
+        _add_shard(folder, table, size, i)
     run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
     sj.drain_machine_downtime(spark, root)
     assert_same_rows(sj.machine_downtime_result(spark, root), duckdb_result(result_sql("stream_machine_downtime"), mid_dir))

@@ -4,10 +4,9 @@ Spark has no range join; an equi-join on the machine alone would test every
 event of a machine against every measurement window of that machine. Here
 each interval is cut into fixed time buckets and each point falls in exactly
 one bucket, so the equi-join runs on (key, bucket) and only nearby candidates
-meet. Intervals longer than ``max_buckets`` buckets (rare; measurement
-periods are at most a few minutes) are not cut: they carry the bucket -1, and
-every point also carries a copy with bucket -1, so long intervals meet every
-point of their key. No match is ever dropped, and each side is read once.
+meet. Only buckets in the time range of the points are made, so an interval of
+any length costs at most the buckets between the first and the last point. No
+match is ever dropped, and hot keys spread over their buckets.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.schemas import TIME_AFTER_TRACE
+
 DEFAULT_BUCKET_US = 300_000_000
 
 
@@ -28,7 +29,6 @@ def interval_join(
     end: str,
     at: str,
     bucket_us: int = DEFAULT_BUCKET_US,
-    max_buckets: int = 64,
     how: str = "inner",
 ) -> DataFrame:
     """Join of intervals and points on equal ``keys`` and ``start < at < end``.
@@ -44,19 +44,19 @@ def interval_join(
     """
     keys = list(keys)
     b = F.lit(bucket_us)
+    # No interval ends after the largest long, so a point there matches nothing.
+    pts = points.where(F.col(at) < F.lit(TIME_AFTER_TRACE))
     first = F.floor(F.col(start) / b)
     last = F.floor((F.col(end) - 1) / b)
-    long_bucket = F.lit(-1).cast("long")
-    buckets = (
-        F.when(F.col(end) <= F.col(start), F.array(long_bucket))
-        .when(last - first < max_buckets, F.sequence(first, last))
-        .otherwise(F.array(long_bucket))
-    )
+    earliest, latest = pts.agg(F.min(at)).scalar(), pts.agg(F.max(at)).scalar()
+    low, high = F.greatest(first, F.col("__low")), F.least(last, F.col("__high"))
+    meets = (F.col(end) > F.col(start)) & F.col("__low").isNotNull() & (low <= high)
     iv = intervals if how == "left" else intervals.where(F.col(end) > F.col(start))
-    iv = iv.withColumn("__bucket", F.explode(buckets)).alias("__i")
-    pts = points.where(F.col(at).isNotNull()).withColumn(
-        "__bucket", F.explode(F.array(F.floor(F.col(at) / b), long_bucket))
-    ).alias("__p")
+    iv = iv.withColumn("__low", F.floor(earliest / b)).withColumn("__high", F.floor(latest / b))
+    if how != "left":
+        iv = iv.where(meets)
+    iv = iv.withColumn("__bucket", F.explode(F.when(meets, F.sequence(low, high)).otherwise(F.array(first)))).alias("__i")
+    pts = pts.withColumn("__bucket", F.floor(F.col(at) / b)).alias("__p")
     cond = F.col("__i.__bucket") == F.col("__p.__bucket")
     for k in keys:
         cond = cond & (F.col(f"__i.{k}") == F.col(f"__p.{k}"))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.joins import join_keys
-from tracelens.session import settle
 
 
 def _col(c: str | Column) -> Column:
@@ -137,68 +136,57 @@ def _log_bucket(v: Column, steps_per_octave: int) -> Column:
     return F.when(v < 0, -mag).otherwise(mag)
 
 
-def exact_percentiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    quantiles: Sequence[float],
-    steps_per_octave: int = 64,
-) -> DataFrame:
+def _narrow(values: DataFrame, wanted: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """For each wanted rank ``k`` within ``keys``, the ``part`` that holds it and the rank within that part."""
+    counts = values.groupBy(*keys, part).agg(F.sum("c").alias("c"))
+    below = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumn("upto", F.sum("c").over(below))
+    return (
+        join_keys(wanted, counts, keys)
+        .where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("c") < F.col("k")))
+        .withColumn("k", F.col("k") - (F.col("upto") - F.col("c")))
+        .drop("c", "upto")
+    )
+
+
+def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str, quantiles: Sequence[float], steps_per_octave: int = 64) -> DataFrame:
     """Exact nearest-rank percentiles of a long column per group, and the exact mean.
 
     The q-percentile of a group of n values is its k-th smallest value with
     k = ceil(q * n): the smallest v such that at least q * n values are <= v.
 
-    The input is shuffled once, as partial counts per (group, value), and
-    that compact table is checkpointed (an eager step) because two branches
-    read it. Two
-    levels then keep the ordered scan small even for a group that holds a
-    large share of the rows: counts per order-preserving logarithmic bucket
-    locate the bucket holding each wanted rank, and only the values of those
-    few buckets are scanned in order.
+    Values are first counted, map-side, per (group, value). Counts per
+    logarithmic bucket then locate the bucket of each wanted rank, counts per
+    finer bucket the part of it, and only the values of those parts are put in
+    order. So no task orders a whole group, even one with most of the rows.
 
     Columns: the group columns, ``n``, ``mean`` and one column ``p{i}`` per
     quantile, in the order given.
     """
     g = list(group_cols)
-    per_value = (
+    v = F.col("v")
+    values = (
         df.select(*g, F.col(value_col).cast("long").alias("v"))
-        .where(F.col("v").isNotNull())
+        .where(v.isNotNull())
         .groupBy(*g, "v")
         .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("bucket", _log_bucket(F.col("v"), steps_per_octave))
+        .withColumn("bucket", _log_bucket(v, steps_per_octave))
+        .withColumn("part", _log_bucket(v, 1024 * steps_per_octave))
     )
-    # Read by two branches below: compute it once.
-    per_value = settle(per_value)
-    per_bucket = per_value.groupBy(*g, "bucket").agg(
-        F.sum("c").alias("c"), F.sum(F.col("v").cast("decimal(38,0)") * F.col("c")).alias("s")
-    )
-    wb = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*g)
-    per_bucket = (
-        per_bucket.withColumn("cum", F.sum("c").over(wb))
-        .withColumn("n", F.sum("c").over(whole))
-        .withColumn("total", F.sum("s").over(whole))
+    sizes = values.groupBy(*g).agg(
+        F.sum("c").alias("n"), (F.sum(v.cast("decimal(38,0)") * F.col("c")) / F.sum("c")).cast("double").alias("mean")
     )
     qs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(quantiles)])
-    wanted = per_bucket.select(*g, "bucket", "c", "cum", "n", F.inline(qs)).withColumn(
-        "k", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1)).cast("long")
-    )
-    # The bucket holding rank k is the one whose cumulative count first reaches
-    # k; there are at most (groups x quantiles) such rows.
-    located = wanted.where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("c") < F.col("k"))).select(
-        *g, "qi", "bucket", (F.col("k") - (F.col("cum") - F.col("c"))).alias("k_in")
+    ranks = sizes.select(*g, "n", F.inline(qs)).select(
+        *g, "qi", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1)).cast("long").alias("k")
     )
-    in_buckets = join_keys(per_value, located.select(*g, "bucket").distinct(), g + ["bucket"], "left_semi")
-    wv = Window.partitionBy(*g, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_buckets = in_buckets.withColumn("cum", F.sum("c").over(wv))
+    located = _narrow(values, ranks, g, "bucket")
+    inside = join_keys(values, located.select(*g, "bucket").distinct(), [*g, "bucket"], "left_semi")
+    located = _narrow(inside, located, [*g, "bucket"], "part")
+    inside = join_keys(inside, located.select(*g, "bucket", "part").distinct(), [*g, "bucket", "part"], "left_semi")
     picked = (
-        join_keys(located, in_buckets.select(*g, "bucket", "v", "c", "cum"), g + ["bucket"])
-        .where((F.col("cum") >= F.col("k_in")) & (F.col("cum") - F.col("c") < F.col("k_in")))
+        _narrow(inside, located, [*g, "bucket", "part"], "v")
         .groupBy(*g)
-        .agg(*[F.max(F.when(F.col("qi") == i, F.col("v"))).alias(f"p{i}") for i in range(len(quantiles))])
-    )
-    sizes = per_bucket.groupBy(*g).agg(
-        F.max("n").alias("n"), (F.max("total") / F.max("n")).cast("double").alias("mean")
+        .agg(*[F.max(F.when(F.col("qi") == i, v)).alias(f"p{i}") for i in range(len(quantiles))])
     )
     return join_keys(sizes, picked, g, "left") if g else sizes.crossJoin(picked)

@@ -18,15 +18,16 @@ TASK_KEY = ("job_id", "task_index")
 
 
 def approx_distinct_tasks_per_user(
-    task_events: DataFrame, rsd: float = 0.015, exact_below: int = 100, margin: float = 2.0
+    task_events: DataFrame, rsd: float = 0.015, exact_below: int = 100, margin: float = 1.2
 ) -> DataFrame:
     """Estimated distinct tasks and jobs per user (NULL user is a group).
 
     HyperLogLog++ with relative standard deviation ``rsd`` gives the
     estimates (the default keeps a 5% error beyond four standard deviations).
     A task is sketched by a 64-bit hash of its key, far cheaper than hashing a
-    struct. Users whose estimate is below ``margin * exact_below`` are counted
-    exactly in a second, small pass, so small counts are never off.
+    struct. A count whose estimate is below ``margin * exact_below`` is taken
+    exactly in a second, small pass, so small counts are never off: tasks only
+    for users with few tasks, jobs only for users with few jobs.
     """
     has_task = F.col("job_id").isNotNull() & F.col("task_index").isNotNull()
     task = F.when(has_task, F.struct(*TASK_KEY))
@@ -38,13 +39,15 @@ def approx_distinct_tasks_per_user(
     # One row per user, read twice below.
     est = settle(est)
     limit = exact_below * margin
-    small = est.where((F.col("approx_tasks") < limit) | (F.col("approx_jobs") < limit)).select("user_name")
-    exact = (
-        join_keys(task_events, small, ["user_name"], "left_semi")
-        .groupBy("user_name")
-        .agg(F.count_distinct(task).alias("exact_tasks"), F.count_distinct("job_id").alias("exact_jobs"))
-    )
-    both = join_keys(est, exact, ["user_name"], "left")
+
+    def exact(estimate: str, counted: F.Column, name: str) -> DataFrame:
+        small = est.where(F.col(estimate) < limit).select("user_name")
+        rows = task_events.select("user_name", counted.alias("counted")).where(F.col("counted").isNotNull())
+        return join_keys(rows, small, ["user_name"], "left_semi").distinct().groupBy("user_name").agg(F.count(F.lit(1)).alias(name))
+
+    both = join_keys(est, exact("approx_tasks", task, "exact_tasks"), ["user_name"], "left")
+    both = join_keys(both, exact("approx_jobs", F.col("job_id"), "exact_jobs"), ["user_name"], "left")
+
     def pick(exact: str, estimate: str) -> F.Column:
         return F.when(F.col(exact) < limit, F.col(exact)).otherwise(F.col(estimate)).cast("double").alias(estimate)
 
@@ -88,10 +91,14 @@ def heavy_jobs_by_usage_rows(task_usage: DataFrame, report_share: float = 0.0075
 def sampled_cpu_memory_correlation(task_usage: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """CPU-memory Pearson coefficients over a repeatable Bernoulli sample of usage rows.
 
-    Every row is kept independently with probability ``fraction``; the same
-    seed over the same input (and the same file splits) keeps the same rows.
+    Every row is kept with probability ``fraction``, decided by a hash of the
+    seed, the row's file and its place in it, so repeated rows are sampled
+    independently and the same seed keeps the same rows however the files are
+    split.
     """
-    sample = task_usage.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = task_usage.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "__file", "__row"), F.lit(1 << 40))
+    sample = place.where(draw < F.lit(int(fraction * (1 << 40))))
     agg = sample.agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         pearson(F.col("mean_cpu"), F.col("assigned_mem")).alias("mean"),

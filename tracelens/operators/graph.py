@@ -1,17 +1,19 @@
 """Jobs linked through the machines they share.
 
 The job-machine graph is bipartite: a job is linked to every machine it has
-usage on. Connected components come from min-label propagation over that
-graph, one join and one aggregate per step; each step's labels are
-checkpointed to the shared checkpoint folder so the lineage stays short and
-a lost executor recomputes one step, not all of them.
+usage on. Both analyses run until nothing is left to find; each step is
+checkpointed to the shared checkpoint folder, so the lineage stays short and a
+lost executor recomputes one step, not all of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.functions.components import connected_components
 from tracelens.functions.intervals import interval_join
 from tracelens.schemas import MACHINE_REMOVE, TIME_AFTER_TRACE
 from tracelens.session import settle as _settle
@@ -24,41 +26,20 @@ def job_machine_edges(task_usage: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def colocation_components(task_usage: DataFrame, max_steps: int = 1000) -> DataFrame:
+def colocation_components(task_usage: DataFrame) -> DataFrame:
     """Per job: its component (smallest job id in it) and the component's size.
 
-    Labels start as the job's own id. Each step a machine takes the smallest
-    label of its jobs, a job the smallest label of its machines, and then the
-    label of its label (pointer jumping, which shortens long chains
-    geometrically), until no label changes. Machines shared by many jobs are
-    aggregated map-side, so a hot machine costs one partial minimum per
-    partition.
+    Every job is linked to the smallest job on each of its machines, which
+    connects the same jobs as linking all pairs.
     """
     edges = _settle(job_machine_edges(task_usage))
-    labels = _settle(edges.select("job_id").distinct().withColumn("label", F.col("job_id")))
-    for _ in range(max_steps):
-        machine = edges.join(labels, "job_id").groupBy("machine_id").agg(F.min("label").alias("label"))
-        via = edges.join(machine, "machine_id").groupBy("job_id").agg(F.min("label").alias("via"))
-        step = labels.join(via, "job_id", "left").select(
-            "job_id",
-            "label",
-            F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("new"),
-        )
-        # Every label is a job id of the same component, so its own label is too.
-        hop = labels.select(F.col("job_id").alias("new"), F.col("label").alias("jumped"))
-        step = step.join(hop, "new", "left").select(
-            "job_id", "label", F.least(F.col("new"), F.coalesce(F.col("jumped"), F.col("new"))).alias("new")
-        )
-        step = _settle(step)
-        changed = step.where(F.col("new") < F.col("label")).limit(1).count()
-        labels = step.select("job_id", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_jobs"))
-    return labels.join(sizes, "label").select("job_id", F.col("label").alias("component"), "component_jobs")
+    first = edges.groupBy("machine_id").agg(F.min("job_id").alias("first_job"))
+    labels = connected_components(edges.join(first, "machine_id"), "job_id", "first_job")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_jobs"))
+    return labels.join(sizes, "component").select(F.col("node").alias("job_id"), "component", "component_jobs")
 
 
-def failure_propagation(machine_events: DataFrame, task_usage: DataFrame, max_steps: int = 1000) -> DataFrame:
+def failure_propagation(machine_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """Jobs touched by machine removals, directly or through shared machines.
 
     A job is touched directly (``hops`` = 1) when one of its usage periods on a
@@ -77,16 +58,19 @@ def failure_propagation(machine_events: DataFrame, task_usage: DataFrame, max_st
         .agg(F.count_distinct("machine_id", "removed_us").alias("removals"))
     )
     edges = _settle(job_machine_edges(task_usage))
-    reached = _settle(direct.select("job_id", F.lit(1).alias("hops")))
-    frontier = reached
-    for step in range(2, max_steps + 2):
+    frontier = _settle(direct.select("job_id", F.lit(1).alias("hops")))
+    levels, before, hops = [frontier], frontier.limit(0), 1
+    while not frontier.isEmpty():
+        hops += 1
         machines = edges.join(frontier, "job_id").select("machine_id").distinct()
-        nxt = edges.join(machines, "machine_id").select("job_id").distinct().join(reached, "job_id", "left_anti")
-        nxt = _settle(nxt.select("job_id", F.lit(step).alias("hops")))
-        if nxt.limit(1).count() == 0:
-            break
-        reached = _settle(reached.unionByName(nxt))
-        frontier = nxt
+        near = edges.join(machines, "machine_id").select("job_id").distinct()
+        # Neighbours of a level are in it, in the one before it or new.
+        new = near.join(frontier, "job_id", "left_anti").join(before, "job_id", "left_anti")
+        before, frontier = frontier, _settle(new.select("job_id", F.lit(hops).alias("hops")))
+        levels.append(frontier)
+        if len(levels) > 50:
+            levels = [_settle(reduce(DataFrame.unionByName, levels))]
+    reached = reduce(DataFrame.unionByName, levels)
     return reached.join(direct, "job_id", "left").select(
         "job_id", "hops", F.coalesce(F.col("removals"), F.lit(0)).cast("long").alias("removals")
     )

@@ -278,9 +278,8 @@ def distinct_machine_violations(task_events: DataFrame, bucket_us: int = US_PER_
         F.max("time_us").alias("horizon_us")
     )
     att = (
-        task_attempts(task_events)
+        task_attempts(task_events.join(constrained, "job_id", "left_semi"))
         .where(F.col("machine_id").isNotNull())
-        .join(constrained, "job_id", "left_semi")
         .crossJoin(F.broadcast(horizon))
         .select(
             "job_id", "machine_id", "task_index",

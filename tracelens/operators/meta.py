@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.stats import density_histogram
+from tracelens.functions.text import strip
 
 
 def cpu_count_density(machine_meta: DataFrame, bins: int = 100) -> DataFrame:
@@ -23,7 +24,7 @@ def latest_machine_record(machine_meta: DataFrame) -> DataFrame:
     return (
         machine_meta.where(F.col("cpu_count").isNotNull())
         .groupBy("machine_id")
-        .agg(F.max(F.struct("time_s", "cpu_count", "memory_size", F.trim("failure_domain_1").alias("fd"))).alias("r"))
+        .agg(F.max(F.struct("time_s", "cpu_count", "memory_size", strip(F.col("failure_domain_1")).alias("fd"))).alias("r"))
         .select(
             "machine_id",
             F.col("r.cpu_count").alias("cpu_count"),

@@ -232,7 +232,6 @@ def task_event_mix_by_class(task_events: DataFrame) -> DataFrame:
     )
 
 
-JOB_SIZE_EDGES = (1, 2, 11, 101, 1001)
 
 
 def eviction_share_by_job_size(task_events: DataFrame) -> DataFrame:

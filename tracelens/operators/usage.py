@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracelens.functions.stats import pearson, pearson_zero_filled
 from tracelens.operators.quality import collapse_repeats_by
 from tracelens.schemas import TIME_AFTER_TRACE, US_PER_5_MIN, US_PER_DAY, US_PER_HOUR, US_PER_SECOND
+from tracelens.session import settle
 
 TASK_KEY = ("job_id", "task_index")
 
@@ -122,8 +123,8 @@ def user_cpu_usage_share(task_usage: DataFrame, task_events: DataFrame) -> DataF
         .groupBy("user_name")
         .agg(F.count(F.lit(1)).alias("tasks"), F.sum("core_seconds").alias("core_seconds"))
     )
-    # The total comes from the per-user table (one row per user), not from
-    # another pass over usage.
+    # One row per user, read twice: for the shares and for their total.
+    per_user = settle(per_user)
     total = per_user.agg(F.sum("core_seconds").alias("total"))
     return per_user.crossJoin(F.broadcast(total)).select(
         "user_name",
@@ -135,15 +136,28 @@ def user_cpu_usage_share(task_usage: DataFrame, task_events: DataFrame) -> DataF
 
 def job_resource_usage(task_usage: DataFrame) -> DataFrame:
     """Per job: usage rows, tasks, machines, CPU core-seconds, memory-seconds and peak CPU."""
-    u = task_usage.distinct()
+    used = ["start_us", "end_us", "mean_cpu", "assigned_mem", "max_cpu"]
     ok = F.col("start_us") < F.col("end_us")
-    return u.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("usage_rows"),
+    # Repeats and sums per task and machine share one shuffle on the task; the
+    # distinct counts then run over that much smaller table.
+    per_task = (
+        collapse_repeats_by(task_usage, *TASK_KEY)
+        .select(*TASK_KEY, "machine_id", *used)
+        .groupBy(*TASK_KEY, "machine_id")
+        .agg(
+            F.count(F.lit(1)).alias("usage_rows"),
+            F.sum(F.when(ok, core_seconds())).alias("cpu_core_seconds"),
+            F.sum(F.when(ok, F.col("assigned_mem") * seconds())).alias("mem_seconds"),
+            F.max("max_cpu").alias("peak_max_cpu"),
+        )
+    )
+    return per_task.groupBy("job_id").agg(
+        F.sum("usage_rows").alias("usage_rows"),
         F.count_distinct("task_index").alias("tasks"),
         F.count_distinct("machine_id").alias("machines"),
-        F.sum(F.when(ok, core_seconds())).alias("cpu_core_seconds"),
-        F.sum(F.when(ok, F.col("assigned_mem") * seconds())).alias("mem_seconds"),
-        F.max("max_cpu").alias("peak_max_cpu"),
+        F.sum("cpu_core_seconds").alias("cpu_core_seconds"),
+        F.sum("mem_seconds").alias("mem_seconds"),
+        F.max("peak_max_cpu").alias("peak_max_cpu"),
     )
 
 
@@ -318,8 +332,11 @@ def usage_gaps_per_task(task_usage: DataFrame) -> DataFrame:
 
 
 def request_slack_by_class(request_usage: DataFrame, task_events: DataFrame) -> DataFrame:
-    """Per class: tasks, mean unused CPU and memory request, tasks using more CPU than requested."""
-    tagged = request_usage.join(
+    """Per class: tasks, mean unused CPU and memory request, tasks using more CPU than requested.
+
+    Only tasks with all four means take part.
+    """
+    tagged = request_usage.dropna(subset=["avg_cpu_request", "avg_ram_request", "avg_mean_cpu", "avg_assigned_mem"]).join(
         task_first_attributes(task_events).select(*TASK_KEY, "scheduling_class"), list(TASK_KEY), "left"
     )
     return tagged.groupBy("scheduling_class").agg(

@@ -1,10 +1,12 @@
 """One job per analysis: ``job(spark, tables_dir) -> DataFrame``.
 
 Each job reads the stored trace tables it needs from ``tables_dir`` (see
-``tracelens.sources.tables``) and returns the analysis result as a lazy
-DataFrame; nothing is computed until the caller acts on it. Jobs that must
-persist state (ingestion, compaction, upserts, streams) write under the
-session's shared checkpoint folder and return the table they wrote.
+``tracelens.sources.tables``) and returns the analysis result as a DataFrame.
+Most are lazy. User shares, approximate distinct counts, graphs and models run
+Spark jobs while they are built, for intermediate results that are read more
+than once. Jobs that persist state (ingestion, compaction, upserts, streams)
+write under the session's shared checkpoint folder and return the table they
+wrote.
 """
 
 from __future__ import annotations

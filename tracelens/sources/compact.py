@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens import schemas
-from tracelens.sources.text import read_raw_shards
+from tracelens.sources.text import read_typed_shards
 
 
 def read_shards(spark: SparkSession, table: str, paths: str | Sequence[str], fmt: str = "csv") -> DataFrame:
-    """All shards of ``table`` with the declared columns; ``fmt`` is ``csv`` or ``parquet``."""
-    names = [f.name for f in schemas.TABLES[table].fields]
+    """All shards of ``table`` with the declared columns; ``fmt`` is ``csv`` or ``parquet``.
+
+    An unparsable text line stops the job.
+    """
     if fmt == "csv":
-        return read_raw_shards(spark, table, paths).select(*names)
+        return read_typed_shards(spark, table, paths)
     return spark.read.schema(schemas.TABLES[table]).parquet(*([paths] if isinstance(paths, str) else list(paths)))
 
 

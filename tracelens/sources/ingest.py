@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tracelens import schemas
+from tracelens.functions.text import strip
 from tracelens.sources.text import CORRUPT, read_raw_shards
 from tracelens.sources.validate import rejection_reason
 
@@ -36,7 +37,7 @@ def tag_rows(df: DataFrame, table: str) -> DataFrame:
     cols = [F.col(f.name) for f in schemas.TABLES[table].fields]
     if table == "machine_meta":
         cols = [
-            F.upper(F.trim(F.col("status"))).alias("status") if f.name == "status" else F.col(f.name)
+            F.upper(strip(F.col("status"))).alias("status") if f.name == "status" else F.col(f.name)
             for f in schemas.TABLES[table].fields
         ]
     raw = [F.col(CORRUPT)] if CORRUPT in df.columns else [F.lit(None).cast("string").alias(CORRUPT)]

@@ -58,13 +58,18 @@ def read_raw_shards(
 
 
 def read_typed_shards(spark: SparkSession, name: str, paths: str | Sequence[str]) -> DataFrame:
-    """The declared columns of every parsable line of table ``name``.
+    """The declared columns of every line of table ``name``.
 
-    Lines that do not parse are skipped here; ``tracelens.sources.ingest``
-    keeps them, with a reason, in its quarantine.
+    A line that does not parse stops the job and is named in the error, so no
+    row is lost unseen. ``tracelens.sources.ingest`` loads shards with such
+    lines and keeps them, with a reason, in its quarantine.
     """
     names = [f.name for f in schemas.TABLES[name].fields]
-    return read_raw_shards(spark, name, paths).where(F.col(CORRUPT).isNull()).select(*names)
+    # Spark reads the raw line only together with a declared column.
+    first = F.coalesce(F.col(names[0]).cast("string"), F.lit("unreadable"))
+    problem = F.concat(F.lit(f"unparsable line in {name}, {names[0]} "), first, F.lit(": "), F.col(CORRUPT))
+    parsed = F.col(CORRUPT).isNull() | F.raise_error(problem).cast("boolean")
+    return read_raw_shards(spark, name, paths).where(parsed).select(*names)
 
 
 def read_machine_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

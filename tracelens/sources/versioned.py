@@ -1,39 +1,50 @@
 """Tables kept as numbered versions: ``{root}/version=N/``.
 
 Each merge writes the complete new state as the next version and never
-touches earlier ones, so a reader always sees a whole version, a merge
-interrupted half-way leaves the previous version intact, and repeating the
-merge for the same version number replaces only that version. Streaming jobs
-use their micro-batch id as the version number, which makes a replayed batch
-overwrite exactly what its first attempt wrote.
+touches earlier ones, so a reader always sees a whole version. A version
+counts once Spark has committed it, which leaves a ``_SUCCESS`` marker in its
+folder; a merge interrupted half-way leaves the previous version in force, and
+repeating the merge for the same version number replaces only that version.
+Streaming jobs use their micro-batch id as the version number, which makes a
+replayed batch overwrite exactly what its first attempt wrote.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 VERSION = "version"
-_VERSION_IN_PATH = re.compile(r"/version=(\d+)/")
+
+
+def _folders(spark: SparkSession, root: str):
+    """The file system of ``root`` and a function from a name in it to its path."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path, lambda name: hadoop.Path(path, name)
+
+
+def committed(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether ``version`` was written to its end."""
+    files, _, at = _folders(spark, root)
+    return files.exists(at(f"{VERSION}={version}/_SUCCESS"))
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The largest version number at ``root`` (below ``before`` if given), or None.
+    """The largest committed version number at ``root`` (below ``before`` if given), or None.
 
-    Taken from the version folders of the table's files, so a version that
-    holds no rows still counts.
+    A micro-batch asks for the one before its own, which takes one look; only
+    if that is missing are the names of the version folders listed.
     """
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
+    if before and committed(spark, root, before - 1):
+        return before - 1
+    files, path, _ = _folders(spark, root)
+    if not files.exists(path):
         return None
-    versions = {int(m.group(1)) for f in files for m in [_VERSION_IN_PATH.search(f)] if m}
-    if before is not None:
-        versions = {v for v in versions if v < before}
-    return max(versions) if versions else None
+    names = (status.getPath().getName() for status in files.listStatus(path))
+    numbers = (int(n.removeprefix(f"{VERSION}=")) for n in names if n.startswith(f"{VERSION}="))
+    older = sorted((v for v in numbers if before is None or v < before), reverse=True)
+    return next((v for v in older if committed(spark, root, v)), None)
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:

@@ -9,6 +9,8 @@ runs whole replays over stored tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from tracelens.operators.lifecycle import job_final_state_fold, job_final_state_
 from tracelens.operators.machines import not_sentinel
 from tracelens.schemas import EVICT, MACHINE_ADD, MACHINE_REMOVE, MACHINE_UPDATE, SUBMIT, TIME_AFTER_TRACE, US_PER_5_MIN
 from tracelens.sources.ingest import VALID, tag_rows
-from tracelens.sources.versioned import read_latest, write_version
+from tracelens.sources.versioned import committed, latest_version, read_latest, read_version, write_version
 from tracelens.streaming.common import (
     event_time,
     missing_keys,
@@ -92,10 +94,11 @@ def _downtime_step(
 
     State per machine: the rows not yet final (later than the finality
     point) plus the last final row, the predecessor of the next ones. Rows are
-    final once the largest time seen is ``lateness_us`` past them; an ADD
-    becomes an interval when it is final, so no later row can come between it
-    and its predecessor and an emitted interval never changes. Rows arriving
-    at or before the previous finality point are too late and only counted.
+    final once the largest time seen is more than ``lateness_us`` past them; an
+    ADD becomes an interval when it is final, so no later row can come between
+    it and its predecessor and an emitted interval never changes. Rows arriving
+    from before the previous finality point are too late and only counted; a
+    row exactly ``lateness_us`` late is used.
     """
     state = read_latest(spark, f"{root}/state", _DOWN_STATE, before=version)
     meta_df = read_latest(spark, f"{root}/meta", _DOWN_META, before=version)
@@ -107,10 +110,11 @@ def _downtime_step(
     if batch is not None:
         rows = batch.where(
             (F.col("event_type") != MACHINE_UPDATE) & (F.col("time_us") != 0) & not_sentinel()
-        ).select("machine_id", "time_us", "event_type", "cpu")
-        batch_max = rows.agg(F.max("time_us")).first()[0]
+        ).select("machine_id", "time_us", "event_type", "cpu").persist()
+        seen = rows.agg(F.max("time_us"), F.count_if(F.col("time_us") < F.lit(prev_final))).first()
+        batch_max, late = seen[0], seen[1] or 0
     else:
-        batch_max = None
+        batch_max, late = None, 0
     new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
     if drain:
         final_until = TIME_AFTER_TRACE
@@ -119,16 +123,12 @@ def _downtime_step(
         if prev_final is not None and (final_until is None or final_until < prev_final):
             final_until = prev_final
 
-    late = 0
-    if rows is not None and prev_final is not None:
-        is_late = F.col("time_us") <= F.lit(prev_final)
-        late = rows.where(is_late).count()
-        rows = rows.where(~is_late)
     parts = []
     if state is not None:
         parts.append(state)
     if rows is not None:
-        parts.append(rows.withColumn("anchor", F.lit(0)))
+        in_time = rows if prev_final is None else rows.where(F.col("time_us") >= F.lit(prev_final))
+        parts.append(in_time.withColumn("anchor", F.lit(0)))
     if parts:
         allrows = parts[0]
         for p in parts[1:]:
@@ -145,7 +145,7 @@ def _downtime_step(
         (F.col("anchor") == 0)
         & (F.col("event_type") == MACHINE_ADD)
         & F.col("down_us").isNotNull()
-        & (F.col("time_us") <= fin)
+        & (F.col("time_us") < fin)
     ).select(
         "machine_id",
         "down_us",
@@ -162,8 +162,8 @@ def _downtime_step(
             F.col("time_us").desc(), F.col("event_type").asc(), F.col("cpu").desc_nulls_last(), F.col("anchor").asc()
         )
     )
-    final_rows = allrows.where(F.col("time_us") <= fin).withColumn("r", last_final).where(F.col("r") == 1)
-    pending = allrows.where(F.col("time_us") > fin)
+    final_rows = allrows.where(F.col("time_us") < fin).withColumn("r", last_final).where(F.col("r") == 1)
+    pending = allrows.where(F.col("time_us") >= fin)
     next_state = pending.unionByName(final_rows.drop("r").withColumn("anchor", F.lit(1)))
     write_version(next_state.select(*[f.name for f in _DOWN_STATE.fields]), f"{root}/state", version)
     write_version(
@@ -171,12 +171,19 @@ def _downtime_step(
     )
     write_version(spark.createDataFrame([(late,)], "too_late long"), f"{root}/too_late", version)
     allrows.unpersist()
+    if rows is not None:
+        rows.unpersist()
 
 
 def start_machine_downtime(
     spark: SparkSession, source: str, root: str, checkpoint: str, lateness_us: int = 24 * 3_600_000_000, **kw
 ) -> StreamingQuery:
-    """Maintenance downtime intervals emitted as machine events stream in."""
+    """Maintenance downtime intervals emitted as machine events stream in.
+
+    Shards are read in the order of their modification times, which must follow
+    event time up to ``lateness_us``; shards copied in bulk may need their
+    times set first, or rows are counted as too late.
+    """
     kw, available_now = _split(kw)
     ev = read_stream(spark, source, "machine_events", **kw)
 
@@ -188,8 +195,6 @@ def start_machine_downtime(
 
 def drain_machine_downtime(spark: SparkSession, root: str) -> None:
     """At the end of a bounded replay: every remaining row is final; emit the rest."""
-    from tracelens.sources.versioned import latest_version
-
     last = latest_version(spark, f"{root}/meta")
     _downtime_step(spark, None, root, 0 if last is None else last + 1, 0, drain=True)
 
@@ -325,8 +330,6 @@ def drain_windows(spark: SparkSession, out: str, batch_result: DataFrame, keys)
     input that can still hold such keys (for fixed slots: rows from one slot
     before the final watermark on); keys already emitted are left out.
     """
-    from tracelens.sources.versioned import latest_version
-
     emitted = read_all_versions_inferred(spark, out)
     rest = missing_keys(batch_result, emitted, keys)
     last = latest_version(spark, out)
@@ -359,20 +362,37 @@ def ingested_usage(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------- job state upsert
 
-def start_job_state_upsert(spark: SparkSession, source: str, root: str, checkpoint: str, **kw) -> StreamingQuery:
+def _job_state_parts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """State of the jobs at ``root`` as the last whole state and the changes after it."""
+    whole = latest_version(spark, f"{root}/whole", before)
+    last = latest_version(spark, f"{root}/changes", before)
+    first = 0 if whole is None else whole + 1
+    schema = job_state_schema(spark)
+    parts = [] if whole is None else [read_version(spark, f"{root}/whole", whole, schema)]
+    if last is not None:
+        parts += [read_version(spark, f"{root}/changes", v, schema) for v in range(first, last + 1) if committed(spark, f"{root}/changes", v)]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def start_job_state_upsert(
+    spark: SparkSession, source: str, root: str, checkpoint: str, merge_every: int = 20, **kw
+) -> StreamingQuery:
     """Upsert the state of every job after each batch of job events.
 
     The stored state per job is a set of mergeable extremes (earliest row,
     first SUBMIT, last deciding row), so late rows and any batch split give
-    the same final table.
+    the same final table. A batch writes the state of its own jobs only; every
+    ``merge_every`` batches all changes are merged into a new whole state.
     """
     kw, available_now = _split(kw)
     ev = read_stream(spark, source, "job_events", **kw)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        previous = read_latest(s, root, job_state_schema(s), before=batch_id)
-        write_version(job_final_state_fold(batch, previous), root, batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            write_version(job_final_state_fold(batch, _job_state_parts(s, root, before=batch_id)), f"{root}/whole", batch_id)
+        else:
+            write_version(job_final_state_fold(batch), f"{root}/changes", batch_id)
 
     return _start(ev, "append", sink, checkpoint, available_now)
 
@@ -383,9 +403,5 @@ def job_state_schema(spark: SparkSession) -> StructType:
 
 
 def job_state_result(spark: SparkSession, root: str) -> DataFrame:
-    latest = read_latest(spark, root, job_state_schema(spark))
-    if latest is None:
-        latest = job_final_state_fold(spark.createDataFrame([], schemas.JOB_EVENTS), None)
-    return job_final_state_view(latest)
-
-
+    none = spark.createDataFrame([], schemas.JOB_EVENTS)
+    return job_final_state_view(job_final_state_fold(none, _job_state_parts(spark, root)))
