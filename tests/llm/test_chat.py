@@ -45,7 +45,7 @@ def test_digests(spark):
     rows = [
         (1, 1, "assistant", "second </s>"), (1, 0, "user", "first"), (1, 2, "user", None), (1, 3, "assistant", "<"), (1, 4, "assistant", "⁠/s>"),
         (2, None, None, ""), (None, 0, "user", "no id"), (3, 0, "assistant", "x" * 200_000), (3, 0, "assistant", "x" * 200_000),
-    ]
+    ]
     got = {r["conv_id"]: r for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     assert set(got) == {1, 2, 3, None}

@@ -10,7 +10,7 @@ LONG = "<p>" + "long text " * 20
 PAYLOADS = [
     None, "", "short", "short", LONG, LONG, LONG + "\r\n", LONG + "\r\n\r\n", "\r\n\r\n" + LONG, LONG + "\r", LONG + "\r\n\r",
     "WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n" * 9, "é" * 99, "\r\n\r\n" * 40, "\n" * 200, "x" * 300_000,
-]
+]
 
 
 def _pages(spark, payloads, url="http://www.example.com/a b?c"):
