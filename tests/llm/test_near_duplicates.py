@@ -75,6 +75,14 @@ def test_components_equal_brute_force(spark, monkeypatch, cell_rows):
     assert got == {i * 3: c * 3 for i, c in enumerate(expected)}
 
 
+def test_rows_that_share_or_lack_an_id_are_grouped_by_fingerprint(spark):
+    far = 0xFFFF << 20
+    rows = [(3, 0), (5, 1), (5, far), (9, far + 1), (None, 0b111), (7, 0b11111), (None, far << 20), (8, 0xFF << 50)]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, fingerprint long"), 2).collect()
+    # The row without an id links 7 to 3; the two texts named 5 stay apart.
+    assert {(r["doc_id"], r["fingerprint"]): r["component_id"] for r in got} == dict(zip(rows, [3, 3, 5, 5, 3, 3, None, 8]))
+
+
 def test_no_fingerprints(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, fingerprint long")).count() == 0
 

@@ -30,3 +30,16 @@ def test_each_stage_drops_what_it_should(spark):
     assert not kept[1] & {1000 + i for i, _, bad in junk if bad} and kept[1] >= {1000 + i for i, _, bad in junk if not bad}
     assert {i for i, _ in copies} & kept[2] == {3000}
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, tables).collect()} == kept[2]
+
+
+def test_one_row_of_each_group_stays(spark):
+    def text(seed):
+        return " ".join(random.Random(seed).choices([f"w{i}" for i in range(500)], k=300))
+
+    rows = [(2, text(1)), (1, text(1)), (1, text(1)), (1, text(2)), (None, text(1)), (None, text(3)), (None, text(3)), (4, text(2)), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in rows], "doc_id long, text string, content string, id string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(1, text(1)), (1, text(2)), (None, text(3)), (5, None)]
+    assert sorted(map(repr, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(map(repr, expected))
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0

@@ -35,6 +35,17 @@ def test_round_trip(spark):
         assert got[i]["payload"] == (None if revisit else data)
 
 
+def test_dates_are_utc_in_any_session_time_zone(spark):
+    path, zone = fresh_work_dir(spark, "warc-test"), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        pages = spark.sql("SELECT 1L AS page_id, 'a.org' AS url, 'x' AS html, timestamp_seconds(3600) AS captured")
+        warc.write_archive(pages, path, "captured")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert warc.read_archive(spark, path).first()["date"] == "1970-01-01T01:00:00Z"
+
+
 def test_odd_pages_and_empty_table(spark):
     df = spark.createDataFrame([(None, None, None, None), (1, "a\r\nb: c", "x", None), (1, "a\r\nb: c", "x", None)], "page_id long, url string, html string, captured timestamp")
     path = fresh_work_dir(spark, "warc-test")

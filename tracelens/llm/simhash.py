@@ -140,13 +140,13 @@ def _signed(mask: int) -> int:
 
 
 def _cells(distinct: DataFrame, distance: int, cell_rows: int) -> DataFrame:
-    """``(node, fingerprint, mask, bits)``: each fingerprint in the cells it must be searched in."""
+    """``(fingerprint, mask, bits)``: each fingerprint in the cells it must be searched in."""
 
     def split(rows: DataFrame, masks: dict[int, list[int]]) -> DataFrame:
         options = F.create_map(
             *[x for mask, below in masks.items() for x in (F.lit(_signed(mask)), F.array(*[F.lit(_signed(m)) for m in below]))]
         )
-        return rows.select("node", "fingerprint", F.explode(options[F.col("mask")]).alias("mask")).withColumn(
+        return rows.select("fingerprint", F.explode(options[F.col("mask")]).alias("mask")).withColumn(
             "bits", F.col("fingerprint").bitwiseAND(F.col("mask"))
         )
 
@@ -160,7 +160,7 @@ def _cells(distinct: DataFrame, distance: int, cell_rows: int) -> DataFrame:
         large = settle(sizes.where(F.col("rows") > cell_rows).select("mask", "bits"))
         if large.isEmpty():
             return pending if done is None else done.unionByName(pending)
-        fits = pending.join(large, ["mask", "bits"], "left_anti").select("node", "fingerprint", "mask", "bits")
+        fits = pending.join(large, ["mask", "bits"], "left_anti").select("fingerprint", "mask", "bits")
         done = fits if done is None else done.unionByName(fits)
         crowded = [row["mask"] % (1 << BITS) for row in large.select("mask").distinct().collect()]
         masks = {m: _parts(m, distance + 1, BITS) for m in crowded}
@@ -168,34 +168,37 @@ def _cells(distinct: DataFrame, distance: int, cell_rows: int) -> DataFrame:
 
 
 def fingerprint_links(distinct: DataFrame, distance: int, cell_rows: int = 32_768) -> DataFrame:
-    """``(a, b)`` links that connect all of ``(node, fingerprint)`` rows within ``distance`` bits of each other.
+    """``(a, b)`` links that connect all fingerprints within ``distance`` bits of each other.
 
-    Fingerprints must be distinct. A chain of links leads from any fingerprint
+    The rows of ``distinct`` hold one ``fingerprint`` each, without repeats. A chain of links leads from any fingerprint
     to every one within the distance; the links are at most one per
     fingerprint and cell, not all pairs.
     """
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("node", ignore_index=True)
-        fingerprints = cell["fingerprint"].to_numpy().view(np.uint64)
-        first = _groups(fingerprints, distance)
+        fingerprints = np.sort(cell["fingerprint"].to_numpy())
+        first = _groups(fingerprints.view(np.uint64), distance)
         linked = first != np.arange(len(first))
-        nodes = cell["node"].to_numpy()
-        return pd.DataFrame({"a": nodes[linked], "b": nodes[first[linked]]})
+        return pd.DataFrame({"a": fingerprints[linked], "b": fingerprints[first[linked]]})
 
     return _cells(distinct, distance, cell_rows).groupBy("mask", "bits").applyInPandas(search, "a long, b long")
 
 
 def near_duplicate_components(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
-    """Adds ``component_id`` to ``(doc_id, fingerprint)`` rows: the smallest doc_id reachable over links.
-
-    Two documents are linked if their fingerprints differ in at most
-    ``distance`` bits. Equal fingerprints are collapsed before the search, so
-    thousands of copies cost one entry. Rows with a NULL doc_id take part
-    through their fingerprint but cannot name a component; a component of such
-    rows alone has a NULL id.
+    """Adds ``group`` and ``component_id`` to ``(doc_id, fingerprint)`` rows, which may have more columns.
+
+    Two rows are linked if their fingerprints differ in at most ``distance``
+    bits. ``group`` is the smallest fingerprint reachable over links and
+    ``component_id`` the smallest doc_id. Equal fingerprints are collapsed
+    before the search, so thousands of copies cost one entry. Rows that share
+    a doc_id are grouped each by its own fingerprint. Rows with a NULL doc_id
+    take part but cannot name a component; a component of such rows alone has
+    a NULL id.
     """
-    distinct = settle(fingerprints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    found = connected_components(fingerprint_links(distinct, distance), "a", "b")
-    named = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return fingerprints.join(named, "fingerprint", "left")
+    distinct = settle(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    found = connected_components(fingerprint_links(distinct.select("fingerprint"), distance), "a", "b")
+    grouped = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
+    )
+    named = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    return fingerprints.join(grouped.drop("least").join(named, "group"), "fingerprint", "left")

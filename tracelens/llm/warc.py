@@ -54,10 +54,11 @@ def write_archive(pages: DataFrame, path: str, captured: str, least_bytes: int =
     were read unless many repeat.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
+    time = F.coalesce(F.to_timestamp(captured), F.timestamp_seconds(F.lit(0)))
     records = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.coalesce("url", F.lit("")).alias("url"),
-        F.date_format(F.coalesce(F.to_timestamp(captured), F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         payload.alias("payload"),
         F.octet_length(payload).alias("payload_bytes"),
         F.sha2(payload, 256).alias("digest"),
