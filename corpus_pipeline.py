@@ -32,13 +32,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id.
 
-    Only ids and fingerprints are grouped; the ids to drop are then taken out
-    of the documents. Rows without doc_id stay.
+    Rows without doc_id stay only where their group has no other. Of rows with
+    the same doc_id and text one stays; different texts that share a doc_id
+    are documents of their own. Only ids, text hashes and fingerprints are
+    grouped; the rows to drop are then taken out of the documents.
     """
-    fingerprints = settle(docs.select("doc_id", simhash.simhash(F.col("text")).alias("fingerprint")))
-    grouped = simhash.near_duplicate_components(fingerprints, distance=2)
-    copies = grouped.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = [F.col("doc_id"), F.xxhash64("text").alias("content")]
+    fingerprints = settle(docs.select(*key, simhash.simhash(F.col("text")).alias("fingerprint")))
+    rows = simhash.near_duplicate_components(fingerprints, distance=2).groupBy("group", "doc_id", "content").agg(F.count(F.lit(1)).alias("copies"))
+    rows = settle(rows)
+    first = rows.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("content") == F.col("first.content"))
+    marked = rows.join(first, "group").select(F.col("doc_id").alias("id"), F.col("content").alias("hash"), stays.alias("stays"), "copies")
+
+    def matching(some: DataFrame, how: str) -> DataFrame:
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["id"]) & (F.xxhash64(docs["text"]) == some["hash"]), how)
+
+    repeated = settle(marked.where("stays AND copies > 1"))
+    kept = matching(marked.where("NOT stays OR copies > 1"), "left_anti")
+    return kept if repeated.isEmpty() else kept.unionByName(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
