@@ -39,11 +39,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     key = [F.col("doc_id"), F.xxhash64("text").alias("content")]
     fingerprints = settle(docs.select(*key, simhash.simhash(F.col("text")).alias("fingerprint")))
-    rows = simhash.near_duplicate_components(fingerprints, distance=2).groupBy("group", "doc_id", "content").agg(F.count(F.lit(1)).alias("copies"))
-    rows = settle(rows)
-    first = rows.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("first"))
-    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("content") == F.col("first.content"))
-    marked = rows.join(first, "group").select(F.col("doc_id").alias("id"), F.col("content").alias("hash"), stays.alias("stays"), "copies")
+    rows = simhash.near_duplicate_components(fingerprints, distance=2)
+    rows = settle(rows.groupBy("group", "component_id", "doc_id", "content").agg(F.count(F.lit(1)).alias("copies")))
+    # Only rows with the smallest id of their group can stay, so a large group is never brought together.
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    first = rows.where(leads).groupBy("group").agg(F.min("content").alias("first"))
+    decided = rows.where(leads).join(first, "group").withColumn("stays", F.col("content") == F.col("first")).drop("first")
+    decided = decided.unionByName(rows.where(~leads).withColumn("stays", F.lit(False)))
+    marked = decided.select(F.col("doc_id").alias("id"), F.col("content").alias("hash"), "stays", "copies")
 
     def matching(some: DataFrame, how: str) -> DataFrame:
         return docs.join(some, docs["doc_id"].eqNullSafe(some["id"]) & (F.xxhash64(docs["text"]) == some["hash"]), how)
