@@ -26,6 +26,47 @@ CASES = [
     ("word " * 100_000 + ". Released under the MIT License.", ["MIT"]),
 ]
 
+FSF = "{0} is free software{1} you can redistribute it and/or modify\n# it under the terms of the GNU {2} as published by\n# the Free Software Foundation{3}\n#\n# It is distributed in the hope that it will be useful."
+CC = "This work is licensed under a Creative Commons {} License. To view a copy of this license, visit the site."
+# The notices that the licences' publishers ask authors to use, and common short forms.
+NOTICES = [
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", "MPL-2.0"),
+    ("// subject to the terms of the Mozilla Public License, v.\n// 2.0. If a copy", "MPL-2.0"),
+    (FSF.format("This library", ";", "Lesser General Public License", "; either\n# version 2.1 of the License, or (at your option) any later version."), "LGPL"),
+    (FSF.format("This program", ":", "Affero General Public License", ", either version 3 of the\n# License, or (at your option) any later version."), "AGPL"),
+    (FSF.format("This program", ":", "General Public License", ", either version 3 of the License, or\n# (at your option) any later version."), "GPL-3.0-or-later"),
+    (FSF.format("This program", ";", "General Public License", "; either version 2 of the License, or\n# (at your option) any later version."), "GPL-2.0-or-later"),
+    (FSF.format("This program", ":", "General Public License", ", version 3."), "GPL-3.0-only"),
+    (FSF.format("This program", ";", "General Public License", "; version 2."), "GPL-2.0-only"),
+    ("Distributed under the terms of the GNU General Public License v2.", "GPL-2.0-only"),
+    ("Released under the GNU GPL, version 3 or later.", "GPL-3.0-or-later"),
+    ("Available under GPLv3+.", "GPL-3.0-or-later"),
+    ('The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use it otherwise.', "Apache-2.0"),
+    ("Released under the Apache License 2.0.", "Apache-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", "ISC"),
+    ("Distributed under the ISC license.", "ISC"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it.\n\nThe above copyright notice and this permission notice shall be included in all copies.", "MIT"),
+    ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", "BSD"),
+    ("Distributed under the terms of the BSD 3-Clause License.", "BSD"),
+    (CC.format("Attribution 4.0 International"), "CC-BY"),
+    (CC.format("Attribution-ShareAlike 4.0 International"), "CC-BY-SA"),
+    (CC.format("Attribution-NoDerivatives 4.0 International"), "CC-BY-ND"),
+    (CC.format("Attribution-NonCommercial 4.0 International"), "CC-BY-NC"),
+    (CC.format("Attribution-NonCommercial-ShareAlike 4.0 International"), "CC-BY-NC-SA"),
+    (CC.format("Attribution-NonCommercial-NoDerivatives 4.0 International"), "CC-BY-NC-ND"),
+    (CC.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"), "CC-BY-NC-ND"),
+    ("Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply.", "CC-BY-SA"),
+    ("Shared and available under CC BY-NC-SA 4.0", "CC-BY-NC-SA"),
+    ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+]
+
+
+def test_official_notices(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(NOTICES)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in scan_licenses(df).collect()}
+    assert {NOTICES[i][0]: names for i, names in got.items()} == {text: [licence] for text, licence in NOTICES}
+
 
 def test_rules(spark):
     df = spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(CASES)], "doc_id long, text string, licenses string")

@@ -11,31 +11,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How a notice puts a work under a licence: the words before the licence's name.
+_UNDER = (
+    r"((licen[sc]ed|released|distributed|published|available|licen[sc]es this \w+ to you) under|subject to|governed by"
+    r"|(under|subject to|governed by) (the )?terms( and conditions)? of( version \d( \d)? of)?) ((a|an|the) )?"
+)
+_GPL = r"(gnu )?(general public licen[sc]e|gpl)( gpl)?"
+_LATER = r"( 0)?( of the licen[sc]e)?( as published by the free software foundation)? or (at your option )?(any )?(later|newer|higher)"
+_CC_BY = rf"{_UNDER}(creative commons (cc )?(attribution|by)|cc (attribution|by))"
+_NC, _SA, _ND = r" (nc|non ?commercial)", r" (sa|share ?alike)", r" (nd|no ?deriv\w*)"
+
+
+def _gpl(version: int) -> str:
+    """A notice that names this version of the GPL, before or after the licence's name."""
+    after = rf"{_UNDER}{_GPL}( as published by the free software foundation)? ?(version |v ?)?{version}"
+    return rf"({after}|under the terms of version {version}( 0)? of the {_GPL})"
+
+
 # Normalised licence sentences by identifier: regular expressions over lower-case words parted by single spaces.
 SENTENCES = {
-    "mit-by-name": r"(released|licensed|distributed|available) under (the )?(terms of )?(the )?(mit|expat) licen[sc]e",
+    "mit-by-name": rf"{_UNDER}(mit|expat) licen[sc]e",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "isc-by-name": rf"{_UNDER}isc licen[sc]e",
+    "isc-grant": r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted",
     "as-is": r"(the|this) software is provided (by .{0,80})?as is",
-    "apache-2-by-name": r"licensed under the apache licen[sc]e (version )?2( 0)?( the licen[sc]e)?",
+    "apache-2-by-name": rf"{_UNDER}apache (software )?(licen[sc]e )?(version |v ?)?2( |$)",
     "apache-2-compliance": r"you may not use this file except in compliance with the licen[sc]e",
-    "gpl-3-by-name": r"licensed under the (gnu general public licen[sc]e|gnu gpl|gpl) ?(version |v)?3",
-    "gpl-2-by-name": r"licensed under the (gnu general public licen[sc]e|gnu gpl|gpl) ?(version |v)?2",
-    "lgpl-by-name": r"licensed under the (gnu lesser general public licen[sc]e|gnu lgpl|lgpl)",
-    "agpl-by-name": r"licensed under the (gnu affero general public licen[sc]e|gnu agpl|agpl)",
+    "gpl-3-by-name": rf"{_gpl(3)}(?!{_LATER})( |$)",
+    "gpl-2-by-name": rf"{_gpl(2)}(?!{_LATER})( |$)",
+    "gpl-3-or-later-by-name": rf"{_gpl(3)}{_LATER}",
+    "gpl-2-or-later-by-name": rf"{_gpl(2)}{_LATER}",
+    "lgpl-by-name": rf"{_UNDER}(gnu )?((lesser|library) (general public licen[sc]e|gpl)|lgpl)",
+    "agpl-by-name": rf"{_UNDER}(gnu )?(affero (general public licen[sc]e|gpl)|agpl)",
     "gpl-redistribute": r"you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e",
     "gpl-3-or-later": r"either version 3 of the licen[sc]e or (at your option )?any later version",
     "gpl-2-or-later": r"either version 2 of the licen[sc]e or (at your option )?any later version",
     "bsd-redistribution": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-endorsement": r"may be used to endorse or promote products derived from this software",
-    "bsd-by-name": r"licensed under the (new |modified |simplified |2 clause |3 clause )?bsd licen[sc]e",
-    "mpl-2": r"(subject to the terms of|licensed under) the mozilla public licen[sc]e (v|version )?2",
-    "cc-by-nc": r"licensed under (a |the )?(creative commons attribution non ?commercial|cc by nc)( \d| int| licen|$)",
-    "cc-by-sa": r"licensed under (a |the )?(creative commons attribution share ?alike|cc by sa)",
-    "cc-by": r"licensed under (a |the )?(creative commons attribution|cc by)( \d| int| licen|$)",
-    "cc0": r"(dedicated to the public domain|licensed under (the )?cc0|cc0 1 0 universal)",
-    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "bsd-by-name": rf"{_UNDER}((new|modified|revised|simplified|[23] clause) )?bsd( style)?( [23] clause)?( new or revised| simplified)? licen[sc]e",
+    "mpl-2": rf"{_UNDER}(mozilla public licen[sc]e|mpl)( mpl)? ?(version |v ?)?2( |$)",
+    "cc-by-nc-sa": rf"{_CC_BY}{_NC}{_SA}( |$)",
+    "cc-by-nc-nd": rf"{_CC_BY}({_NC}{_ND}|{_ND}{_NC})( |$)",
+    "cc-by-nc": rf"{_CC_BY}{_NC}(?!{_SA}|{_ND})( |$)",
+    "cc-by-sa": rf"{_CC_BY}{_SA}( |$)",
+    "cc-by-nd": rf"{_CC_BY}{_ND}(?!{_NC})( |$)",
+    "cc-by": rf"{_CC_BY}(?!{_NC}|{_SA}|{_ND})( |$)",
+    "cc0": rf"(dedicated to the public domain|(waived|dedicated) all copyright and related (or|and) neighbou?ring rights|{_UNDER}(creative commons )?(cc0|zero)|marked (with )?cc0|cc0 1 0 universal)",
+    "unlicense": rf"(this is free and unencumbered software released into the public domain|{_UNDER}unlicen[sc]e)",
     "rights-reserved": r"all rights reserved",
 }
 
@@ -43,10 +66,13 @@ SENTENCES = {
 RULES = (
     ("MIT", ("mit-by-name",)),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("ISC", ("isc-by-name",)),
     ("ISC", ("isc-grant",)),
     ("Apache-2.0", ("apache-2-by-name",)),
     ("GPL-3.0-only", ("gpl-3-by-name",)),
     ("GPL-2.0-only", ("gpl-2-by-name",)),
+    ("GPL-3.0-or-later", ("gpl-3-or-later-by-name",)),
+    ("GPL-2.0-or-later", ("gpl-2-or-later-by-name",)),
     ("GPL-3.0-or-later", ("gpl-redistribute", "gpl-3-or-later")),
     ("GPL-2.0-or-later", ("gpl-redistribute", "gpl-2-or-later")),
     ("LGPL", ("lgpl-by-name",)),
@@ -55,8 +81,11 @@ RULES = (
     ("BSD-2-Clause", ("bsd-redistribution", "as-is")),
     ("BSD", ("bsd-by-name",)),
     ("MPL-2.0", ("mpl-2",)),
+    ("CC-BY-NC-SA", ("cc-by-nc-sa",)),
+    ("CC-BY-NC-ND", ("cc-by-nc-nd",)),
     ("CC-BY-NC", ("cc-by-nc",)),
     ("CC-BY-SA", ("cc-by-sa",)),
+    ("CC-BY-ND", ("cc-by-nd",)),
     ("CC-BY", ("cc-by",)),
     ("CC0-1.0", ("cc0",)),
     ("Unlicense", ("unlicense",)),
@@ -65,22 +94,27 @@ RULES = (
 OVERRIDES = {"BSD-2-Clause": "BSD-3-Clause"}
 
 # Every known sentence holds one of these words, so that other texts and sentences are passed over quickly.
-_HINT = r"(?i)licen[sc]e|permi|software|domain|cc0|rights|redistribut|version"
+_HINT = r"(?i)licen[sc]e|permi|software|domain|cc0|rights|redistribut|version|gpl|apache|\bmpl|creative commons|\bcc\b"
+# Sentence ends. The full stop of "v. 2.0" is none, nor is the semicolon in "Free Software Foundation; version 2".
+_END = r"(?i)[.!?;](?=\s)(?!(?<=\b(v|ver)\.)[^\p{L}\p{N}]+\d)(?<!foundation;)|\n\s*\n"
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    # The plus of "GPLv3+" is a word: later versions too.
+    spelled = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later ")
+    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order; an empty array for NULL.
 
     Sentences end at a full stop, question or exclamation mark or semicolon
-    before white space, and at an empty line. A single line break does not end
+    before white space, and at an empty line, but not inside a version such as
+    "v. 2.0". A single line break does not end
     one, since licence texts are wrapped; comment marks at line starts are
     dropped with the other punctuation.
     """
-    sentences = F.filter(F.split(text, r"[.!?;](?=\s)|\n\s*\n"), lambda s: s.rlike(_HINT))
+    sentences = F.filter(F.split(text, _END), lambda s: s.rlike(_HINT))
 
     def known(sentence: Column) -> Column:
         return F.array_compact(F.array(*[F.when(sentence.rlike(rf"(^| ){pattern}"), F.lit(name)) for name, pattern in SENTENCES.items()]))
