@@ -18,6 +18,17 @@ def test_best_fit_downsizes_and_fills():
     assert {int(b): int(c) for b, c in zip(bins, capacity)} == {b: 4 if n <= 4 else 8 for b, n in used.items()}
 
 
+def test_size_is_chosen_by_what_fills_it():
+    # Two pieces of 1,100 do not fit into the smallest size, which would stay almost half empty.
+    lengths = np.array([1100] * 1000 + [300] * 20)
+    bins, _, capacity = best_fit(lengths, CAPACITIES)
+    sizes = dict(zip(bins.tolist(), capacity.tolist()))
+    assert lengths.sum() > 0.93 * sum(sizes.values())
+    assert sum(CAPACITIES[size] for size in sizes.values()) < 1.2 * lengths.sum()
+    # A few short pieces alone still take the smallest size.
+    assert best_fit([900, 500], CAPACITIES)[2].tolist() == [2048, 2048]
+
+
 @pytest.mark.parametrize("group_rows", [50_000, 300])
 def test_all_pieces_are_placed_without_overlap(spark, group_rows):
     lengths = np.random.default_rng(1).lognormal(7, 1.5, 2000).astype(int).tolist()

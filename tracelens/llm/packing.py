@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -15,44 +15,49 @@ from pyspark.sql import functions as F
 CAPACITIES = {2048: 2048 * 1.03, 4096: 4096 * 1.06, 8192: 8192 * 1.12, 16384: 16384 * 1.25}
 
 
+def _fill(size: int, remaining: Sequence[int], count: Mapping[int, int]) -> tuple[int, list[tuple[int, int]]]:
+    """Load of a bin filled from the longest remaining piece down, and how many pieces of each length it takes."""
+    room, end, taken = size, len(remaining), []
+    while end := bisect_right(remaining, room, 0, end):
+        end -= 1
+        length = remaining[end]
+        number = min(count[length], room // length) if length else count[length]
+        taken.append((length, number))
+        room -= number * length
+    return size - room, taken
+
+
 def best_fit(lengths: Sequence[int], capacities: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bin number, offset and final bin capacity of every piece; no piece may exceed the largest capacity.
+    """Bin number, offset and bin capacity of every piece; no piece may exceed the largest capacity.
 
-    Pieces are placed from long to short, each into the open bin that it
-    leaves the least room in. If it fits in none, a bin opens whose size costs
-    least per unit among those that hold the piece. At the end every bin
-    shrinks to the cheapest permitted size that holds its contents.
+    The longest piece left opens a bin, which then takes, again and again, the
+    piece that leaves the least room in it, until none fits. This is tried for
+    every permitted size that holds the first piece, and the size stays whose
+    cost per unit of contents is least: a size that the pieces at hand cannot
+    fill is passed over for one that they can.
     """
-    sizes = sorted(capacities)
-    per_unit = {size: capacities[size] / size for size in sizes}
     lengths = np.asarray(lengths, np.int64)
-    bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    loads: list[int] = []
-    opened: list[int] = []
-    room: list[int] = []
-    with_room: dict[int, list[int]] = defaultdict(list)
-    for piece in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[piece])
-        at = bisect_left(room, length)
-        if at < len(room):
-            left = room[at]
-            chosen = with_room[left].pop()
-            if not with_room[left]:
-                del room[at]
-        else:
-            left = min((s for s in sizes if s >= length), key=lambda s: (per_unit[s], s))
-            chosen = len(loads)
-            loads.append(0)
-            opened.append(left)
-        bins[piece], offsets[piece] = chosen, loads[chosen]
-        loads[chosen] += length
-        left -= length
-        if left:
-            if not with_room[left]:
-                insort(room, left)
-            with_room[left].append(chosen)
-    final = np.array([min((s for s in sizes if s >= load), key=lambda s: (capacities[s], s)) for load in loads], np.int64)
-    return bins, offsets, final[bins] if len(loads) else bins
+    bins, offsets, chosen = np.zeros((3, len(lengths)), np.int64)
+    waiting: dict[int, list[int]] = defaultdict(list)
+    for piece in range(len(lengths) - 1, -1, -1):
+        waiting[int(lengths[piece])].append(piece)
+    count = {length: len(pieces) for length, pieces in waiting.items()}
+    remaining = sorted(count)
+    number = 0
+    while remaining:
+        fills = {size: _fill(size, remaining, count) for size in capacities if size >= remaining[-1]}
+        size = min(fills, key=lambda s: (capacities[s] / max(fills[s][0], 1), s))
+        offset = 0
+        for length, taken in fills[size][1]:
+            for _ in range(taken):
+                piece = waiting[length].pop()
+                bins[piece], offsets[piece], chosen[piece] = number, offset, size
+                offset += length
+            count[length] -= taken
+            if not count[length]:
+                del remaining[bisect_left(remaining, length)]
+        number += 1
+    return bins, offsets, chosen
 
 
 def pack(documents: DataFrame, length: Column, capacities: Mapping[int, float] | None = None, group_rows: int = 50_000) -> DataFrame:
