@@ -76,6 +76,25 @@ def test_sample_is_bounded_and_leaves_out_what_cannot_be_learned(spark):
     assert labelled_texts(documents, labels, "toxic", 20, 1000).count() <= 20
 
 
+def test_toxic_phrase_of_ordinary_words_is_learned():
+    """Made-up texts that all hold the same two words; only their order makes a text toxic."""
+    import pandas as pd
+
+    from tracelens.llm.words import WordTable
+
+    random_ = random.Random(3)
+    texts, labels = [], []
+    for i in range(1300):
+        words = random_.choices([w for w in WORDS if w not in ("paper", "lamp")], k=random_.randint(10, 30))
+        at = random_.randrange(len(words))
+        words[at:at] = ["paper", "lamp"] if i % 2 else ["lamp", "paper"]
+        texts.append(" ".join(words))
+        labels.append(i % 2)
+    model = toxicity.fit([(toxicity._buckets(t.split()), label) for t, label in zip(texts[:1000], labels)])
+    scores = model.scores(pd.Series(texts[1000:]), WordTable(model.word_rows))
+    assert sum((s >= 0.5) == bool(label) for s, label in zip(scores, labels[1000:])) > 270
+
+
 def test_cut_lies_in_the_widest_gap():
     import numpy as np
 

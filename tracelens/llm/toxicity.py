@@ -1,9 +1,10 @@
 """Toxicity: a small convolutional network over hashed word embeddings, trained in numpy.
 
-* A word's embedding has one channel for the whole word and one for each of
-  its leading 4, 5 and 6 characters, so inflected forms of a slur share a
-  channel. Each channel is looked up in a hashed table, which holds how far
-  the word's share of toxic training texts lies above chance.
+* A word is looked up in hashed tables as a whole and by its leading 4, 5 and 6
+  characters, so inflected forms of a slur share entries. Its embedding is the
+  sum of the entries' vectors, which are trained together with the filters, and
+  one more channel per entry: how far its share of toxic training texts lies
+  above chance.
 * Filters of one, two and three words slide over the embeddings; the strongest
   response of each filter in a text (max pooling) feeds a logistic output.
 * Decision thresholds are calibrated per language and folded into the score:
@@ -28,6 +29,8 @@ from tracelens.llm.words import WordTable
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)
 CHANNELS = 1 + len(PREFIXES)
+DIMENSIONS = 4
+INPUTS = CHANNELS + DIMENSIONS
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|/\\-_=+~`«»“”„¿¡…"
@@ -63,9 +66,14 @@ def _main_language(numbers: np.ndarray) -> int:
     return int(counts.argmax()) if counts.any() else len(FUNCTION_WORDS)
 
 
+def _embedded(evidence: np.ndarray, entries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Per word: its evidence channels, then the sum of its entries' vectors."""
+    return np.hstack([evidence, vectors[entries].sum(axis=1)])
+
+
 def _pooled(embedded: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Strongest response of every filter over one text, and the word where it starts."""
-    padded = np.vstack([embedded, np.zeros((max(WIDTHS), CHANNELS), embedded.dtype)])
+    padded = np.vstack([embedded, np.zeros((max(WIDTHS), INPUTS), embedded.dtype)])
     best, where = [], []
     for width, w in zip(WIDTHS, filters):
         n = len(padded) - width + 1
@@ -78,9 +86,10 @@ def _pooled(embedded: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray
 
 @dataclass
 class ToxicityModel:
-    """Embedding table by bucket, filters by width, output weights, and the cut (log-odds) per language."""
+    """Evidence and trained vectors by bucket, filters by width, output weights, and the cut (log-odds) per language."""
 
     table: np.ndarray
+    vectors: np.ndarray
     filters: list[np.ndarray]
     output: np.ndarray
     intercept: float
@@ -89,7 +98,8 @@ class ToxicityModel:
     def word_rows(self, words: list[str]) -> np.ndarray:
         """Per word: its responses at every filter position, then its language number."""
         buckets = _buckets(words)
-        embedded = np.stack([self.table[c][buckets[:, c]] for c in range(CHANNELS)], axis=1)
+        evidence = np.stack([self.table[c][buckets[:, c]] for c in range(CHANNELS)], axis=1)
+        embedded = _embedded(evidence, buckets[:, :CHANNELS], self.vectors)
         parts = [embedded @ w[p] for w in self.filters for p in range(len(w))]
         return np.hstack([*parts, buckets[:, -1:]]).astype(np.float32)
 
@@ -112,34 +122,46 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -50, 50)))
 
 
-def _fit_filters(texts: list[np.ndarray], labels: np.ndarray, epochs: int, rate: float = 0.05):
-    """Adam over mini-batches; gradients flow through the words that won the pooling."""
+def _fit_network(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, entries: int, epochs: int, rate: float = 0.05):
+    """Adam over mini-batches; gradients flow through the words that won the pooling, into filters and vectors.
+
+    A text is its words' evidence and the numbers of their entries; number 0
+    stands for none and keeps a zero vector.
+    """
     random = np.random.default_rng(11)
-    filters = [random.normal(0.15, 0.05, (w, CHANNELS, FILTERS)) for w in WIDTHS]
+    filters = [np.concatenate([random.normal(0.15, 0.05, (w, CHANNELS, FILTERS)), random.normal(0, 0.3, (w, DIMENSIONS, FILTERS))], axis=1) for w in WIDTHS]
     output, intercept = np.full(FILTERS * len(WIDTHS), 0.1), np.array([-2.0])
-    parameters = [*filters, output, intercept]
+    vectors = random.normal(0, 0.05, (entries, DIMENSIONS))
+    vectors[0] = 0
+    parameters = [*filters, output, intercept, vectors]
     first, second, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(texts)), max(1, len(texts) // 64)):
             gradients = [1e-3 * p for p in parameters]
             for i in batch:
-                padded = np.vstack([texts[i], np.zeros((max(WIDTHS), CHANNELS))])
-                best, where = _pooled(texts[i], filters)
+                evidence, numbers = texts[i]
+                embedded = _embedded(evidence, numbers, vectors)
+                padded = np.vstack([embedded, np.zeros((max(WIDTHS), INPUTS))])
+                best, where = _pooled(embedded, filters)
                 active = np.maximum(best, 0)
                 error = (1 / (1 + np.exp(-np.clip(active @ output + intercept[0], -50, 50))) - labels[i]) / len(batch)
                 back = error * output * (best > 0)
                 for k, width in enumerate(WIDTHS):
                     for f in range(FILTERS):
-                        at = where[k * FILTERS + f]
-                        gradients[k][:, :, f] += back[k * FILTERS + f] * padded[at : at + width]
-                gradients[-2] += error * active
-                gradients[-1] += error
+                        at, share = where[k * FILTERS + f], back[k * FILTERS + f]
+                        if share:
+                            gradients[k][:, :, f] += share * padded[at : at + width]
+                            won = numbers[at : at + width]
+                            np.add.at(gradients[-1], won, share * filters[k][: len(won), None, CHANNELS:, f])
+                gradients[-3] += error * active
+                gradients[-2] += error
+            gradients[-1][0] = 0
             step += 1
             for p, g, m, v in zip(parameters, gradients, first, second):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return filters, output, float(intercept[0])
+    return filters, output, float(intercept[0]), vectors
 
 
 def _cut(scores: np.ndarray, labels: np.ndarray) -> float:
@@ -154,11 +176,12 @@ def _cut(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(edges[best[gaps[best].argmax()]])
 
 
-def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 12, least: int = 8) -> ToxicityModel:
+def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 12, least: int = 8, common: int = 5) -> ToxicityModel:
     """Fit embeddings, filters and thresholds on ``(word buckets, label)`` examples.
 
     While the filters are fitted, a text's own label is left out of the
-    embeddings of its words; otherwise words seen once would give it away. A
+    evidence of its words; otherwise words seen once would give it away. For
+    the same reason only entries seen in ``common`` texts get a vector. A
     language with fewer than ``least`` texts of either label keeps the cut
     found over all languages. Without both labels every text scores 0.5 or
     below.
@@ -166,8 +189,9 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 12, least: int = 8
     labels = np.array([label for _, label in examples], float)
     cuts = np.zeros(len(FUNCTION_WORDS) + 1)
     table = np.zeros((CHANNELS, BUCKETS), np.float32)
+    vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     if not 0 < labels.sum() < len(labels):
-        return ToxicityModel(table, [np.zeros((w, CHANNELS, FILTERS)) for w in WIDTHS], np.zeros(FILTERS * len(WIDTHS)), 0.0, cuts)
+        return ToxicityModel(table, vectors, [np.zeros((w, INPUTS, FILTERS)) for w in WIDTHS], np.zeros(FILTERS * len(WIDTHS)), 0.0, cuts)
     rate = labels.mean()
     seen, toxic = np.zeros((2, CHANNELS, BUCKETS), np.float32)
     for rows, label in examples:
@@ -176,21 +200,25 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 12, least: int = 8
             seen[c, distinct] += 1
             toxic[c, distinct] += label
     seen[:, 0] = toxic[:, 0] = 0
+    with_vector = np.flatnonzero(seen.max(axis=0) >= common)
+    number = np.zeros(BUCKETS, np.int32)
+    number[with_vector] = np.arange(1, len(with_vector) + 1)
     texts = []
     for rows, label in examples:
         own = rows[:, :CHANNELS]
         counts = np.stack([(toxic[c, own[:, c]] - label, seen[c, own[:, c]] - 1) for c in range(CHANNELS)], axis=-1)
-        texts.append(np.where(own > 0, _evidence(counts[0], counts[1], rate), 0.0).astype(np.float32))
-    filters, output, intercept = _fit_filters(texts, labels, epochs)
+        texts.append((np.where(own > 0, _evidence(counts[0], counts[1], rate), 0.0).astype(np.float32), number[own]))
+    filters, output, intercept, trained = _fit_network(texts, labels, len(with_vector) + 1, epochs)
+    vectors[with_vector] = trained[1:]
     table = _evidence(toxic, seen, rate).astype(np.float32)
-    scores = np.array([np.maximum(_pooled(t, filters)[0], 0) @ output + intercept for t in texts])
+    scores = np.array([np.maximum(_pooled(_embedded(*t, trained), filters)[0], 0) @ output + intercept for t in texts])
     cuts[:] = _cut(scores, labels)
     languages = np.array([_main_language(rows[:, -1]) for rows, _ in examples])
     for k in range(len(FUNCTION_WORDS)):
         own = languages == k
         if least <= labels[own].sum() <= own.sum() - least:
             cuts[k] = _cut(scores[own], labels[own])
-    return ToxicityModel(table, filters, output, intercept, cuts)
+    return ToxicityModel(table, vectors, filters, output, intercept, cuts)
 
 
 def train(documents: DataFrame, labels: DataFrame, target: str = "toxic", max_rows: int = 4000, max_bytes: int = 65_536) -> ToxicityModel:
