@@ -149,10 +149,27 @@ def test_ingest_stream_equals_batch_ingest(spark, odd_dir):
 def test_job_state_upsert_equals_batch_state(spark, odd_dir):
     folder, _, _ = _shards(odd_dir, "job_events", 4)
     root, ckpt = _dirs()
-    run_to_end(sj.start_job_state_upsert(spark, folder, root, ckpt, merge_every=2, max_files_per_trigger=1))
+    run_to_end(sj.start_job_state_upsert(spark, folder, root, ckpt, max_files_per_trigger=1))
     assert_same_rows(sj.job_state_result(spark, root), duckdb_result(result_sql("stream_job_state_upsert"), odd_dir))
 
 
+def test_job_state_is_merged_after_every_batch(spark, mid_dir):
+    """Made-up events: each batch stores the merged state of its jobs and leaves other partitions alone."""
+    schema = pq.read_schema(os.path.join(mid_dir, "job_events.parquet"))
+    row = pq.read_table(os.path.join(mid_dir, "job_events.parquet")).slice(0, 1).to_pandas()
+    events = [(1, 100, 0), (2, 100, 0), (1, 300, 4), (1, 50, 0)]
+    table = pa.Table.from_pandas(pd.concat([row.assign(job_id=j, time_us=t, event_type=e) for j, t, e in events]), schema=schema, preserve_index=False)
+    folder = tempfile.mkdtemp(prefix="job-state-")
+    root, ckpt = _dirs()
+    expected = [{(1, 100, None), (2, 100, None)}, {(1, 100, 300), (2, 100, None)}, {(1, 50, 300), (2, 100, None)}]
+    for batch, (start, size) in enumerate([(0, 2), (2, 1), (3, 1)]):
+        pq.write_table(table.slice(start, size), f"{folder}/{batch}.parquet")
+        run_to_end(sj.start_job_state_upsert(spark, folder, root, ckpt))
+        assert {(r["job_id"], r["submit_us"], r["final_us"]) for r in sj.job_state_result(spark, root).collect()} == expected[batch]
+        stored = spark.read.parquet(f"{root}/jobs/version={batch}").collect()
+        assert {(r["job_id"], r["submit_us"]) for r in stored} == {(j, s) for j, s, _ in expected[batch] if batch == 0 or j == 1}
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,8 +9,6 @@ runs whole replays over stored tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +19,7 @@ from tracelens.operators.lifecycle import job_final_state_fold, job_final_state_
 from tracelens.operators.machines import not_sentinel
 from tracelens.schemas import EVICT, MACHINE_ADD, MACHINE_REMOVE, MACHINE_UPDATE, SUBMIT, TIME_AFTER_TRACE, US_PER_5_MIN
 from tracelens.sources.ingest import VALID, tag_rows
-from tracelens.sources.versioned import committed, latest_version, read_latest, read_version, write_version
+from tracelens.sources.versioned import VERSION, latest_version, read_latest, write_version
 from tracelens.streaming.common import (
     event_time,
     missing_keys,
@@ -362,39 +360,51 @@ def ingested_usage(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------- job state upsert
 
-def _job_state_parts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """State of the jobs at ``root`` as the last whole state and the changes after it."""
-    whole = latest_version(spark, f"{root}/whole", before)
-    last = latest_version(spark, f"{root}/changes", before)
-    first = 0 if whole is None else whole + 1
-    schema = job_state_schema(spark)
-    parts = [] if whole is None else [read_version(spark, f"{root}/whole", whole, schema)]
-    if last is not None:
-        parts += [read_version(spark, f"{root}/changes", v, schema) for v in range(first, last + 1) if committed(spark, f"{root}/changes", v)]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+JOB_PARTITIONS = 64
+_CURRENT = StructType([StructField("part", LongType()), StructField("written", LongType())])
 
 
-def start_job_state_upsert(
-    spark: SparkSession, source: str, root: str, checkpoint: str, merge_every: int = 20, **kw
-) -> StreamingQuery:
+def _current_parts(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """The batch that last wrote each partition of the state table (at most ``JOB_PARTITIONS``)."""
+    current = read_latest(spark, f"{root}/current", _CURRENT, before)
+    return {} if current is None else {r["part"]: r["written"] for r in current.collect()}
+
+
+def _read_parts(spark: SparkSession, root: str, parts: dict[int, int]) -> DataFrame:
+    schema = job_state_schema(spark)
+    paths = [f"{root}/jobs/{VERSION}={written}/part={part}" for part, written in sorted(parts.items())]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _upsert_job_state(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Merge a batch into the partitions that hold its jobs; the others stay as they are."""
+    spark = batch.sparkSession
+    part = F.pmod(F.xxhash64("job_id"), F.lit(JOB_PARTITIONS)).alias("part")
+    changes = job_final_state_fold(batch).persist()
+    current = _current_parts(spark, root, before=batch_id)
+    touched = [r["part"] for r in changes.select(part).distinct().collect()]
+    if touched:
+        earlier = _read_parts(spark, root, {p: current[p] for p in touched if p in current})
+        none = spark.createDataFrame([], schemas.JOB_EVENTS)
+        merged = job_final_state_fold(none, changes.unionByName(earlier)).select("*", part)
+        merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{root}/jobs/{VERSION}={batch_id}")
+    changes.unpersist()
+    current |= dict.fromkeys(touched, batch_id)
+    write_version(spark.createDataFrame(list(current.items()), _CURRENT).coalesce(1), f"{root}/current", batch_id)
+
+
+def start_job_state_upsert(spark: SparkSession, source: str, root: str, checkpoint: str, **kw) -> StreamingQuery:
     """Upsert the state of every job after each batch of job events.
 
     The stored state per job is a set of mergeable extremes (earliest row,
     first SUBMIT, last deciding row), so late rows and any batch split give
-    the same final table. A batch writes the state of its own jobs only; every
-    ``merge_every`` batches all changes are merged into a new whole state.
+    the same final table. The table is partitioned by a hash of job_id, and a
+    batch rewrites only the partitions of its own jobs. It takes effect once
+    all of them are written, so a repeated batch starts from the same state.
     """
     kw, available_now = _split(kw)
     ev = read_stream(spark, source, "job_events", **kw)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if batch_id % merge_every == merge_every - 1:
-            write_version(job_final_state_fold(batch, _job_state_parts(s, root, before=batch_id)), f"{root}/whole", batch_id)
-        else:
-            write_version(job_final_state_fold(batch), f"{root}/changes", batch_id)
-
-    return _start(ev, "append", sink, checkpoint, available_now)
+    return _start(ev, "append", lambda batch, batch_id: _upsert_job_state(batch, root, batch_id), checkpoint, available_now)
 
 
 def job_state_schema(spark: SparkSession) -> StructType:
@@ -403,5 +413,4 @@ def job_state_schema(spark: SparkSession) -> StructType:
 
 
 def job_state_result(spark: SparkSession, root: str) -> DataFrame:
-    none = spark.createDataFrame([], schemas.JOB_EVENTS)
-    return job_final_state_view(job_final_state_fold(none, _job_state_parts(spark, root)))
+    return job_final_state_view(_read_parts(spark, root, _current_parts(spark, root)))
