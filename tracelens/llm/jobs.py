@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tracelens.llm import bpe, licenses, packing, quality, simhash, toxicity, warc
 from tracelens.llm.embedding_dedup import near_duplicate_vectors
+from tracelens.llm.source_divergence import source_divergence
 from tracelens.llm.training import held_out
 from tracelens.llm.vector_search import top_k
 from tracelens.session import fresh_work_dir, settle
@@ -105,3 +106,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document goes in training sequences of a byte-level model (one unit per byte, one to end the text)."""
     return packing.pack(_read(spark, tables_dir, "documents"), F.octet_length("text") + 1)
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's words are from those of the other sources of its language, and the terms that set it apart."""
+    return source_divergence(_read(spark, tables_dir, "documents"))
