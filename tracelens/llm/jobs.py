@@ -2,7 +2,8 @@
 
 Tables are Parquet files or folders named ``{tables_dir}/{name}.parquet``:
 ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html).
+``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html) and
+``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.llm import bpe, licenses, packing, quality, simhash, toxicity, warc
+from tracelens.llm.decontamination import benchmark_overlap
 from tracelens.llm.embedding_dedup import near_duplicate_vectors
 from tracelens.llm.source_divergence import source_divergence
 from tracelens.llm.training import held_out
@@ -111,3 +113,18 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far every source's words are from those of the other sources of its language, and the terms that set it apart."""
     return source_divergence(_read(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in ten-word passages of benchmark items, and which items they are from."""
+    found = benchmark_overlap(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["last"] - span["first"] + 1)
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+        "spans",
+    )
