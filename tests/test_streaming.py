@@ -7,6 +7,7 @@ the table's own (roughly time) order, so late rows stay as late as they are.
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,9 +19,11 @@ from tracelens.streaming import jobs as sj
 from tracelens.streaming.common import run_to_end
 
 
-def _shards(table_dir, name, parts, first=None):
-    """Write ``name`` as ``parts`` contiguous Parquet shards; return the folder."""
+def _shards(table_dir, name, parts, first=None, shuffled=False):
+    """Write ``name`` as ``parts`` contiguous Parquet shards, its rows in random order if ``shuffled``; return the folder."""
     table = pq.read_table(os.path.join(table_dir, f"{name}.parquet"))
+    if shuffled:
+        table = table.take(np.random.default_rng(1).permutation(table.num_rows))
     folder = tempfile.mkdtemp(prefix=f"{name}-shards-")
     size = -(-table.num_rows // parts)
     for i in range(parts if first is None else first):
@@ -68,40 +71,83 @@ def test_machine_downtime_stream_equals_batch(spark, mid_dir, parts):
     assert sj.machine_downtime_too_late(spark, root).first()["too_late"] == 0
 
 
-def test_machine_downtime_counts_rows_beyond_the_allowance(spark, odd_dir):
-    """The dirty table is shuffled far beyond 24 hours: such rows are counted, never half-applied."""
-    folder, table, _ = _shards(odd_dir, "machine_events", 5)
+@pytest.mark.parametrize("parts", [1, 4, 7])
+@pytest.mark.parametrize("name", ["machine_events", "task_usage"])
+def test_rows_in_any_order_correct_what_was_emitted(spark, mid_dir, odd_dir, name, parts):
+    """Half of the shuffled shards arrive before a stop, the others after it; most rows are later than the allowance."""
+    start, drain, result, sql = {
+        "machine_events": (sj.start_machine_downtime, sj.drain_machine_downtime, sj.machine_downtime_result, "stream_machine_downtime"),
+        "task_usage": (sj.start_machine_load_5min, sj.drain_machine_load_5min, sj.machine_load_5min_result, "stream_machine_load_5min"),
+    }[name]
+    tables = mid_dir if name == "machine_events" else odd_dir
+    folder, table, size = _shards(tables, name, parts, first=(parts + 1) // 2, shuffled=True)
+    root, ckpt = _dirs()
+    run_to_end(start(spark, folder, root, ckpt, max_files_per_trigger=1))
+    for i in range((parts + 1) // 2, parts):
+        _add_shard(folder, table, size, i)
+    run_to_end(start(spark, folder, root, ckpt, max_files_per_trigger=1))
+    drain(spark, root)
+    expected = duckdb_result(result_sql(sql), tables)
+    assert_same_rows(result(spark, root).select(*expected.columns), expected)
+    if name == "machine_events":
+        assert (sj.machine_downtime_too_late(spark, root).first()["too_late"] > 0) == (parts > 1)
+
+
+def _machine_shards(spark, shards):
+    """Made-up machine events ``(time_us, machine_id, event_type)``, one shard per batch."""
+    folder = tempfile.mkdtemp(prefix="late-")
+    for i, rows in enumerate(shards):
+        part = spark.createDataFrame([(*r, "p", 0.5, 0.5) for r in rows], "time_us long, machine_id long, event_type int, platform_id string, cpu double, memory double")
+        _add_shard(folder, pa.Table.from_pandas(part.toPandas().astype({"event_type": "int32"}), preserve_index=False), len(rows), 0)
+        os.rename(f"{folder}/part-00000.parquet", f"{folder}/shard-{i}.parquet")
+        os.utime(f"{folder}/shard-{i}.parquet", (1_600_000_000 + i, 1_600_000_000 + i))
+    return folder
+
+
+DAY = 24 * 3_600_000_000
+
+
+@pytest.mark.parametrize("late, counted", [(DAY, 0), (DAY + 1, 1)])
+def test_rows_count_as_too_late_after_exactly_24_hours(spark, late, counted):
+    """The latest time is that of an UPDATE; the removal that comes after it changes machine 1 either way."""
+    folder = _machine_shards(spark, [[(DAY, 1, 1), (2 * DAY + 5, 1, 0), (4 * DAY, 2, 2)], [(4 * DAY - late, 1, 1)], [(4 * DAY - 1, 1, 0)]])
     root, ckpt = _dirs()
     run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
+    assert sj.machine_downtime_too_late(spark, root).first()["too_late"] == counted
     sj.drain_machine_downtime(spark, root)
-    too_late = sj.machine_downtime_too_late(spark, root).first()["too_late"]
-    assert too_late > 0
-    emitted = sj.machine_downtime_result(spark, root)
-    assert emitted.count() <= duckdb_result(result_sql("stream_machine_downtime"), odd_dir).shape[0] + too_late
-
-
-def test_a_row_exactly_24_hours_late_is_used(spark):
-    day = 24 * 3_600_000_000
-    schema = "time_us long, machine_id long, event_type int, platform_id string, cpu double, memory double"
-    add, remove = 0, 1
-    for late, intervals, dropped in ((day, 1, 0), (day + 1, 0, 1)):
-        folder = tempfile.mkdtemp(prefix="late-")
-        # Made-up events: machine 1 comes back at 2 days; its removal arrives after a much later row.
-        shards = [[(2 * day, 1, add), (2 * day + day, 2, add)], [(3 * day - late, 1, remove)] if late > day else [(2 * day, 3, remove), (2 * day + 5, 3, add)]]
-        for i, rows in enumerate(shards):
-            part = spark.createDataFrame([(*r, "p", 0.5, 0.5) for r in rows], schema).toPandas()
-            path = os.path.join(folder, f"part-{i}.parquet")
-            part.astype({"event_type": "int32"}).to_parquet(path)
-            os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
-        root, ckpt = _dirs()
-        run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
-        sj.drain_machine_downtime(spark, root)
-        assert sj.machine_downtime_result(spark, root).count() == intervals
-        assert sj.machine_downtime_too_late(spark, root).first()["too_late"] == dropped
+    got = {(r["down_us"], r["up_us"]) for r in sj.machine_downtime_result(spark, root).collect()}
+    assert got == {(DAY, 2 * DAY + 5), (4 * DAY - late, 4 * DAY - 1)}
+
+
+def test_rows_in_time_change_no_emitted_interval(spark):
+    folder = _machine_shards(spark, [[(DAY, 1, 1), (DAY + 9, 1, 0), (3 * DAY, 2, 0)], [(2 * DAY, 1, 1), (2 * DAY + 7, 1, 0), (5 * DAY, 2, 0)]])
+    root, ckpt = _dirs()
+    run_to_end(sj.start_machine_downtime(spark, folder, root, ckpt, max_files_per_trigger=1))
+    emitted = [[(r["down_us"], r["up_us"]) for r in spark.read.parquet(f"{root}/intervals/version={v}").collect()] for v in (0, 1)]
+    assert emitted == [[(DAY, DAY + 9)], [(2 * DAY, 2 * DAY + 7)]]
+
+
+def test_load_slots_are_emitted_once_they_close(spark, mid_dir):
+    """Made-up usage: slot 0 closes 12 hours after its end, takes a late row, and stays one row."""
+    row = pq.read_table(os.path.join(mid_dir, "task_usage.parquet")).slice(0, 1)
+    slot, half_day = 300_000_000, 12 * 3_600_000_000
+
+    def shard(*starts):
+        data = row.to_pandas().loc[[0] * len(starts)].assign(machine_id=1, start_us=starts, mean_cpu=0.25, max_cpu=0.5)
+        return pa.Table.from_pandas(data, schema=row.schema, preserve_index=False)
+
+    folder = tempfile.mkdtemp(prefix="load-")
+    root, ckpt = _dirs()
+    expected = [{}, {0: 2}, {0: 3, 1: 1}]
+    for i, table in enumerate([shard(1, 2, slot + half_day - 1), shard(slot, slot + half_day), shard(5, 2 * slot + half_day)]):
+        pq.write_table(table, f"{folder}/{i}.parquet")
+        run_to_end(sj.start_machine_load_5min(spark, folder, root, ckpt))
+        got = sj.machine_load_5min_result(spark, root).collect()
+        assert {r["slot"]: r["rows"] for r in got} == expected[i] and len(got) == len(expected[i])
+        assert all(r["cpu_used"] == 0.25 * r["rows"] for r in got)
 
 
 WINDOWED = [
-    (sj.start_machine_load_5min, "task_usage", ["machine_id", "slot"], "stream_machine_load_5min", lambda r: (r["slot"] + 1) * 300_000_000),
     (sj.start_user_submit_sessions, "job_events", ["user_name", "session_start_us"], "stream_user_submit_sessions", lambda r: r["session_end_us"] + sj.SESSION_GAP_US + 1),
 ]
 

@@ -47,14 +47,11 @@ def stream_machine_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_machine_load_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tumbling 5-minute CPU load per machine from the usage stream, each slot emitted once."""
-    out, ckpt = _dirs(spark, "machine_load_5min")
-    query = sj.start_machine_load_5min(spark, table_glob(tables_dir, "task_usage"), out, ckpt)
-    run_to_end(query)
-    # Every row that can still open or fill an unclosed slot starts at most one
-    # slot before the final watermark; the filter reaches the Parquet scan.
-    tail = _tail(read_table(spark, tables_dir, "task_usage"), "start_us", sj.final_watermark_us(query))
-    return sj.drain_windows(spark, out, sj.machine_load_5min_batch(tail), ["machine_id", "slot"])
+    """Tumbling 5-minute CPU load per machine from the usage stream, late rows included."""
+    root, ckpt = _dirs(spark, "machine_load_5min")
+    run_to_end(sj.start_machine_load_5min(spark, table_glob(tables_dir, "task_usage"), root, ckpt))
+    sj.drain_machine_load_5min(spark, root)
+    return sj.machine_load_5min_result(spark, root)
 
 
 def stream_eviction_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,16 +75,26 @@ def task_eviction_rate_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------ machine downtime
 
-_DOWN_STATE = StructType(
+_DOWN_ROW = StructType(
     [
         StructField("machine_id", LongType()),
         StructField("time_us", LongType()),
         StructField("event_type", schemas.MACHINE_EVENTS["event_type"].dataType),
         StructField("cpu", schemas.MACHINE_EVENTS["cpu"].dataType),
-        StructField("anchor", schemas.MACHINE_EVENTS["event_type"].dataType),
     ]
 )
+_DOWN_STATE = StructType([*_DOWN_ROW.fields, StructField("anchor", schemas.MACHINE_EVENTS["event_type"].dataType)])
 _DOWN_META = StructType([StructField("max_time_us", LongType()), StructField("final_until_us", LongType())])
+_CORRECTED = StructType([StructField("machine_id", LongType())])
+
+
+def _earlier_versions(spark: SparkSession, root: str, schema: StructType, version: int) -> DataFrame:
+    """Everything written to ``root`` before this version."""
+    if latest_version(spark, root, before=version) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(StructType([*schema.fields, StructField(VERSION, LongType())])).parquet(root).where(F.col(VERSION) < version).drop(VERSION)
+
+
 def _downtime_step(
     spark: SparkSession, batch: DataFrame | None, root: str, version: int, lateness_us: int, drain: bool
 ) -> None:
@@ -93,46 +103,39 @@ def _downtime_step(
     State per machine: the rows not yet final (later than the finality
     point) plus the last final row, the predecessor of the next ones. Rows are
     final once the largest time seen is more than ``lateness_us`` past them; an
-    ADD becomes an interval when it is final, so no later row can come between
-    it and its predecessor and an emitted interval never changes. Rows arriving
-    from before the previous finality point are too late and only counted; a
-    row exactly ``lateness_us`` late is used.
+    ADD becomes an interval when it is final, so rows in time never change an
+    emitted interval.
+
+    Rows from before the previous finality point are too late. They are
+    counted, and all intervals of their machines are worked out again from the
+    machine's full history and replace what was emitted for it before.
     """
     state = read_latest(spark, f"{root}/state", _DOWN_STATE, before=version)
     meta_df = read_latest(spark, f"{root}/meta", _DOWN_META, before=version)
-    meta = meta_df.first() if meta_df is not None else None
-    prev_max = meta["max_time_us"] if meta else None
-    prev_final = meta["final_until_us"] if meta else None
-
-    rows = None
+    prev_max, prev_final = meta_df.first() if meta_df is not None else (None, None)
+    state = spark.createDataFrame([], _DOWN_STATE) if state is None else state
+    rows, batch_max, late = spark.createDataFrame([], _DOWN_ROW), None, 0
     if batch is not None:
-        rows = batch.where(
-            (F.col("event_type") != MACHINE_UPDATE) & (F.col("time_us") != 0) & not_sentinel()
-        ).select("machine_id", "time_us", "event_type", "cpu").persist()
-        seen = rows.agg(F.max("time_us"), F.count_if(F.col("time_us") < F.lit(prev_final))).first()
-        batch_max, late = seen[0], seen[1] or 0
-    else:
-        batch_max, late = None, 0
+        batch = batch.where(not_sentinel()).select("machine_id", "time_us", "event_type", "cpu").persist()
+        rows = batch.where((F.col("event_type") != MACHINE_UPDATE) & (F.col("time_us") != 0))
+        batch_max = batch.agg(F.max("time_us")).first()[0]
+    too_late = rows.where(F.col("time_us") < F.lit(prev_final))
+    if batch is not None:
+        late = too_late.count()
+        write_version(rows, f"{root}/events", version)
     new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
     if drain:
         final_until = TIME_AFTER_TRACE
     else:
         final_until = None if new_max is None else new_max - lateness_us
-        if prev_final is not None and (final_until is None or final_until < prev_final):
-            final_until = prev_final
-
-    parts = []
-    if state is not None:
-        parts.append(state)
-    if rows is not None:
-        in_time = rows if prev_final is None else rows.where(F.col("time_us") >= F.lit(prev_final))
-        parts.append(in_time.withColumn("anchor", F.lit(0)))
-    if parts:
-        allrows = parts[0]
-        for p in parts[1:]:
-            allrows = allrows.unionByName(p)
-    else:
-        allrows = spark.createDataFrame([], _DOWN_STATE)
+
+    allrows = state.unionByName(rows.withColumn("anchor", F.lit(0)))
+    if late:
+        corrected = too_late.select("machine_id").distinct()
+        write_version(corrected, f"{root}/corrected", version)
+        history = _earlier_versions(spark, f"{root}/events", _DOWN_ROW, version).unionByName(rows)
+        history = history.join(corrected, "machine_id", "left_semi").withColumn("anchor", F.lit(0))
+        allrows = allrows.join(corrected, "machine_id", "left_anti").unionByName(history)
     allrows = allrows.persist()
     fin = F.lit(final_until if final_until is not None else -1)
     w = Window.partitionBy("machine_id").orderBy(
@@ -164,24 +167,18 @@ def _downtime_step(
     pending = allrows.where(F.col("time_us") >= fin)
     next_state = pending.unionByName(final_rows.drop("r").withColumn("anchor", F.lit(1)))
     write_version(next_state.select(*[f.name for f in _DOWN_STATE.fields]), f"{root}/state", version)
-    write_version(
-        spark.createDataFrame([(new_max, final_until)], _DOWN_META), f"{root}/meta", version
-    )
     write_version(spark.createDataFrame([(late,)], "too_late long"), f"{root}/too_late", version)
+    # Written last: the next batch starts from here.
+    write_version(spark.createDataFrame([(new_max, final_until)], _DOWN_META), f"{root}/meta", version)
     allrows.unpersist()
-    if rows is not None:
-        rows.unpersist()
+    if batch is not None:
+        batch.unpersist()
 
 
 def start_machine_downtime(
     spark: SparkSession, source: str, root: str, checkpoint: str, lateness_us: int = 24 * 3_600_000_000, **kw
 ) -> StreamingQuery:
-    """Maintenance downtime intervals emitted as machine events stream in.
-
-    Shards are read in the order of their modification times, which must follow
-    event time up to ``lateness_us``; shards copied in bulk may need their
-    times set first, or rows are counted as too late.
-    """
+    """Maintenance downtime intervals emitted as machine events stream in, in any order."""
     kw, available_now = _split(kw)
     ev = read_stream(spark, source, "machine_events", **kw)
 
@@ -198,43 +195,98 @@ def drain_machine_downtime(spark: SparkSession, root: str) -> None:
 
 
 def machine_downtime_result(spark: SparkSession, root: str) -> DataFrame:
-    return read_all_versions_inferred(spark, f"{root}/intervals")
+    """All intervals emitted, for each machine from its last correction on."""
+    intervals = spark.read.parquet(f"{root}/intervals")
+    if latest_version(spark, f"{root}/corrected") is None:
+        return intervals.drop(VERSION)
+    corrected = spark.read.schema(StructType([*_CORRECTED.fields, StructField(VERSION, LongType())])).parquet(f"{root}/corrected")
+    since = corrected.groupBy("machine_id").agg(F.max(VERSION).alias("since"))
+    found = intervals.join(since, "machine_id", "left").where(F.col("since").isNull() | (F.col(VERSION) >= F.col("since")))
+    return found.drop("since", VERSION)
 
 
 def machine_downtime_too_late(spark: SparkSession, root: str) -> DataFrame:
-    """Rows dropped as later than the allowance, summed over all batches."""
+    """Rows that came later than the allowance, summed over all batches."""
     return read_all_versions_inferred(spark, f"{root}/too_late").agg(F.sum("too_late").alias("too_late"))
 
 
 # ------------------------------------------------------ machine load 5 min
 
-def _load_5min(df: DataFrame, *group) -> DataFrame:
-    return df.groupBy(*group).agg(
+_LOAD = StructType(
+    [
+        StructField("machine_id", LongType()),
+        StructField("slot", LongType()),
+        StructField("rows", LongType()),
+        StructField("cpu_used", schemas.TASK_USAGE["mean_cpu"].dataType),
+        StructField("max_cpu", schemas.TASK_USAGE["max_cpu"].dataType),
+    ]
+)
+_LOAD_META = StructType([StructField("latest_us", LongType())])
+
+
+def machine_load_5min_batch(task_usage: DataFrame) -> DataFrame:
+    """CPU load per machine and 5-minute slot over a whole table."""
+    slot = F.floor(F.col("start_us") / F.lit(US_PER_5_MIN)).cast("long").alias("slot")
+    return task_usage.groupBy("machine_id", slot).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("mean_cpu").alias("cpu_used"), F.max("max_cpu").alias("max_cpu")
     )
 
 
-def machine_load_5min_batch(task_usage: DataFrame) -> DataFrame:
-    """The same per-(machine, slot) load, computed over a whole table."""
-    u = task_usage.withColumn("slot", F.floor(F.col("start_us") / F.lit(US_PER_5_MIN)).cast("long"))
-    return _load_5min(u, "machine_id", "slot")
+def _merge_load(parts: DataFrame) -> DataFrame:
+    """Add up loads that cover different rows of the same machine and slot."""
+    return parts.groupBy("machine_id", "slot").agg(
+        F.sum("rows").alias("rows"), F.sum("cpu_used").alias("cpu_used"), F.max("max_cpu").alias("max_cpu")
+    )
+
+
+def _load_step(spark: SparkSession, batch: DataFrame | None, root: str, version: int, lateness_us: int) -> None:
+    """Add a batch to the open slots and emit those that closed (all of them without a batch).
+
+    A slot closes once the largest start seen is ``lateness_us`` past its end;
+    only open slots are carried from batch to batch. Rows of a slot that
+    closed earlier are emitted as a load of their own, which readers add to it.
+    """
+    meta = read_latest(spark, f"{root}/meta", _LOAD_META, before=version)
+    latest = [meta.first()[0]] if meta is not None else []
+    loads = read_latest(spark, f"{root}/open", _LOAD, before=version)
+    loads = spark.createDataFrame([], _LOAD) if loads is None else loads
+    if batch is not None:
+        batch = machine_load_5min_batch(batch).persist()
+        latest.append(batch.where(F.col("slot") < TIME_AFTER_TRACE // US_PER_5_MIN).agg(F.max("slot") * US_PER_5_MIN).first()[0])
+        loads = _merge_load(loads.unionByName(batch))
+    latest_us = max((v for v in latest if v is not None), default=0)
+    closed = F.lit(True) if batch is None else (F.col("slot") + 1) * US_PER_5_MIN + lateness_us <= latest_us
+    loads = loads.persist()
+    write_version(loads.where(closed), f"{root}/slots", version)
+    write_version(loads.where(~closed), f"{root}/open", version)
+    write_version(spark.createDataFrame([(latest_us,)], _LOAD_META), f"{root}/meta", version)
+    loads.unpersist()
+    if batch is not None:
+        batch.unpersist()
 
 
 def start_machine_load_5min(
-    spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "12 hours", **kw
+    spark: SparkSession, source: str, root: str, checkpoint: str, lateness_us: int = 12 * 3_600_000_000, **kw
 ) -> StreamingQuery:
-    """Tumbling 5-minute CPU load per machine, each slot emitted once when final."""
+    """Tumbling 5-minute CPU load per machine, each slot emitted when it closes and corrected by rows that come later."""
     kw, available_now = _split(kw)
-    u = read_stream(spark, source, "task_usage", **kw).withColumn("t", event_time("start_us")).withWatermark("t", lateness)
-    agg = _load_5min(u, "machine_id", F.window("t", "5 minutes").alias("w"))
-    slots = agg.select(
-        "machine_id",
-        F.floor(F.unix_micros(F.col("w.start")) / F.lit(US_PER_5_MIN)).cast("long").alias("slot"),
-        "rows",
-        "cpu_used",
-        "max_cpu",
-    )
-    return _start(slots, "append", versioned_sink(out), checkpoint, available_now)
+    usage = read_stream(spark, source, "task_usage", **kw)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _load_step(batch.sparkSession, batch, root, batch_id, lateness_us)
+
+    return _start(usage, "append", sink, checkpoint, available_now)
+
+
+def drain_machine_load_5min(spark: SparkSession, root: str) -> None:
+    """At the end of a bounded replay: emit the slots still open."""
+    last = latest_version(spark, f"{root}/meta")
+    _load_step(spark, None, root, 0 if last is None else last + 1, 0)
+
+
+def machine_load_5min_result(spark: SparkSession, root: str) -> DataFrame:
+    """One row per machine and closed slot, corrections included."""
+    return _merge_load(spark.read.schema(_LOAD).parquet(f"{root}/slots"))
 
 
 # --------------------------------------------------------- eviction bursts
