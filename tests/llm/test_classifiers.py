@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelens.llm import quality, toxicity
-from tracelens.llm.training import held_out, labelled_texts
+from tracelens.llm.training import collect_features, held_out, labelled_texts
 
 WORDS = "river stone cloud table green walks quiet under seven paper lamp north field bread glass".split()
 DOCUMENTS = "doc_id long, text string, target string, score double"
@@ -56,13 +56,22 @@ def test_held_out_texts_are_told_apart(spark, train, score, mark, good):
     assert {r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in scored if r["doc_id"] is not None} == {True}
 
 
-@pytest.mark.parametrize("train, score, mark, good", CASES)
-def test_without_labels_or_documents(spark, train, score, mark, good):
-    documents = spark.createDataFrame([(1, "some text", None, None)], DOCUMENTS)
-    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
-    model = train(documents, labels)
-    assert documents.select(score(F.col("text"), model).alias("score")).first()["score"] == 0.5
-    assert documents.limit(0).select(score(F.col("text"), model)).count() == 0
+@pytest.mark.parametrize("labels", [[], [(i, 1, 1) for i in range(30)], [(i, 0, 0) for i in range(30)]])
+def test_without_both_labels_every_text_is_kept(spark, labels):
+    documents = spark.createDataFrame([(i, f"some text {i}", None, None) for i in range(30)], DOCUMENTS)
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int, quality int")
+    toxic = toxicity.toxicity_score(F.col("text"), toxicity.train(documents, labels))
+    good = quality.quality_score(F.col("text"), quality.train(documents, labels))
+    assert documents.where(toxic < 0.01).where(good == 0.5).count() == 30
+    assert documents.limit(0).select(toxic, good).count() == 0
+
+
+def test_features_stay_within_their_limit(spark):
+    features = spark.createDataFrame([(i, bytes(10), bytes(i)) for i in range(20)], "doc_id long, a binary, b binary")
+    got = collect_features(features, ["a", "b"], 200)
+    assert 5 < len(got) < 20 and sum(len(r["a"]) + len(r["b"]) for r in got) <= 200
+    assert got == collect_features(features.repartition(3), ["a", "b"], 200) == sorted(got)
+    assert len(collect_features(features, ["a", "b"], 1000)) == 20
 
 
 def test_sample_is_bounded_and_leaves_out_what_cannot_be_learned(spark):

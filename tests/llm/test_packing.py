@@ -29,6 +29,36 @@ def test_size_is_chosen_by_what_fills_it():
     assert best_fit([900, 500], CAPACITIES)[2].tolist() == [2048, 2048]
 
 
+def _plain_best_fit(lengths, size):
+    """Each piece, from long to short, goes to the open bin with the least room that holds it."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [r for r in rooms if r >= length]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else size) - length)
+    return sorted(size - r for r in rooms)
+
+
+def test_equals_a_plain_best_fit():
+    random = np.random.default_rng(8)
+    for _ in range(300):
+        lengths = random.integers(1, 60, random.integers(1, 60))
+        bins, _, capacity = best_fit(lengths, {20: 21.0, 60: 60.0})
+        # The large size costs less per unit and can always be filled as well, or shrinks at the end.
+        loads = np.bincount(bins, lengths)
+        if lengths.min() > 20:
+            assert sorted(loads) == _plain_best_fit(lengths, 60)
+        assert sorted(np.bincount(best_fit(lengths, {60: 1.0})[0], lengths)) == _plain_best_fit(lengths, 60)
+        assert all(size == (20 if loads[b] <= 20 else 60) for b, size in zip(bins, capacity))
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    ids = [2**60 + 1, 2**60 + 3, None]
+    got = pack(spark.createDataFrame([(i, 10) for i in ids], "doc_id long, size long"), F.col("size")).collect()
+    assert {r["doc_id"] for r in got} == set(ids)
+
+
 @pytest.mark.parametrize("group_rows", [50_000, 300])
 def test_all_pieces_are_placed_without_overlap(spark, group_rows):
     lengths = np.random.default_rng(1).lognormal(7, 1.5, 2000).astype(int).tolist()

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.test_classifiers import _insult, _junk, _texts
 
@@ -43,3 +45,12 @@ def test_one_row_of_each_group_stays(spark):
     expected = [(1, text(1)), (1, text(2)), (None, text(3)), (5, None)]
     assert sorted(map(repr, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(map(repr, expected))
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(i, 0, 0) for i in range(50)], [(i, 1, 1) for i in range(50)]])
+def test_documents_stay_without_labels_of_both_kinds(spark, labels):
+    tables = fresh_work_dir(spark, "pipeline-labels")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tables}/labels.parquet")
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.keep_good_quality):
+        assert stage(spark, docs, tables).count() == 50

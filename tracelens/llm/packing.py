@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,49 +15,73 @@ from pyspark.sql import functions as F
 CAPACITIES = {2048: 2048 * 1.03, 4096: 4096 * 1.06, 8192: 8192 * 1.12, 16384: 16384 * 1.25}
 
 
-def _fill(size: int, remaining: Sequence[int], count: Mapping[int, int]) -> tuple[int, list[tuple[int, int]]]:
-    """Load of a bin filled from the longest remaining piece down, and how many pieces of each length it takes."""
-    room, end, taken = size, len(remaining), []
-    while end := bisect_right(remaining, room, 0, end):
-        end -= 1
-        length = remaining[end]
-        number = min(count[length], room // length) if length else count[length]
-        taken.append((length, number))
-        room -= number * length
-    return size - room, taken
+class _Unplanned:
+    """Pieces that no open bin counts on yet, as numbers by length."""
+
+    def __init__(self, lengths: np.ndarray):
+        lengths, counts = np.unique(lengths[lengths > 0], return_counts=True)
+        self._lengths = lengths.tolist()
+        self._count = dict(zip(self._lengths, counts.tolist()))
+
+    def fill(self, room: int) -> list[tuple[int, int]]:
+        """``(length, number)`` of the pieces that would fill this room, taken from the longest that fits down."""
+        end, taken = len(self._lengths), []
+        while room and (end := bisect_right(self._lengths, room, 0, end)):
+            end -= 1
+            length = self._lengths[end]
+            taken.append((length, min(self._count[length], room // length)))
+            room -= length * taken[-1][1]
+        return taken
+
+    def take(self, length: int, number: int) -> None:
+        """Count up to ``number`` pieces of this length as planned."""
+        left = self._count.get(length, 0) - number
+        if left > 0:
+            self._count[length] = left
+        elif self._count.pop(length, 0):
+            del self._lengths[bisect_left(self._lengths, length)]
 
 
 def best_fit(lengths: Sequence[int], capacities: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bin number, offset and bin capacity of every piece; no piece may exceed the largest capacity.
+    """Bin number, offset and final bin capacity of every piece; no piece may exceed the largest capacity.
 
-    The longest piece left opens a bin, which then takes, again and again, the
-    piece that leaves the least room in it, until none fits. This is tried for
-    every permitted size that holds the first piece, and the size stays whose
-    cost per unit of contents is least: a size that the pieces at hand cannot
-    fill is passed over for one that they can.
+    Pieces are placed from long to short, each into the open bin that it
+    leaves the least room in. If it fits in none, a bin opens. Its size is
+    the one that costs least per unit of what could fill it: pieces still to
+    come that no other open bin was sized for. At the end every bin shrinks to
+    the cheapest permitted size that holds its contents.
     """
     lengths = np.asarray(lengths, np.int64)
-    bins, offsets, chosen = np.zeros((3, len(lengths)), np.int64)
-    waiting: dict[int, list[int]] = defaultdict(list)
-    for piece in range(len(lengths) - 1, -1, -1):
-        waiting[int(lengths[piece])].append(piece)
-    count = {length: len(pieces) for length, pieces in waiting.items()}
-    remaining = sorted(count)
-    number = 0
-    while remaining:
-        fills = {size: _fill(size, remaining, count) for size in capacities if size >= remaining[-1]}
-        size = min(fills, key=lambda s: (capacities[s] / max(fills[s][0], 1), s))
-        offset = 0
-        for length, taken in fills[size][1]:
-            for _ in range(taken):
-                piece = waiting[length].pop()
-                bins[piece], offsets[piece], chosen[piece] = number, offset, size
-                offset += length
-            count[length] -= taken
-            if not count[length]:
-                del remaining[bisect_left(remaining, length)]
-        number += 1
-    return bins, offsets, chosen
+    bins, offsets = np.zeros((2, len(lengths)), np.int64)
+    unplanned = _Unplanned(lengths)
+    loads: list[int] = []
+    room: list[int] = []
+    with_room: dict[int, list[int]] = defaultdict(list)
+    for piece in np.argsort(-lengths, kind="stable").tolist():
+        length = int(lengths[piece])
+        at = bisect_left(room, length)
+        if at < len(room):
+            left = room[at]
+            chosen = with_room[left].pop()
+            if not with_room[left]:
+                del room[at]
+        else:
+            unplanned.take(length, 1)
+            fills = {size: unplanned.fill(size - length) for size in capacities if size >= length}
+            left = min(fills, key=lambda s: (capacities[s] / max(length + sum(x * n for x, n in fills[s]), 1), s))
+            for planned in fills[left]:
+                unplanned.take(*planned)
+            chosen = len(loads)
+            loads.append(0)
+        bins[piece], offsets[piece] = chosen, loads[chosen]
+        loads[chosen] += length
+        left -= length
+        if left:
+            if not with_room[left]:
+                insort(room, left)
+            with_room[left].append(chosen)
+    final = np.array([min((s for s in capacities if s >= load), key=lambda s: (capacities[s], s)) for load in loads], np.int64)
+    return bins, offsets, final[bins] if loads else bins
 
 
 def pack(documents: DataFrame, length: Column, capacities: Mapping[int, float] | None = None, group_rows: int = 50_000) -> DataFrame:
@@ -87,10 +111,14 @@ def pack(documents: DataFrame, length: Column, capacities: Mapping[int, float] |
     # Rows that share a doc_id still spread over groups by their place in it.
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).cast("long"))
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
+    def pack_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         bins, offsets, final = best_fit(rows["length"].to_numpy(), capacities)
-        return rows.drop(columns="group").assign(sequence_id=(int(rows["group"].iloc[0]) << 32) + bins, capacity=final, offset=offsets)
+        first = rows["group"][0].as_py() << 32 if len(rows) else 0
+        places = {"sequence_id": first + bins, "capacity": final, "offset": offsets}
+        return pa.table({name: rows[name] for name in ("doc_id", "piece", "start", "length")} | {name: pa.array(v) for name, v in places.items()})
 
-    fields = "doc_id long, piece long, start long, length long, sequence_id long, capacity long, offset long"
-    return dealt.groupBy("group").applyInPandas(pack_group, fields)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("group").applyInArrow(
+        pack_group, f"doc_id {kind}, piece long, start long, length long, sequence_id long, capacity long, offset long"
+    )

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.llm.training import labelled_texts
+from tracelens.llm.training import collect_features, labelled_texts
 from tracelens.llm.words import WordTable
 
 BITS = 18
@@ -83,7 +83,13 @@ def fit_ftrl(
     l1: float = 0.002,
     l2: float = 0.05,
 ) -> QualityModel:
-    """Follow-the-regularised-leader over ``(weight numbers, values, label)`` examples, one at a time."""
+    """Follow-the-regularised-leader over ``(weight numbers, values, label)`` examples, one at a time.
+
+    Without both labels nothing tells good texts apart: the model stays empty
+    and scores every text 0.5.
+    """
+    if len({label for _, _, label in examples}) < 2:
+        examples = []
     z, n = np.zeros(_MASK + 2), np.zeros(_MASK + 2)
 
     def weights(i):
@@ -102,10 +108,13 @@ def fit_ftrl(
     return QualityModel(fitted[:-1].astype(np.float32), float(fitted[-1]))
 
 
-def train(documents: DataFrame, labels: DataFrame, target: str = "quality", max_rows: int = 4000, max_bytes: int = 65_536) -> QualityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, target: str = "quality", max_rows: int = 4000, max_bytes: int = 65_536, max_total: int = 128 << 20
+) -> QualityModel:
     """Fit on at most ``max_rows`` labelled texts of at most ``max_bytes``; executors extract the n-grams.
 
-    Without any labelled text the model is empty and scores every text 0.5.
+    ``max_total`` bounds the n-grams of all texts, in bytes, and with them what
+    the process that fits the model holds.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,14 +129,14 @@ def train(documents: DataFrame, labels: DataFrame, target: str = "quality", max_
             yield pd.DataFrame(rows, columns=["doc_id", "target", "numbers", "shares"])
 
     sample = labelled_texts(documents, labels, target, max_rows, max_bytes)
-    rows = sample.mapInPandas(extract, "doc_id long, target int, numbers binary, shares binary").collect()
+    features = sample.mapInPandas(extract, "doc_id long, target int, numbers binary, shares binary")
     examples = [
         (
             np.append(np.frombuffer(r["numbers"], np.int32), _MASK + 1),
             np.append(np.frombuffer(r["shares"], np.float32), 1.0),
             r["target"],
         )
-        for r in sorted(rows, key=lambda r: r["doc_id"])
+        for r in collect_features(features, ["numbers", "shares"], max_total)
     ]
     return fit_ftrl(examples)
 

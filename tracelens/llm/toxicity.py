@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.llm.training import labelled_texts
+from tracelens.llm.training import collect_features, labelled_texts
 from tracelens.llm.words import WordTable
 
 BUCKETS = 1 << 20
@@ -33,6 +33,8 @@ DIMENSIONS = 4
 INPUTS = CHANNELS + DIMENSIONS
 WIDTHS = (1, 2, 3)
 FILTERS = 4
+# Log-odds of every text while no toxic and clean texts are known.
+UNKNOWN = -50.0
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|/\\-_=+~`«»“”„¿¡…"
 
 # Frequent function words that tell the four languages apart.
@@ -183,15 +185,15 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 12, least: int = 8
     evidence of its words; otherwise words seen once would give it away. For
     the same reason only entries seen in ``common`` texts get a vector. A
     language with fewer than ``least`` texts of either label keeps the cut
-    found over all languages. Without both labels every text scores 0.5 or
-    below.
+    found over all languages. Without both labels nothing tells toxic texts
+    apart, and every text scores (almost) 0.
     """
     labels = np.array([label for _, label in examples], float)
     cuts = np.zeros(len(FUNCTION_WORDS) + 1)
     table = np.zeros((CHANNELS, BUCKETS), np.float32)
     vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     if not 0 < labels.sum() < len(labels):
-        return ToxicityModel(table, vectors, [np.zeros((w, INPUTS, FILTERS)) for w in WIDTHS], np.zeros(FILTERS * len(WIDTHS)), 0.0, cuts)
+        return ToxicityModel(table, vectors, [np.zeros((w, INPUTS, FILTERS)) for w in WIDTHS], np.zeros(FILTERS * len(WIDTHS)), UNKNOWN, cuts)
     rate = labels.mean()
     seen, toxic = np.zeros((2, CHANNELS, BUCKETS), np.float32)
     for rows, label in examples:
@@ -221,8 +223,14 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = 12, least: int = 8
     return ToxicityModel(table, vectors, filters, output, intercept, cuts)
 
 
-def train(documents: DataFrame, labels: DataFrame, target: str = "toxic", max_rows: int = 4000, max_bytes: int = 65_536) -> ToxicityModel:
-    """Fit on at most ``max_rows`` labelled texts of at most ``max_bytes``; executors hash the words."""
+def train(
+    documents: DataFrame, labels: DataFrame, target: str = "toxic", max_rows: int = 4000, max_bytes: int = 65_536, max_total: int = 128 << 20
+) -> ToxicityModel:
+    """Fit on at most ``max_rows`` labelled texts of at most ``max_bytes``; executors hash the words.
+
+    ``max_total`` bounds the hashes of all texts, in bytes, and with them what
+    the process that fits the model holds.
+    """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordTable(_buckets)
@@ -231,8 +239,8 @@ def train(documents: DataFrame, labels: DataFrame, target: str = "toxic", max_ro
             yield pd.DataFrame({"doc_id": batch["doc_id"], "target": batch["target"], "words": hashed})
 
     sample = labelled_texts(documents, labels, target, max_rows, max_bytes)
-    rows = sample.mapInPandas(extract, "doc_id long, target int, words binary").collect()
-    return fit([(np.frombuffer(r["words"], np.int32).reshape(-1, CHANNELS + 1), r["target"]) for r in sorted(rows, key=lambda r: r["doc_id"])])
+    rows = collect_features(sample.mapInPandas(extract, "doc_id long, target int, words binary"), ["words"], max_total)
+    return fit([(np.frombuffer(r["words"], np.int32).reshape(-1, CHANNELS + 1), r["target"]) for r in rows])
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

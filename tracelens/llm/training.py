@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tracelens.llm.sampling import bounded_sample
+from tracelens.session import settle
 
 FOLDS = 5
 
@@ -39,3 +40,17 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, target: str, max_row
         .join(F.broadcast(sample), "doc_id")
         .dropDuplicates(["doc_id"])
     )
+
+
+def collect_features(features: DataFrame, columns: list[str], max_bytes: int) -> list[Row]:
+    """Rows of a sample, by doc_id, whose binary ``columns`` hold at most ``max_bytes`` together.
+
+    If they hold more, rows are taken in the order of a hash of their ids, the
+    same on every run, until the limit is reached.
+    """
+    size = sum((F.octet_length(c) for c in columns), F.lit(0)).cast("long")
+    stored = settle(features)
+    # The window runs over the few thousand ids of the sample.
+    upto = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = stored.select("doc_id", size.alias("size")).withColumn("upto", upto).where(F.col("upto") <= max_bytes).select("doc_id")
+    return sorted(stored.join(within, "doc_id").collect(), key=lambda r: r["doc_id"])
