@@ -133,6 +133,27 @@ def test_plain_reader_and_compaction_stop_at_an_unparsable_line(spark, odd_dir):
             compact_shards(spark, "machine_events", folder, tempfile.mkdtemp(prefix="compact-") + "/table")
 
 
+@pytest.mark.parametrize("table", ["machine_events", "job_events", "task_events", "task_usage", "machine_meta"])
+def test_a_broken_line_stops_every_query(spark, odd_dir, table):
+    """Made-up broken lines: one short, one long, one with text in the last numeric field."""
+    from tracelens.sources import text
+
+    read, fields = getattr(text, f"read_{table}"), schemas.TABLES[table].fields
+    good = pq.read_table(os.path.join(odd_dir, f"{table}.parquet")).slice(0, 1).to_pylist()
+    line = _csv_text(good).strip("\n").split(",")
+    last = max(i for i, f in enumerate(fields) if f.dataType.simpleString() != "string")
+    for bad in (line[:2], [*line, "extra"], [*line[:last], "many", *line[last + 1 :]]):
+        folder = tempfile.mkdtemp(prefix="shards-")
+        with open(f"{folder}/part-0.csv", "w") as f:
+            f.write(",".join(line) + "\n" + ",".join(bad) + "\n")
+        queries = [read(spark, folder).select(c) for c in (fields[0].name, fields[1].name, fields[-1].name)]
+        for query in (*queries, read(spark, folder).groupBy().count()):
+            with pytest.raises(Exception, match=f"unparsable line in {table}"):
+                query.collect()
+        with pytest.raises(Exception, match=f"unparsable line in {table}"):
+            read(spark, folder).count()
+
+
 def test_white_space_of_any_kind_is_stripped(spark):
     from tracelens.functions.text import strip
 

@@ -13,5 +13,4 @@ SELECT f.scheduling_class, count(*) AS tasks, avg(avg_cpu_request - avg_mean_cpu
        avg(avg_ram_request - avg_assigned_mem) AS ram_slack,
        CAST(count(*) FILTER (WHERE avg_mean_cpu > avg_cpu_request) AS BIGINT) AS over_cpu_tasks
 FROM r JOIN u USING (job_id, task_index) LEFT JOIN f USING (job_id, task_index)
-WHERE avg_mean_cpu IS NOT NULL AND avg_assigned_mem IS NOT NULL
 GROUP BY f.scheduling_class

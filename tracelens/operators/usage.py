@@ -334,9 +334,9 @@ def usage_gaps_per_task(task_usage: DataFrame) -> DataFrame:
 def request_slack_by_class(request_usage: DataFrame, task_events: DataFrame) -> DataFrame:
     """Per class: tasks, mean unused CPU and memory request, tasks using more CPU than requested.
 
-    Only tasks with all four means take part.
+    Every task counts; one without a figure is left out of the means that need it.
     """
-    tagged = request_usage.dropna(subset=["avg_cpu_request", "avg_ram_request", "avg_mean_cpu", "avg_assigned_mem"]).join(
+    tagged = request_usage.join(
         task_first_attributes(task_events).select(*TASK_KEY, "scheduling_class"), list(TASK_KEY), "left"
     )
     return tagged.groupBy("scheduling_class").agg(

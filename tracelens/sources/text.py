@@ -60,14 +60,15 @@ def read_raw_shards(
 def read_typed_shards(spark: SparkSession, name: str, paths: str | Sequence[str]) -> DataFrame:
     """The declared columns of every line of table ``name``.
 
-    A line that does not parse stops the job and is named in the error, so no
-    row is lost unseen. ``tracelens.sources.ingest`` loads shards with such
-    lines and keeps them, with a reason, in its quarantine.
+    A line that does not parse stops the job and is named in the error,
+    whichever columns the job reads, so no row is lost unseen.
+    ``tracelens.sources.ingest`` loads shards with such lines and keeps them,
+    with a reason, in its quarantine.
     """
     names = [f.name for f in schemas.TABLES[name].fields]
-    # Spark reads the raw line only together with a declared column.
-    first = F.coalesce(F.col(names[0]).cast("string"), F.lit("unreadable"))
-    problem = F.concat(F.lit(f"unparsable line in {name}, {names[0]} "), first, F.lit(": "), F.col(CORRUPT))
+    # Spark only parses the columns a query needs. The error quotes all of them, so every field is always checked.
+    understood = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in names])
+    problem = F.concat(F.lit(f"unparsable line in {name}: "), F.col(CORRUPT), F.lit(" was read as "), understood)
     parsed = F.col(CORRUPT).isNull() | F.raise_error(problem).cast("boolean")
     return read_raw_shards(spark, name, paths).where(parsed).select(*names)
 
