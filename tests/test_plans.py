@@ -15,9 +15,13 @@ EAGER = {
     "ingest_machine_meta", "compact_trace_shards", "machine_state_upsert", "run_named_analysis",
     "colocation_job_components", "machine_failure_propagation", "eviction_risk_classifier",
     "machine_load_profile_clusters", "task_usage_forecast",
+    "task_usage_hourly_archive", "task_history",
 }
 # Jobs that read a checkpointed intermediate, which shows as an RDD scan.
-CHECKPOINTED = {"approx_distinct_tasks_per_user", "user_cpu_usage_share"}
+CHECKPOINTED = {
+    "approx_distinct_tasks_per_user", "user_cpu_usage_share", "scheduling_delay_percentiles_by_class",
+    "recurring_job_request_advice", "eviction_causes", "eviction_recovery_by_class",
+}
 LAZY = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
     if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in EAGER

@@ -39,12 +39,14 @@ def test_interval_join_equals_brute_force(spark, ivs, pts, bucket):
 
 @SETTINGS
 @given(
-    st.lists(st.tuples(st.sampled_from([None, 0, 1]), st.integers(-10**12, 10**12)), min_size=1, max_size=80),
+    st.sampled_from(["long", "double"]),
+    st.lists(st.tuples(st.sampled_from([None, 0, 1]), st.integers(-10**12, 10**12) | st.integers(0, 5)), min_size=1, max_size=80),
     st.lists(st.floats(0.01, 1.0), min_size=1, max_size=3),
 )
-def test_exact_percentiles_equal_nearest_rank(spark, rows, qs):
-    df = spark.createDataFrame(rows, "g int, v long")
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", qs, steps_per_octave=2).collect()}
+def test_exact_percentiles_equal_nearest_rank(spark, kind, rows, qs):
+    rows = [(g, v if kind == "long" else v / 8) for g, v in rows]
+    df = spark.createDataFrame(rows, f"g int, v {kind}")
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", qs).collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.joins import join_keys
+from tracelens.session import settle
 
 
 def _col(c: str | Column) -> Column:
@@ -127,66 +128,40 @@ def pearson_zero_filled(x: Column, y: Column) -> Column:
     return pearson(F.coalesce(x, F.lit(0.0)), F.coalesce(y, F.lit(0.0)))
 
 
-def _log_bucket(v: Column, steps_per_octave: int) -> Column:
-    """Order-preserving bucket of a long: sign, then octave, then a sub-step."""
-    a = F.abs(v).cast("double")
-    mag = F.when(a < 1, F.lit(0)).otherwise(
-        F.floor(F.log2(a + 1.0) * F.lit(float(steps_per_octave))).cast("long") + 1
-    )
-    return F.when(v < 0, -mag).otherwise(mag)
-
-
-def _narrow(values: DataFrame, wanted: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
-    """For each wanted rank ``k`` within ``keys``, the ``part`` that holds it and the rank within that part."""
-    counts = values.groupBy(*keys, part).agg(F.sum("c").alias("c"))
-    below = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("upto", F.sum("c").over(below))
-    return (
-        join_keys(wanted, counts, keys)
-        .where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("c") < F.col("k")))
-        .withColumn("k", F.col("k") - (F.col("upto") - F.col("c")))
-        .drop("c", "upto")
-    )
-
-
-def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str, quantiles: Sequence[float], steps_per_octave: int = 64) -> DataFrame:
-    """Exact nearest-rank percentiles of a long column per group, and the exact mean.
+def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str, quantiles: Sequence[float]) -> DataFrame:
+    """Exact nearest-rank percentiles of a numeric column per group, and the mean.
 
     The q-percentile of a group of n values is its k-th smallest value with
     k = ceil(q * n): the smallest v such that at least q * n values are <= v.
 
-    Values are first counted, map-side, per (group, value). Counts per
-    logarithmic bucket then locate the bucket of each wanted rank, counts per
-    finer bucket the part of it, and only the values of those parts are put in
-    order. So no task orders a whole group, even one with most of the rows.
+    Values are counted, map-side, per (group, value) and then partitioned by
+    ranges of both. Totals per partition tell which one holds each wanted
+    rank, and only that one is put in order. So no task orders a whole group,
+    even one with most of the rows.
 
     Columns: the group columns, ``n``, ``mean`` and one column ``p{i}`` per
     quantile, in the order given.
     """
-    g = list(group_cols)
-    v = F.col("v")
-    values = (
-        df.select(*g, F.col(value_col).cast("long").alias("v"))
-        .where(v.isNotNull())
-        .groupBy(*g, "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("bucket", _log_bucket(v, steps_per_octave))
-        .withColumn("part", _log_bucket(v, 1024 * steps_per_octave))
-    )
-    sizes = values.groupBy(*g).agg(
-        F.sum("c").alias("n"), (F.sum(v.cast("decimal(38,0)") * F.col("c")) / F.sum("c")).cast("double").alias("mean")
-    )
-    qs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(quantiles)])
-    ranks = sizes.select(*g, "n", F.inline(qs)).select(
-        *g, "qi", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1)).cast("long").alias("k")
+    g, c = list(group_cols), F.col("c")
+    whole = df.schema[value_col].dataType.typeName() in ("byte", "short", "integer", "long")
+    values = df.select(*g, F.col(value_col).alias("v")).where(F.col("v").isNotNull()).groupBy(*g, "v").agg(F.count(F.lit(1)).alias("c"))
+    # Kept, because the ranges come from a sample and must not change between the two reads.
+    values = settle(values.repartitionByRange(*g, "v").withColumn("part", F.spark_partition_id()))
+    total = F.sum((F.col("v").cast("decimal(38,0)") if whole else F.col("v")) * c)
+    upto = Window.partitionBy(*g).orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*g)
+    parts = (
+        values.groupBy(*g, "part")
+        .agg(F.sum(c).alias("c"), total.alias("total"))
+        .select(*g, "part", (F.sum(c).over(upto) - c).alias("below"), c, F.sum(c).over(group).alias("n"), F.sum("total").over(group).alias("total"))
     )
-    located = _narrow(values, ranks, g, "bucket")
-    inside = join_keys(values, located.select(*g, "bucket").distinct(), [*g, "bucket"], "left_semi")
-    located = _narrow(inside, located, [*g, "bucket"], "part")
-    inside = join_keys(inside, located.select(*g, "bucket", "part").distinct(), [*g, "bucket", "part"], "left_semi")
-    picked = (
-        _narrow(inside, located, [*g, "bucket", "part"], "v")
-        .groupBy(*g)
-        .agg(*[F.max(F.when(F.col("qi") == i, v)).alias(f"p{i}") for i in range(len(quantiles))])
+    ranks = F.array(*[F.struct(F.lit(i).alias("quantile"), F.greatest(F.ceil(F.lit(float(q)) * F.col("n")), F.lit(1)).alias("k")) for i, q in enumerate(quantiles)])
+    wanted = parts.select("*", F.inline(ranks)).where((F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + c)).drop("c")
+    inside = Window.partitionBy(*g, "part", "quantile").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = join_keys(values, wanted, [*g, "part"]).withColumn("upto", F.col("below") + F.sum(c).over(inside))
+    picked = picked.where((F.col("upto") >= F.col("k")) & (F.col("upto") - c < F.col("k")))
+    return picked.groupBy(*g).agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        (F.max("total") / F.max("n")).cast("double").alias("mean"),
+        *[F.max(F.when(F.col("quantile") == i, F.col("v"))).alias(f"p{i}") for i in range(len(quantiles))],
     )
-    return join_keys(sizes, picked, g, "left") if g else sizes.crossJoin(picked)

@@ -117,3 +117,49 @@ def schedules_on_absent_machines(task_events: DataFrame, machine_events: DataFra
             F.when(F.col("known"), F.lit("down")).otherwise(F.lit("unknown")).alias("reason"),
         )
     )
+
+
+# How the tables refer to each other: from, to, and the kind of key.
+LINKS = (
+    ("task_usage", "task_events", "task"),
+    ("task_events", "task_usage", "task"),
+    ("task_events", "job_events", "job"),
+    ("job_events", "task_events", "job"),
+    ("task_usage", "machine_events", "machine"),
+    ("task_events", "machine_events", "machine"),
+)
+_KEYS = {"task": ("job_id", "task_index"), "job": ("job_id", None), "machine": ("machine_id", None)}
+
+
+def trace_link_coverage(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each link between two tables: rows and keys, and how many of them the other table lacks.
+
+    Every table is read once. Its rows are counted per key, map-side, for all
+    its links together; the counts of all tables then meet in one shuffle.
+    """
+    counts = []
+    for name, df in tables.items():
+        kinds = {kind for a, b, kind in LINKS if name in (a, b)}
+        keys = [F.struct(F.lit(kind).alias("kind"), *[(F.col(c) if c else F.lit(0)).cast("long").alias(k) for k, c in zip("ab", _KEYS[kind])]) for kind in sorted(kinds)]
+        rows = df.select(F.inline(F.array(*keys))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        counts.append(rows.groupBy("kind", "a", "b").agg(F.count(F.lit(1)).alias(name)))
+    every = counts[0]
+    for more in counts[1:]:
+        every = every.unionByName(more, allowMissingColumns=True)
+    every = every.groupBy("kind", "a", "b").agg(*[F.sum(name).alias(name) for name in tables])
+    figures = []
+    for i, (origin, target, kind) in enumerate(LINKS):
+        here = (F.col("kind") == kind) & F.col(origin).isNotNull()
+        missing = here & F.col(target).isNull()
+        figures += [
+            F.coalesce(F.sum(F.when(here, F.col(origin))), F.lit(0)).alias(f"key_rows{i}"),
+            F.count_if(here).alias(f"keys{i}"),
+            F.count_if(missing).alias(f"missing_keys{i}"),
+            F.coalesce(F.sum(F.when(missing, F.col(origin))), F.lit(0)).alias(f"missing_rows{i}"),
+        ]
+    names = ("key_rows", "keys", "missing_keys", "missing_rows")
+    links = [
+        F.struct(F.lit(origin).alias("from_table"), F.lit(target).alias("to_table"), *[F.col(f"{name}{i}").alias(name) for name in names])
+        for i, (origin, target, _) in enumerate(LINKS)
+    ]
+    return every.agg(*figures).select(F.inline(F.array(*links)))

@@ -14,7 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.functions.charts import line_series, scatter_points
-from tracelens.operators import approx, graph, lifecycle, machines, meta, models, quality, scheduling, usage, windows
+from tracelens.operators import (
+    approx,
+    archive,
+    attempt_usage,
+    demand,
+    evictions,
+    graph,
+    lifecycle,
+    machines,
+    meta,
+    models,
+    neighbours,
+    quality,
+    scheduling,
+    usage,
+    windows,
+)
 from tracelens.plans.state import upsert_machine_state
 from tracelens.schemas import TABLES
 from tracelens.session import fresh_work_dir
@@ -482,3 +498,70 @@ def task_usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schedules_on_absent_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Task placements onto machines that were not up at that moment."""
     return quality.schedules_on_absent_machines(_t(spark, tables_dir, "task_events"), _t(spark, tables_dir, "machine_events"))
+
+
+def trace_link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How completely the trace's tables refer to each other."""
+    names = ("machine_events", "job_events", "task_events", "task_usage")
+    return quality.trace_link_coverage({name: _t(spark, tables_dir, name) for name in names})
+
+
+# ------------------------------------------------------- demand and trouble
+
+def user_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most tasks, CPU and memory each user had running at one moment."""
+    return demand.user_peak_demand(_t(spark, tables_dir, "task_events"))
+
+
+def recurring_job_request_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU and memory that past runs of recurring jobs suggest requesting."""
+    return demand.recurring_job_request_advice(*[_t(spark, tables_dir, name) for name in ("job_events", "task_events", "task_usage")])
+
+
+def cpu_spent_by_attempt_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU work by how the attempt that did it ended, per class."""
+    return attempt_usage.cpu_spent_by_attempt_outcome(_t(spark, tables_dir, "task_usage"), task_attempts(spark, tables_dir))
+
+
+def attempt_memory_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast and how steadily each attempt's memory grows."""
+    return attempt_usage.attempt_memory_growth(_t(spark, tables_dir, "task_usage"), task_attempts(spark, tables_dir))
+
+
+def eviction_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What can explain every task eviction: a removed machine, a more important task or overcommitted CPU."""
+    slots = overcommitted_machine_slots(spark, tables_dir)
+    return evictions.eviction_causes(_t(spark, tables_dir, "task_events"), _t(spark, tables_dir, "machine_events"), slots)
+
+
+def eviction_recovery_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether, how soon and where evicted tasks run again, per class."""
+    return evictions.eviction_recovery_by_class(task_attempts(spark, tables_dir))
+
+
+def failure_prone_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per machine against those that its mix of tasks explains."""
+    return evictions.failure_prone_machines(task_attempts(spark, tables_dir))
+
+
+def noisy_neighbour_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much slower other jobs run beside each job."""
+    return neighbours.noisy_neighbour_jobs(_t(spark, tables_dir, "task_usage"))
+
+
+# ----------------------------------------------------------- derived tables
+
+def task_usage_hourly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes hourly usage per task, stored by day, and returns it."""
+    path = fresh_work_dir(spark, "hourly_usage")
+    archive.write_hourly_archive(_t(spark, tables_dir, "task_usage"), path)
+    written = archive.task_usage_hourly(_t(spark, tables_dir, "task_usage")).schema
+    columns = [*archive.HOURLY, "day", "measured_us", "cpu_core_seconds", "mem_seconds", "peak_cpu", "peak_mem"]
+    return spark.read.schema(written).parquet(path).select(*columns)
+
+
+def task_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one row per task with what all logs say about it, and returns it."""
+    path = fresh_work_dir(spark, "task_history")
+    archive.task_history(*[_t(spark, tables_dir, name) for name in ("job_events", "task_events", "task_usage")]).write.parquet(path)
+    return spark.read.parquet(path)
