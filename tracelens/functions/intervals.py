@@ -30,6 +30,7 @@ def interval_join(
     at: str,
     bucket_us: int = DEFAULT_BUCKET_US,
     how: str = "inner",
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """Join of intervals and points on equal ``keys`` and ``start < at < end``.
 
@@ -38,6 +39,10 @@ def interval_join(
     carrying the columns of both sides (the keys once). Column names other
     than the keys must differ between the two sides.
 
+    ``times`` may give rows that hold the same points under the same column
+    name and cost less to read, if ``points`` are an aggregate; only their
+    smallest and largest time are looked up.
+
     With ``how="left"`` intervals without a match are kept too (inverted ones
     included), with NULL point columns, once per bucket they span; aggregate
     per interval to count them once.
@@ -45,10 +50,13 @@ def interval_join(
     keys = list(keys)
     b = F.lit(bucket_us)
     # No interval ends after the largest long, so a point there matches nothing.
-    pts = points.where(F.col(at) < F.lit(TIME_AFTER_TRACE))
+    in_trace = F.col(at) < F.lit(TIME_AFTER_TRACE)
+    pts = points.where(in_trace)
     first = F.floor(F.col(start) / b)
     last = F.floor((F.col(end) - 1) / b)
-    earliest, latest = pts.agg(F.min(at)).scalar(), pts.agg(F.max(at)).scalar()
+    # Both ends of the points' time range come from one subquery.
+    span = (points if times is None else times).where(in_trace).agg(F.struct(F.min(at).alias("earliest"), F.max(at).alias("latest"))).scalar()
+    earliest, latest = span["earliest"], span["latest"]
     low, high = F.greatest(first, F.col("__low")), F.least(last, F.col("__high"))
     meets = (F.col(end) > F.col(start)) & F.col("__low").isNotNull() & (low <= high)
     iv = intervals if how == "left" else intervals.where(F.col(end) > F.col(start))

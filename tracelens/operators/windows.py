@@ -45,10 +45,10 @@ def window_event_counts(task_usage: DataFrame, task_events: DataFrame) -> DataFr
     )
     # Count events per (machine, time) first: repeated rows and bursts at one
     # instant then cost one candidate in the range join.
-    ev = ev.groupBy("machine_id", "ev_time").agg(
+    counted = ev.groupBy("machine_id", "ev_time").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_evict").alias("n_evict")
     )
-    matched = interval_join(usage_windows(task_usage), ev, ["machine_id"], "start_us", "end_us", "ev_time")
+    matched = interval_join(usage_windows(task_usage), counted, ["machine_id"], "start_us", "end_us", "ev_time", times=ev)
     return matched.groupBy(*WINDOW_KEY).agg(
         F.max("usage_rows").alias("usage_rows"),
         F.sum("n").alias("events"),
@@ -92,13 +92,9 @@ def peak_usage_eviction_correlation(task_usage: DataFrame, task_events: DataFram
     a single pass over usage.
     """
     windows = usage_windows(task_usage).where(F.col("start_us") < F.col("end_us")).select(*WINDOW_KEY, "peak_cpu")
-    ev = (
-        placed_events(task_events)
-        .where(F.col("event_type") == EVICT)
-        .groupBy("machine_id", F.col("time_us").alias("ev_time"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    matched = interval_join(windows, ev, ["machine_id"], "start_us", "end_us", "ev_time", how="left")
+    ev = placed_events(task_events).where(F.col("event_type") == EVICT).select("machine_id", F.col("time_us").alias("ev_time"))
+    counted = ev.groupBy("machine_id", "ev_time").agg(F.count(F.lit(1)).alias("n"))
+    matched = interval_join(windows, counted, ["machine_id"], "start_us", "end_us", "ev_time", how="left", times=ev)
     allw = matched.groupBy(*WINDOW_KEY).agg(
         F.max("peak_cpu").alias("peak_cpu"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("evictions")
     )

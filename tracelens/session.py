@@ -7,23 +7,24 @@ the executor that wrote it.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session: ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` when set; otherwise a folder under the session's
-    warehouse directory, which a cluster keeps on shared storage too.
+    A session with a local master may leave it unset; a folder under its
+    warehouse directory serves then. On a cluster that directory may be local
+    to one machine, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = f"{warehouse.rstrip('/')}/_tracelens_checkpoints"
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tracelens_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
