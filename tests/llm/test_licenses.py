@@ -23,6 +23,11 @@ CASES = [
     (BSD.replace("endorse", "praise"), ["BSD-2-Clause"]),
     ("Either version 3 of the license, or any later version. You can redistribute it and/or modify it under the terms of the GNU General Public License.", []),
     ("You can redistribute it and/or modify it under the terms of the GNU General Public License; either version 3 of the License, or (at your option) any later version.", ["GPL-3.0-or-later"]),
+    ("This project is not licensed under the MIT License.", []),
+    ("It isn't released under the terms of the GNU GPL, version 3, but licensed under the MIT License.", ["MIT"]),
+    ("Not only released under the MIT License.", ["MIT"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("My driver's license: lost. The license MIT asked for.", []),
     ("word " * 100_000 + ". Released under the MIT License.", ["MIT"]),
 ]
 
@@ -58,6 +63,19 @@ NOTICES = [
     ("Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply.", "CC-BY-SA"),
     ("Shared and available under CC BY-NC-SA 4.0", "CC-BY-NC-SA"),
     ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at the site.", "EPL-2.0"),
+    ("are made available under the terms of the Eclipse Public License v1.0", "EPL-1.0"),
+    ("// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file)", "BSL-1.0"),
+    ("This software is provided 'as-is', without any express or implied warranty.\nPermission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it.", "Zlib"),
+    ("// SPDX-License-Identifier: MIT\nint main() {}", "MIT"),
+    ("/* SPDX-License-Identifier: Apache-2.0 */", "Apache-2.0"),
+    ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0-only"),
+    ("# SPDX-License-Identifier: GPL-2.0\nobj-y += x.o", "GPL-2.0-only"),
+    ("# SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0-or-later"),
+    ("# SPDX-License-Identifier: GPL-2.0+", "GPL-2.0-or-later"),
+    ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("License: MIT", "MIT"),
+    ("Name: x\nLicense: BSL-1.0\n", "BSL-1.0"),
     ("This is free and unencumbered software released into the public domain.", "Unlicense"),
 ]
 

@@ -16,6 +16,8 @@ _UNDER = (
     r"((licen[sc]ed|released|distributed|published|available|licen[sc]es this \w+ to you) under|subject to|governed by"
     r"|(under|subject to|governed by) (the )?terms( and conditions)? of( version \d( \d)? of)?) ((a|an|the) )?"
 )
+# A tag that names licences: "SPDX-License-Identifier: A OR B" or "License: A".
+_TAG = r"licen[sc]e( identifier)? field( [^.]{1,60} (or|and))?( gnu| the)?"
 _GPL = r"(gnu )?(general public licen[sc]e|gpl)( gpl)?"
 _LATER = r"( 0)?( of the licen[sc]e)?( as published by the free software foundation)? or (at your option )?(any )?(later|newer|higher)"
 _CC_BY = rf"{_UNDER}(creative commons (cc )?(attribution|by)|cc (attribution|by))"
@@ -59,9 +61,37 @@ SENTENCES = {
     "cc-by": rf"{_CC_BY}(?!{_NC}|{_SA}|{_ND})( |$)",
     "cc0": rf"(dedicated to the public domain|(waived|dedicated) all copyright and related (or|and) neighbou?ring rights|{_UNDER}(creative commons )?(cc0|zero)|marked (with )?cc0|cc0 1 0 universal)",
     "unlicense": rf"(this is free and unencumbered software released into the public domain|{_UNDER}unlicen[sc]e)",
+    "epl-2": rf"{_UNDER}(eclipse public licen[sc]e|epl) ?(version |v ?)?2( |$)",
+    "epl-1": rf"{_UNDER}(eclipse public licen[sc]e|epl) ?(version |v ?)?1( |$)",
+    "boost": rf"{_UNDER}boost software licen[sc]e",
+    "zlib-by-name": rf"{_UNDER}zlib( libpng)? licen[sc]e",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications",
     "rights-reserved": r"all rights reserved",
 }
 
+# How tags name each licence, after normalising.
+TAGS = {
+    "MIT": r"(mit|expat)",
+    "ISC": r"isc",
+    "Apache-2.0": r"(apache|asl)( software)?( licen[sc]e)?( version)? v?2( 0)?",
+    "GPL-3.0-only": r"gpl ?v?3( 0)?( only)?(?! 0| only| or later)",
+    "GPL-2.0-only": r"gpl ?v?2( 0)?( only)?(?! 0| only| or later)",
+    "GPL-3.0-or-later": r"gpl ?v?3( 0)? or later",
+    "GPL-2.0-or-later": r"gpl ?v?2( 0)? or later",
+    "LGPL": r"lgpl\w*",
+    "AGPL": r"agpl\w*",
+    "BSD-3-Clause": r"(bsd 3 clause|3 clause bsd)",
+    "BSD-2-Clause": r"(bsd 2 clause|2 clause bsd)",
+    "MPL-2.0": r"mpl ?v?2( 0)?",
+    "EPL-2.0": r"epl ?v?2( 0)?",
+    "EPL-1.0": r"epl ?v?1( 0)?",
+    "BSL-1.0": r"(bsl 1 0|boost)",
+    "Zlib": r"zlib",
+    "CC0-1.0": r"cc0",
+    "Unlicense": r"unlicense",
+}
+SENTENCES |= {f"tag-{licence.lower()}": rf"{_TAG} {name}( |$)" for licence, name in TAGS.items()}
+
 # Licences and the sentences that show them, in this order; a licence may have several rules.
 RULES = (
     ("MIT", ("mit-by-name",)),
@@ -89,6 +119,12 @@ RULES = (
     ("CC-BY", ("cc-by",)),
     ("CC0-1.0", ("cc0",)),
     ("Unlicense", ("unlicense",)),
+    ("EPL-2.0", ("epl-2",)),
+    ("EPL-1.0", ("epl-1",)),
+    ("BSL-1.0", ("boost",)),
+    ("Zlib", ("zlib-by-name",)),
+    ("Zlib", ("zlib-grant",)),
+    *((licence, (f"tag-{licence.lower()}",)) for licence in TAGS),
 )
 # A shorter rule is not reported where a longer one of the same family holds.
 OVERRIDES = {"BSD-2-Clause": "BSD-3-Clause"}
@@ -99,10 +135,16 @@ _HINT = r"(?i)licen[sc]e|permi|software|domain|cc0|rights|redistribut|version|gp
 _END = r"(?i)[.!?;](?=\s)(?!(?<=\b(v|ver)\.)[^\p{L}\p{N}]+\d)(?<!foundation;)|\n\s*\n"
 
 
+# A work that is "not licensed under" something; "not only" is no denial.
+_DENIED = r"(\b(not|never|no longer)|n t)( (?!only )\w+)? (licen[sc]ed under|released under|distributed under|published under|available under|subject to|governed by)"
+
+
 def _normalised(sentence: Column) -> Column:
-    # The plus of "GPLv3+" is a word: later versions too.
+    # The plus of "GPLv3+" is a word, later versions too, and so is the colon of "License: MIT".
     spelled = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later ")
-    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
+    spelled = F.regexp_replace(spelled, r"(?<=licen[sc]e|license-identifier)\s?[:=]", " field ")
+    words = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, _DENIED, "not")
 
 
 def sentence_ids(text: Column) -> Column:
