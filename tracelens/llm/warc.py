@@ -7,7 +7,7 @@ back; ``capture_history`` orders all captures by URL key and time.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -204,14 +204,14 @@ class LoserTree:
             self._replay(winner)
 
 
-def capture_history(records: DataFrame, ranges: int | None = None, sample_rows: int = 20_000) -> DataFrame:
+def capture_history(records: DataFrame, ranges: int | None = None, sample_per_range: int = 50) -> DataFrame:
     """All captures in global order of URL key, time and record: adds ``url_key`` and ``position``.
 
     Every task sorts the captures it holds into a local run and cuts the run
     at shared boundaries. Each range of keys then merges its pieces of all
-    runs with a loser tree. Boundaries are quantiles of at most
-    ``sample_rows`` captures and include time and record, so one URL with very
-    many captures spreads over ranges. ``position`` rises with the order over
+    runs with a loser tree. Boundaries are quantiles of a sample of
+    ``sample_per_range`` captures a range and include time and record, so one
+    URL with very many captures spreads over ranges. ``position`` rises with the order over
     the whole history: the range number in the upper bits and the place in the
     range in the lower 40.
     """
@@ -219,7 +219,7 @@ def capture_history(records: DataFrame, ranges: int | None = None, sample_rows:
     captures = settle(records.withColumn("url_key", url_key(F.col("url"))))
     count = captures.count()
     ranges = ranges or max(1, -(-count // 50_000), min(captures.sparkSession.sparkContext.defaultParallelism, count // 1000))
-    sample = bounded_sample(captures.select(key), key, sample_rows, count).collect()
+    sample = bounded_sample(captures.select(key), key, max(20_000, ranges * sample_per_range), count).collect()
     ordered = sorted(tuple(row) for row in sample)
     cuts = [ordered[len(ordered) * i // ranges] for i in range(1, ranges)] if ordered else []
     columns = captures.columns
@@ -228,9 +228,7 @@ def capture_history(records: DataFrame, ranges: int | None = None, sample_rows:
         task = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(batches):
             run = batch.sort_values(key, ignore_index=True)
-            keys = list(zip(*(run[k] for k in key)))
-            starts = [bisect_left(keys, cut) for cut in cuts]
-            part = np.searchsorted(starts, np.arange(len(run)), side="right")
+            part = [bisect_right(cuts, row) for row in zip(*(run[k] for k in key))]
             yield run.assign(part=part, place=np.arange(len(run)), run=task + number)
 
     def merge(pieces: pd.DataFrame) -> pd.DataFrame:
