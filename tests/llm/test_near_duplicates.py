@@ -78,7 +78,8 @@ def test_components_equal_brute_force(spark, monkeypatch, cell_rows):
 def test_rows_that_share_or_lack_an_id_are_grouped_by_fingerprint(spark):
     far = 0xFFFF << 20
     rows = [(3, 0), (5, 1), (5, far), (9, far + 1), (None, 0b111), (7, 0b11111), (None, far << 20), (8, 0xFF << 50)]
-    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, fingerprint long"), 2).collect()
+    df = spark.createDataFrame(rows, "doc_id long, fingerprint long").selectExpr("*", "'clash' AS group", "0 AS component_id")
+    got = near_duplicate_components(df, 2).collect()
     # The row without an id links 7 to 3; the two texts named 5 stay apart.
     assert {(r["doc_id"], r["fingerprint"]): r["component_id"] for r in got} == dict(zip(rows, [3, 3, 5, 5, 3, 3, None, 8]))
 
@@ -121,7 +122,8 @@ def test_default_border_finds_nearly_all_links(spark):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.98).sum() - len(vectors)
     assert links > 1000
-    assert near_duplicate_vectors(df).groupBy().sum("n_links").first()[0] >= 0.99 * links
+    for flat_cells in (1024, 4):
+        assert near_duplicate_vectors(df, flat_cells=flat_cells).groupBy().sum("n_links").first()[0] >= 0.99 * links
 
 
 def test_no_vectors(spark):

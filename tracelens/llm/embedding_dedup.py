@@ -41,7 +41,8 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
     border: float = 4.0,
-    max_cells: int = 1024,
+    max_cells: int = 16_384,
+    flat_cells: int = 1024,
     sample_per_cell: int = 32,
     block_rows: int = 4096,
 ) -> DataFrame:
@@ -57,8 +58,9 @@ def near_duplicate_vectors(
     * Equal vectors of a label are collapsed first and count through their
       number, so a large group of copies costs one entry.
     * The number of cells grows with the square root of the vectors up to
-      ``max_cells``; centres are fitted on a sample of ``sample_per_cell``
-      rows a cell, and every vector is assigned.
+      ``max_cells`` (reached at 4 billion); centres are fitted on a sample of
+      ``sample_per_cell`` rows a cell, and every vector is assigned. Over
+      ``flat_cells`` they are fitted in two levels (see ``_centres``).
     * ``border`` is how far across a border guests are shown, in standard
       deviations of the displacement that a near copy has along one random
       direction. The square root of the vectors' length gives every pair.
@@ -76,7 +78,7 @@ def near_duplicate_vectors(
     distinct = settle(copies)
     count = distinct.count()
     cells = int(max(1, min(max_cells, np.sqrt(count) / 4)))
-    placed = settle(_place(distinct, threshold, border, cells, sample_per_cell))
+    placed = settle(_place(distinct, threshold, border, cells, flat_cells, sample_per_cell))
     links = settle(_links(placed, threshold, block_rows))
     direct = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     component = connected_components(links.where(F.col("root") != F.col("node")), "node", "root").withColumnRenamed("node", "at")
@@ -93,7 +95,32 @@ def near_duplicate_vectors(
     )
 
 
-def _place(distinct: DataFrame, threshold: float, border: float, cells: int, sample_per_cell: int) -> DataFrame:
+def _centres(vectors: DataFrame, total: int, cells: int, flat_cells: int, sample_per_cell: int) -> np.ndarray:
+    """Centres of the cells of ``total`` vectors of one length.
+
+    Many cells are fitted in two levels: a few wide ones first, then those
+    inside each wide one, from a sample of its own and as a task of its own.
+    """
+    wide = cells if cells <= flat_cells else int(np.ceil(np.sqrt(cells)))
+    sample = bounded_sample(vectors, ["node"], wide * sample_per_cell, total).select("embedding").collect()
+    centres = fit_centres(_unit(np.array([row["embedding"] for row in sample])), wide)
+    if wide == cells:
+        return centres
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(cell=(_unit(np.stack(batch["embedding"])) @ centres.T).argmax(axis=1))
+
+    def refine(inside: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"centre": list(fit_centres(_unit(np.stack(inside["embedding"])), -(-cells // wide)))})
+
+    share = min(1.0, cells * sample_per_cell / 4 / total)
+    sample = vectors.where(F.pmod(F.xxhash64("node"), F.lit(1 << 40)) < int(share * (1 << 40))).select("embedding")
+    refined = sample.mapInPandas(nearest, "embedding array<double>, cell int").groupBy("cell").applyInPandas(refine, "centre array<double>")
+    return np.array([row["centre"] for row in refined.collect()])
+
+
+def _place(distinct: DataFrame, threshold: float, border: float, cells: int, flat_cells: int, sample_per_cell: int) -> DataFrame:
     """Every vector in its home cell and, as a guest, in the cells whose border is near.
 
     Cells are fitted to the most common vector length; vectors of any other
@@ -101,10 +128,7 @@ def _place(distinct: DataFrame, threshold: float, border: float, cells: int, sam
     """
     common = distinct.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     n, total = (common["n"], common["count"]) if common else (1, 0)
-    sample = bounded_sample(distinct.where(F.size("embedding") == n), ["node"], cells * sample_per_cell, total)
-    vectors = [row["embedding"] for row in sample.select("embedding").collect()]
-    centres = fit_centres(_unit(np.array(vectors)), cells) if vectors else np.ones((1, n))
-    between = np.sqrt(np.maximum(0.0, 2 - 2 * centres @ centres.T))
+    centres = _centres(distinct.where(F.size("embedding") == n), total, cells, flat_cells, sample_per_cell) if total else np.ones((1, n))
     reach = min(border / np.sqrt(n), 1.0) * np.sqrt(max(0.0, 2 - 2 * threshold))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +141,9 @@ def _place(distinct: DataFrame, threshold: float, border: float, cells: int, sam
                 part = usual.iloc[start : start + 1024]
                 near = _unit(np.stack(part["embedding"])) @ centres.T
                 home = near.argmax(axis=1)
-                row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * between[home])
+                homes, number = np.unique(home, return_inverse=True)
+                between = np.sqrt(np.maximum(0.0, 2 - 2 * centres[homes] @ centres.T))[number]
+                row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * between)
                 yield part.iloc[row].assign(cell=cell, home=cell == home[row])
 
     label = distinct.schema["label"].dataType.simpleString()

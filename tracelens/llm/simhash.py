@@ -193,8 +193,9 @@ def near_duplicate_components(fingerprints: DataFrame, distance: int = 2) -> Dat
     before the search, so thousands of copies cost one entry. Rows that share
     a doc_id are grouped each by its own fingerprint. Rows with a NULL doc_id
     take part but cannot name a component; a component of such rows alone has
-    a NULL id.
+    a NULL id. Existing columns with the names of the two new ones are replaced.
     """
+    fingerprints = fingerprints.drop("group", "component_id")
     distinct = settle(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     found = connected_components(fingerprint_links(distinct.select("fingerprint"), distance), "a", "b")
     grouped = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
