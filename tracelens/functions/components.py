@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.session import settle
@@ -46,11 +46,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     links = ends.where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     before, state = None, ()
     while state != before:
-        # The links are counted and digested while they are written; equal figures mean that a step changed nothing.
-        before, seen = state, Observation()
-        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        links = settle(_small_star(_large_star(links)).observe(seen, F.count(F.lit(1)).alias("links"), digest.alias("digest")))
-        state = tuple(seen.get.values())
+        # Equal number and digest of the links mean that a step changed nothing.
+        links = settle(_small_star(_large_star(links)))
+        before, state = state, tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
