@@ -183,6 +183,44 @@ def test_eviction_bursts(spark, mid_dir):
     assert [(r["machine_id"], r["slot"], r["evictions"], r["tasks"]) for r in got] == [(1, 2, 3, 3)]
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_overdue_tasks_in_any_order(spark, odd_dir, parts):
+    """Half of the shuffled shards arrive before a stop, the others after it."""
+    folder, table, size = _shards(odd_dir, "task_events", parts, first=(parts + 1) // 2, shuffled=True)
+    out, ckpt = _dirs()
+    run_to_end(sj.start_overdue_tasks(spark, folder, out, ckpt, max_files_per_trigger=1))
+    for i in range((parts + 1) // 2, parts):
+        _add_shard(folder, table, size, i)
+    run_to_end(sj.start_overdue_tasks(spark, folder, out, ckpt, max_files_per_trigger=1))
+    assert_same_rows(sj.overdue_tasks_result(spark, out), duckdb_result(result_sql("stream_overdue_tasks"), odd_dir))
+
+
+def test_overdue_tasks_are_reported_corrected_and_withdrawn(spark, mid_dir):
+    """Made-up events of one job, a batch at a time, with the alerts after each; the deadline is 300 s after a submission."""
+    schema = pq.read_schema(os.path.join(mid_dir, "task_events.parquet"))
+    row = pq.read_table(os.path.join(mid_dir, "task_events.parquet")).slice(0, 1).to_pandas()
+    wait = 300_000_000
+    batches = [
+        # Nobody knows yet: the latest event is just before the deadline of task 0.
+        ([(0, 10, 0), (1, 10 + wait - 1, 8)], set()),
+        # An event of another task reaches the deadline.
+        ([(1, 10 + wait, 8)], {(0, 10, None)}),
+        # An end at the instant of a submission does not answer it, a placement does.
+        ([(2, 20, 0), (2, 20, 2), (3, 20, 0), (3, 20, 1), (1, 20 + wait, 7)], {(0, 10, None), (2, 20, None)}),
+        # Answered too late, and exactly at the deadline.
+        ([(0, 11 + wait, 1), (2, 20 + wait, 4)], {(0, 10, 11 + wait)}),
+        # A placement arrives late and withdraws the alert; the sentinel time moves nothing.
+        ([(0, 12, 1), (4, 2 * wait, 0), (1, 2**63 - 1, 8)], set()),
+    ]
+    folder = tempfile.mkdtemp(prefix="overdue-")
+    out, ckpt = _dirs()
+    for i, (events, expected) in enumerate(batches):
+        rows = pd.concat([row.assign(job_id=7, task_index=t, time_us=us, event_type=e) for t, us, e in events])
+        pq.write_table(pa.Table.from_pandas(rows, schema=schema, preserve_index=False), f"{folder}/{i}.parquet")
+        run_to_end(sj.start_overdue_tasks(spark, folder, out, ckpt))
+        assert {(r["task_index"], r["submit_us"], r["answered_us"]) for r in sj.overdue_tasks_result(spark, out).collect()} == expected
+
+
 def test_ingest_stream_equals_batch_ingest(spark, odd_dir):
     folder, _, _ = _shards(odd_dir, "task_usage", 3)
     out, ckpt = _dirs()
@@ -226,6 +264,7 @@ def test_job_state_is_merged_after_every_batch(spark, mid_dir):
         "stream_user_submit_sessions",
         "stream_machine_load_5min",
         "stream_eviction_bursts",
+        "stream_overdue_tasks",
     ],
 )
 def test_stream_jobs_over_stored_tables(spark, mid_dir, name):

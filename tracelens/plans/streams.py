@@ -63,6 +63,13 @@ def stream_eviction_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sj.drain_windows(spark, out, sj.eviction_bursts_batch(tail), ["machine_id", "slot"])
 
 
+def stream_overdue_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks still waiting for a machine 5 minutes after they were submitted, from the event stream."""
+    out, ckpt = _dirs(spark, "overdue_tasks")
+    run_to_end(sj.start_overdue_tasks(spark, table_glob(tables_dir, "task_events"), out, ckpt))
+    return sj.overdue_tasks_result(spark, out)
+
+
 def stream_user_submit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of each user's job submissions separated by quiet spells, from the event stream."""
     out, ckpt = _dirs(spark, "user_submit_sessions")

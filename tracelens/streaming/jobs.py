@@ -12,12 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tracelens import schemas
 from tracelens.operators.lifecycle import job_final_state_fold, job_final_state_view, user_submit_sessions
 from tracelens.operators.machines import not_sentinel
-from tracelens.schemas import EVICT, MACHINE_ADD, MACHINE_REMOVE, MACHINE_UPDATE, SUBMIT, TIME_AFTER_TRACE, US_PER_5_MIN
+from tracelens.schemas import (
+    ENDING_EVENTS,
+    EVICT,
+    MACHINE_ADD,
+    MACHINE_REMOVE,
+    MACHINE_UPDATE,
+    SCHEDULE,
+    SUBMIT,
+    TIME_AFTER_TRACE,
+    UPDATE_RUNNING,
+    US_PER_5_MIN,
+)
 from tracelens.sources.ingest import VALID, tag_rows
 from tracelens.sources.versioned import VERSION, latest_version, read_latest, write_version
 from tracelens.streaming.common import (
@@ -387,6 +398,74 @@ def drain_windows(spark: SparkSession, out: str, batch_result: DataFrame, keys)
     return read_all_versions_inferred(spark, out)
 
 
+# ---------------------------------------------------------- overdue tasks
+
+_WAITING = StructType(
+    [
+        StructField("job_id", LongType()),
+        StructField("task_index", schemas.TASK_EVENTS["task_index"].dataType),
+        StructField("slot", LongType()),
+        StructField("unanswered", ArrayType(LongType())),
+        StructField("first_answer_us", LongType()),
+        StructField("latest_us", LongType()),
+        StructField(VERSION, LongType()),
+    ]
+)
+
+
+def start_overdue_tasks(spark: SparkSession, source: str, out: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keeps track of which submissions of tasks wait for an answer, as task events arrive in any order.
+
+    A submission is answered when its task is scheduled or ends. The state
+    store has one small row per task and 5-minute slot with events: the
+    submissions no event of the same slot answers, and the slot's first
+    answer. Every batch writes the rows it changed. As an event may come
+    arbitrarily late, rows never expire.
+    """
+    kw, available_now = _split(kw)
+    ev = read_stream(spark, source, "task_events", **kw).where(
+        (F.col("time_us") != F.lit(TIME_AFTER_TRACE)) & F.col("event_type").between(SUBMIT, UPDATE_RUNNING)
+    )
+    time, kind = F.col("time_us"), F.col("event_type")
+    slots = ev.groupBy("job_id", "task_index", F.floor(time / F.lit(US_PER_5_MIN)).cast("long").alias("slot")).agg(
+        F.collect_set(F.when((kind == SUBMIT) & (time > 0), time)).alias("submits"),
+        F.max(F.when(kind == SCHEDULE, time)).alias("scheduled_us"),
+        F.max(F.when(kind.isin(*ENDING_EVENTS), time)).alias("ended_us"),
+        F.min(F.when((kind == SCHEDULE) | kind.isin(*ENDING_EVENTS), time)).alias("first_answer_us"),
+        F.max(time).alias("latest_us"),
+    )
+
+    def waits(submit: F.Column) -> F.Column:
+        # A task can be scheduled at the instant of its submission; an end at that instant belongs to the attempt before.
+        scheduled = F.coalesce(F.col("scheduled_us") >= submit, F.lit(False))
+        return ~(scheduled | F.coalesce(F.col("ended_us") > submit, F.lit(False)))
+
+    rows = slots.withColumn("unanswered", F.filter("submits", waits)).select(*[f.name for f in _WAITING.fields if f.name != VERSION])
+    return _start(rows, "update", versioned_sink(out), checkpoint, available_now)
+
+
+def overdue_tasks_result(spark: SparkSession, out: str) -> DataFrame:
+    """Submissions without an answer one measurement period (5 minutes) later, and when the answer came, if it did.
+
+    A submission shows up once any event of the stream is that much later, and
+    goes if a late event turns out to have answered it in time.
+    """
+    if latest_version(spark, out) is None:
+        return spark.createDataFrame([], "job_id long, task_index int, submit_us long, answered_us long")
+    written = spark.read.schema(_WAITING).parquet(out)
+    now = written.agg(F.max("latest_us").alias("now_us"))
+    slots = written.groupBy("job_id", "task_index", "slot").agg(
+        F.max_by(F.struct("unanswered", "first_answer_us"), VERSION).alias("last")
+    )
+    later = Window.partitionBy("job_id", "task_index").orderBy("slot").rowsBetween(1, Window.unboundedFollowing)
+    waiting = slots.withColumn("answered_us", F.min("last.first_answer_us").over(later)).select(
+        "job_id", "task_index", F.explode("last.unanswered").alias("submit_us"), "answered_us"
+    )
+    overdue = F.col("answered_us").isNull() | (F.col("answered_us") - F.col("submit_us") > US_PER_5_MIN)
+    passed = F.col("now_us") - F.col("submit_us") >= US_PER_5_MIN
+    return waiting.where(overdue).join(F.broadcast(now), passed).drop("now_us")
+
+
 # ----------------------------------------------------- streaming ingestion
 
 def start_ingest_task_usage(
