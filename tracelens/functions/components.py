@@ -42,8 +42,10 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     one step.
     """
     ends = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
-    alone = ends.where("x = y").select(F.col("x").alias("node"), F.col("x").alias("component"))
-    links = ends.where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    # A step reads its links several times; whatever computes the edges runs once.
+    ends = settle(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+    alone = ends.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    links = ends.where("a <> b")
     before, state = None, ()
     while state != before:
         # Equal number and digest of the links mean that a step changed nothing.
