@@ -67,6 +67,16 @@ def test_repeats_and_task_sums_share_one_shuffle(spark, small_dir):
     assert tree.index("Expand") < tree.rindex("HashAggregate") < tree.rindex("Exchange")
 
 
+def test_repeats_collapse_in_the_sort_that_cuts_attempts(spark, small_dir):
+    # A hash aggregate over whole rows would hold every row of a task's partition once more.
+    assert "HashAggregate" not in plan_text(jobs.task_attempts(spark, small_dir))
+
+
+def test_hourly_allocation_cuts_attempts_once(spark, small_dir):
+    tree = plan_text(jobs.hourly_allocation_vs_capacity(spark, small_dir)).split("\n(1) ")[0]
+    assert "Union" not in tree and "ReusedExchange" not in tree
+
+
 def test_only_constrained_jobs_are_cut_into_attempts(spark, small_dir):
     plan = plan_text(jobs.distinct_machine_constraint_violations(spark, small_dir)).split("\n(1) ")[0]
     # Read from the top of the tree, windows (attempts) stand above the semi-join.
